@@ -2,37 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _INTEGER_TEXT = r"^-?[0-9]+$"
 _BAD = "_bad_record"
+# A field wrapped in double quotes with no quote or comma inside.
+_WRAPPED_FIELD = r'(^|,)"([^",]*)"(?=,|$)'
 
 
-def decode_csv_line(line: Column | str, fields: list[tuple[str, T.DataType]]) -> tuple[Column, Column]:
-    """Parse one CSV record per line into ``fields``; return (struct of fields, valid flag).
+def csv_fields(line: Column, stripped: Column, n: int) -> Column:
+    """Struct of ``n`` text fields plus a marker that is non-null when the field count is wrong.
 
-    Fields are comma-separated and may be wrapped in double quotes, which are
-    removed; a quoted comma stays inside its field.  A line is valid when it has
-    exactly ``len(fields)`` fields and every integer field is an optional '-'
-    and decimal digits that fit its type.  Empty text fields become null; other
-    text is kept exactly.  Runs inside the JVM (``from_csv``), so it works the
-    same on a batch or a streaming frame.
+    ``stripped`` is ``strip_wrapping_quotes(line)`` and column ``_parts`` its
+    split on commas, both computed once in earlier projections.  Most lines hold no quote except around whole fields; for them
+    the line is split on commas in generated code.  Lines with a quote inside a
+    field (for example a quoted comma) go through Spark's CSV parser instead.
+    Both paths give the same fields.
     """
-    c = F.col(line) if isinstance(line, str) else line
-    ddl = ", ".join(f"`f{i}` string" for i in range(len(fields))) + f", `{_BAD}` string"
-    parsed = F.from_csv(c, ddl, {
+    names = [f"f{i}" for i in range(n)]
+    parts = F.col("_parts")
+    fast = F.struct(*[F.try_element_at(parts, F.lit(i + 1)).alias(names[i]) for i in range(n)],
+                    F.when(F.size(parts) != n, line).alias(_BAD))
+    ddl = ", ".join(f"`{name}` string" for name in names) + f", `{_BAD}` string"
+    parsed = F.from_csv(line, ddl, {
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": _BAD,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "maxCharsPerColumn": "-1",
     })
+    return F.when(~F.coalesce(stripped.contains('"'), F.lit(False)), fast).otherwise(parsed)
+
+
+def strip_wrapping_quotes(line: Column) -> Column:
+    """The line with the quotes around whole fields removed."""
+    return F.regexp_replace(line, _WRAPPED_FIELD, "$1$2")
+
+
+def typed_fields(line: Column, fields_struct: Column,
+                 fields: list[tuple[str, T.DataType]]) -> tuple[Column, Column]:
+    """Typed record struct and validity flag from the text fields of ``csv_fields``.
+
+    A line is valid when it has exactly ``len(fields)`` fields and every
+    integer field is an optional '-' and decimal digits that fit its type.
+    Empty text fields become null; other text is kept exactly.
+    """
     typed = []
-    checks = [c.isNotNull(), parsed[_BAD].isNull()]
+    checks = [line.isNotNull(), fields_struct[_BAD].isNull()]
     for i, (name, dtype) in enumerate(fields):
-        raw = parsed[f"f{i}"]
+        raw = fields_struct[f"f{i}"]
         if isinstance(dtype, T.StringType):
             typed.append(F.when(raw != "", raw).alias(name))
         else:
@@ -43,3 +63,22 @@ def decode_csv_line(line: Column | str, fields: list[tuple[str, T.DataType]]) ->
     for check in checks[1:]:
         valid = valid & check
     return F.struct(*typed), F.coalesce(valid, F.lit(False))
+
+
+def decode_csv_lines(df: DataFrame, line: str, fields: list[tuple[str, T.DataType]],
+                     record: str = "_rec", valid: str = "_valid") -> DataFrame:
+    """Add a typed ``record`` struct and a ``valid`` flag decoded from column ``line``.
+
+    Each line is read as one CSV record: fields are comma-separated and may be
+    wrapped in double quotes, which are removed; a quoted comma stays inside
+    its field.  The work is staged over three projections so that every step
+    is computed once per row (the optimizer does not merge a projection whose
+    costly expressions are used more than once).  Works the same on a batch or
+    a streaming frame.
+    """
+    c = F.col(line)
+    staged = df.withColumn("_stripped", strip_wrapping_quotes(c))
+    staged = staged.withColumn("_parts", F.split(F.col("_stripped"), ",", -1))
+    staged = staged.withColumn("_fields", csv_fields(c, F.col("_stripped"), len(fields)))
+    rec, ok = typed_fields(c, F.col("_fields"), fields)
+    return staged.withColumn(record, rec).withColumn(valid, ok).drop("_stripped", "_parts", "_fields")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcase.functions import decode_csv_line, epoch_ms_to_ts, floor_ts_us
+from flowcase.functions import decode_csv_lines, epoch_ms_to_ts, floor_ts_us
 from flowcase.schemas import AUDIT_RECORD_FIELDS, BROWSER_RECORD_FIELDS
 
 AUDIT_COLUMNS = [name for name, _ in AUDIT_RECORD_FIELDS]
@@ -13,8 +13,14 @@ BROWSER_COLUMNS = [name for name, _ in BROWSER_RECORD_FIELDS]
 
 
 def _decoded(feed: DataFrame, fields) -> DataFrame:
-    record, valid = decode_csv_line("line", fields)
-    return feed.select("*", record.alias("_rec"), valid.alias("_valid"))
+    return decode_csv_lines(feed, "line", fields, "_rec", "_valid")
+
+
+def _keep(when: Column, value: Column) -> Column:
+    # Rows are kept or dropped by a generator over a zero- or one-element
+    # array rather than by a filter: a filter would be pushed below the
+    # decoding projections and repeat the decoding inside its condition.
+    return F.inline(F.when(when, F.array(value)))
 
 
 def decode_audit(feed: DataFrame, keep_receipt: tuple[str, ...] = ("msg_no", "arrival", "channel")) -> DataFrame:
@@ -23,34 +29,33 @@ def decode_audit(feed: DataFrame, keep_receipt: tuple[str, ...] = ("msg_no", "ar
     Works on a batch or a streaming feed.
     """
     d = _decoded(feed, AUDIT_RECORD_FIELDS)
-    return d.where("_valid").select(*keep_receipt, *[F.col(f"_rec.{c}").alias(c) for c in AUDIT_COLUMNS])
+    return d.select(*keep_receipt, _keep(F.col("_valid"), F.col("_rec")))
 
 
 def bad_audit_lines(feed: DataFrame) -> DataFrame:
     """Feed rows whose line does not decode, with their receipt columns and the raw line."""
     d = _decoded(feed, AUDIT_RECORD_FIELDS)
-    return d.where(~F.col("_valid")).select("msg_no", "arrival", "channel", "line")
+    return d.select("msg_no", "arrival", "channel", _keep(~F.col("_valid"), F.struct("line")))
 
 
 def split_audit_decode(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decode once and return (audit rows, quarantined lines)."""
     d = _decoded(feed, AUDIT_RECORD_FIELDS)
-    good = d.where("_valid").select("msg_no", "arrival", "channel",
-                                    *[F.col(f"_rec.{c}").alias(c) for c in AUDIT_COLUMNS])
-    bad = d.where(~F.col("_valid")).select("msg_no", "arrival", "channel", "line")
+    good = d.select("msg_no", "arrival", "channel", _keep(F.col("_valid"), F.col("_rec")))
+    bad = d.select("msg_no", "arrival", "channel", _keep(~F.col("_valid"), F.struct("line")))
     return good, bad
 
 
 def decode_browser(feed: DataFrame) -> DataFrame:
     """Valid clickstream lines as msg_no, arrival, id, user_name, action, ts_ms."""
     d = _decoded(feed, BROWSER_RECORD_FIELDS)
-    return d.where("_valid").select("msg_no", "arrival", *[F.col(f"_rec.{c}").alias(c) for c in BROWSER_COLUMNS])
+    return d.select("msg_no", "arrival", _keep(F.col("_valid"), F.col("_rec")))
 
 
 def bad_browser_lines(feed: DataFrame) -> DataFrame:
     """Clickstream rows whose line does not decode: msg_no, arrival and the raw line."""
     d = _decoded(feed, BROWSER_RECORD_FIELDS)
-    return d.where(~F.col("_valid")).select("msg_no", "arrival", "line")
+    return d.select("msg_no", "arrival", _keep(~F.col("_valid"), F.struct("line")))
 
 
 def channel(rows: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from flowcase.functions import epoch_ms_to_ts, ts_to_epoch_ms
 from flowcase.operators import feeds, stateful
 from flowcase.operators.relational import split_by, tagged_union
 from flowcase.operators.windows import session_agg, window_agg
-from flowcase.sources import read_table
+from flowcase.sources import read_table, spread_if_narrow
 
 # Window and clock settings of the audit jobs.
 TUMBLE = "5 seconds"
@@ -27,7 +27,8 @@ COUNT_LABEL = "audit"
 
 
 def audit_feed(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "audit_feed")
+    """The received feed, spread over the cluster for decoding."""
+    return spread_if_narrow(read_table(spark, base, "audit_feed"))
 
 
 def audit_rows(spark: SparkSession, base: str) -> DataFrame:

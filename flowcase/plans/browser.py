@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from flowcase.operators import feeds, stateful
 from flowcase.operators.windows import window_agg
-from flowcase.sources import read_table
+from flowcase.sources import read_table, spread_if_narrow
 
 ACTION_WINDOW = "10 seconds"
 
 
 def browser_feed(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "browser_feed")
+    """The received feed, spread over the cluster for decoding."""
+    return spread_if_narrow(read_table(spark, base, "browser_feed"))
 
 
 def decode_browser(spark: SparkSession, base: str) -> DataFrame:
