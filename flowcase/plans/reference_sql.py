@@ -72,7 +72,7 @@ browser_split AS (
          regexp_extract(line, '{_BROWSER_PATTERN}', ['a','b','c','d']) AS s
   FROM browser_feed),
 browser_typed AS (
-  SELECT msg_no, arrival::TIMESTAMP AS arrival, shaped,
+  SELECT msg_no, arrival::TIMESTAMP AS arrival, line, shaped,
          {_int('s.a', 'BIGINT')} AS id, {_txt('s.b')} AS user_name, {_txt('s.c')} AS action,
          {_int('s.d', 'BIGINT')} AS ts_ms
   FROM browser_split),
@@ -338,6 +338,9 @@ SELECT user_name, COUNT(*)::BIGINT AS event_count,
        MIN(ts_ms) AS first_ts_ms, MAX(ts_ms) AS last_ts_ms
 FROM audit GROUP BY user_name""",
     "decode_browser": _BROWSER_WITH + "SELECT * FROM browser",
+    "bad_browser_lines": _BROWSER_WITH + """
+SELECT msg_no, arrival, line FROM browser_typed
+WHERE NOT coalesce(shaped AND id IS NOT NULL AND ts_ms IS NOT NULL, false)""",
     "browser_user_action_counts": _BROWSER_WITH + f"""
 SELECT {_bucket('arrival', 10)} AS window_start, {_bucket('arrival', 10)} + INTERVAL 10 SECOND AS window_end,
        user_name, action, COUNT(*)::BIGINT AS event_count
