@@ -1,15 +1,21 @@
 """Per-key scans in arrival order that stay balanced when one key holds most rows.
 
-A running total or a "previous row" per key is usually written as a window
-partitioned by the key.  That sends every row of a key to one task, so a key
-holding a third of the data becomes a third of the job in one task.  Here each
-key's rows are cut into chunks by an epoch-aligned time bucket of the leading
-order column: a chunk is scanned locally (a window over key and chunk), and a
-small per-chunk summary carries the state across chunk borders.  The largest
-task holds one key's rows of one bucket, whatever the key's share of the data.
-
-Chunks are a pure function of the row, so a recomputed partition (after a lost
-executor) lands in the same chunk and the plan stays deterministic.
+A running total, a "previous row" or a session number per key is usually
+written as a window partitioned by the key.  That sends every row of a key to
+one task, so a key holding a third of the data becomes a third of the job in
+one task.  Here each key's rows are cut into chunks by an epoch-aligned time
+bucket of the leading order column:
+
+1. one window over (key, chunk) computes every row's local value;
+2. that result is materialized once in the shared checkpoint folder, keeping
+   its partitioning, so the next steps read it without recomputing the input;
+3. a small per-chunk summary (one row per key and chunk) is scanned per key to
+   carry totals, the previous row or the session count across chunk borders;
+4. the carry is joined back on (key, chunk), with no further shuffle of the rows.
+
+The largest task holds one key's rows of one bucket, whatever the key's share
+of the data.  Chunks are a pure function of the row, so a recomputed partition
+lands in the same chunk.
 """
 
 from __future__ import annotations
@@ -40,8 +46,30 @@ def _internal_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[
 
 
 def _chunked(df: DataFrame, order: list[Column], chunk_us: int) -> DataFrame:
-    lead = order[0]
-    return df.withColumn(CHUNK, F.floor(F.unix_micros(lead) / F.lit(chunk_us)))
+    return df.withColumn(CHUNK, F.floor(F.unix_micros(order[0]) / F.lit(chunk_us)))
+
+
+def share(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` once for the two branches that read it.
+
+    Written to the checkpoint folder the session names (reliable storage, so a
+    lost executor does not force recomputing the input), and the result keeps
+    the partitioning of ``df``.  Without a checkpoint folder, or on a stream,
+    ``df`` is returned as is and each branch recomputes it.
+    """
+    if df.isStreaming:
+        return df
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root:
+            return df
+        sc.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
+def _carry(local: DataFrame, ikeys: list[str], summary: DataFrame) -> DataFrame:
+    return local.join(summary, [*ikeys, CHUNK], "inner")
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
@@ -59,12 +87,12 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     c = _chunked(base, order_cols, chunk_us)
     local_w = (Window.partitionBy(*ikeys, CHUNK).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = c.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_loc_{n}") for n in values])
-    totals = c.groupBy(*ikeys, CHUNK).agg(*[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in values])
+    local = share(c.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_loc_{n}") for n in values]))
+    totals = local.groupBy(*ikeys, CHUNK).agg(*[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in values])
     before_w = Window.partitionBy(*ikeys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*ikeys, CHUNK, *[
         F.coalesce(F.sum(f"_tot_{n}").over(before_w), F.lit(0)).alias(f"_off_{n}") for n in values])
-    out = local.join(offsets, [*ikeys, CHUNK], "inner")
+    out = _carry(local, ikeys, offsets)
     for n in values:
         out = out.withColumn(n, F.col(f"_loc_{n}") + F.col(f"_off_{n}"))
         out = out.drop(f"_v_{n}", f"_loc_{n}", f"_off_{n}")
@@ -83,10 +111,38 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     c = _chunked(base, order_cols, chunk_us)
     carry = F.struct(*[F.col(x) for x in carried])
     local_w = Window.partitionBy(*ikeys, CHUNK).orderBy(*order_cols)
-    local = c.withColumn("_prev_local", F.lag(carry).over(local_w))
-    last = c.groupBy(*ikeys, CHUNK).agg(F.max_by(carry, F.struct(*order_cols)).alias("_last"))
+    local = share(c.withColumn("_prev_local", F.lag(carry).over(local_w)))
+    last = local.groupBy(*ikeys, CHUNK).agg(F.max_by(carry, F.struct(*order_cols)).alias("_last"))
     edge = last.select(*ikeys, CHUNK,
                        F.lag("_last").over(Window.partitionBy(*ikeys).orderBy(CHUNK)).alias("_prev_chunk"))
-    joined = local.join(edge, [*ikeys, CHUNK], "inner")
+    joined = _carry(local, ikeys, edge)
     joined = joined.withColumn(out, F.coalesce(F.col("_prev_local"), F.col("_prev_chunk")))
     return joined.drop("_prev_local", "_prev_chunk", *ikeys, CHUNK)
+
+
+def session_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], gap_us: int,
+                    out: str = "session_no", chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+    """Number each key's sessions in ``order``: a row more than ``gap_us`` after the
+    key's previous row (by the leading, timestamp order column) starts a new
+    session; a row exactly ``gap_us`` after it stays in the session.  Numbers
+    start at 1 per key."""
+    order_cols = _order_cols(order)
+    base, ikeys = _internal_keys(df, keys)
+    c = _chunked(base, order_cols, chunk_us).withColumn("_t", F.unix_micros(order_cols[0]))
+    w = Window.partitionBy(*ikeys, CHUNK).orderBy(*order_cols)
+    starts = F.coalesce((F.col("_t") - F.lag("_t").over(w)) > F.lit(gap_us), F.lit(False)).cast("long")
+    local = c.withColumn("_start", starts)
+    local = share(local.withColumn(
+        "_local_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+    summary = local.groupBy(*ikeys, CHUNK).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+                                              F.max("_local_no").alias("_n_local"))
+    kw = Window.partitionBy(*ikeys).orderBy(CHUNK)
+    prev_last = F.lag("_last").over(kw)
+    first_starts = F.when(prev_last.isNull() | ((F.col("_first") - prev_last) > F.lit(gap_us)), 1).otherwise(0)
+    summary = summary.withColumn("_first_starts", first_starts.cast("long"))
+    before = kw.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*ikeys, CHUNK, "_first_starts", F.coalesce(
+        F.sum(F.col("_first_starts") + F.col("_n_local")).over(before), F.lit(0)).alias("_base"))
+    joined = _carry(local, ikeys, summary)
+    joined = joined.withColumn(out, F.col("_base") + F.col("_first_starts") + F.col("_local_no"))
+    return joined.drop("_t", "_start", "_local_no", "_first_starts", "_base", *ikeys, CHUNK)

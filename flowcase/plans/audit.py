@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from flowcase.functions import epoch_ms_to_ts, ts_to_epoch_ms
 from flowcase.operators import feeds, stateful
+from flowcase.operators.sequence import session_numbers
 from flowcase.operators.relational import split_by, tagged_union
 from flowcase.operators.windows import session_agg, window_agg
 from flowcase.sources import read_table, spread_if_narrow
@@ -20,6 +21,7 @@ from flowcase.sources import read_table, spread_if_narrow
 TUMBLE = "5 seconds"
 SLIDE_SIZE, SLIDE_STEP = "10 seconds", "5 seconds"
 SESSION_GAP = "5 seconds"
+SESSION_GAP_US = 5_000_000
 LATE_WINDOW_MS, LATE_STEP_MS, LATE_BUFFER_MS = 1_000, 10_000, 2_000
 USER_EVENT_WINDOW_MS, USER_EVENT_STEP_MS = 5_000, 5_000
 DELETE_REPEAT_MS = 10_000
@@ -131,9 +133,25 @@ def window_sum_messages(sums: DataFrame) -> DataFrame:
 
 
 def user_sessions(rows: DataFrame) -> DataFrame:
-    return session_agg(rows.where(F.col("user_name").isNotNull()), "arrival", SESSION_GAP, [
-        F.count(F.lit(1)).alias("event_count"),
-        F.min("ts_ms").alias("min_ts_ms"), F.max("ts_ms").alias("max_ts_ms")], keys=["user_name"])
+    """Per-user sessions with a 5 s arrival gap: count and event-time range.
+
+    On a stream this is Spark's session window (closed by the watermark).  In
+    batch, sessions are numbered by a chunked scan per user and then
+    aggregated, so a busy user's rows are spread over many tasks and reach
+    the final aggregate pre-summed.
+    """
+    named = rows.where(F.col("user_name").isNotNull())
+    aggs = [F.count(F.lit(1)).alias("event_count"), F.min("ts_ms").alias("min_ts_ms"),
+            F.max("ts_ms").alias("max_ts_ms")]
+    if rows.isStreaming:
+        return session_agg(named, "arrival", SESSION_GAP, aggs, keys=["user_name"])
+    numbered = session_numbers(named.select("msg_no", "arrival", "user_name", "ts_ms"), ["user_name"],
+                               ["arrival", "msg_no"], SESSION_GAP_US)
+    sessions = numbered.groupBy("user_name", "session_no").agg(
+        F.min("arrival").alias("window_start"), F.max("arrival").alias("_last"), *aggs)
+    return sessions.select("user_name", "window_start",
+                           (F.col("_last") + F.expr(f"INTERVAL {SESSION_GAP_US} MICROSECONDS")).alias("window_end"),
+                           "event_count", "min_ts_ms", "max_ts_ms")
 
 
 def audit_user_sessions(spark: SparkSession, base: str) -> DataFrame:

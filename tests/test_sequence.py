@@ -88,3 +88,30 @@ def test_action_durations_follow_login_logout_rules(spark):
     got = [(r["prev_action"], r["duration_ms"]) for r in stateful.action_durations(df).orderBy("msg_no").collect()]
     assert got == [("None", 0), ("None", 0), ("Login", 20), ("ViewVideo", 70), ("None", 0), ("None", 0),
                    ("ViewLink", 40)]
+
+
+def brute_sessions(rows, gap_us):
+    ordered = sorted(rows, key=lambda r: (r[2] is None, r[2] or "", r[1], r[0]))
+    last, number, out = {}, {}, []
+    for r in ordered:
+        k = r[2]
+        if k not in last or (r[1] - last[k]).total_seconds() * 1e6 > gap_us:
+            number[k] = number.get(k, 0) + 1
+        last[k] = r[1]
+        out.append((r[0], k, number[k]))
+    return out
+
+
+@pytest.mark.parametrize("chunk_us", [1_000_000, 7_000_000, 3_600_000_000])
+@pytest.mark.parametrize("gap_us", [5_000_000, 20_000_000])
+def test_session_numbers_match_brute_force(spark, chunk_us, gap_us):
+    from flowcase.operators.sequence import session_numbers
+    rows = make_rows(300, seed=11)
+    # Rows exactly one gap apart stay in one session.
+    rows += [(9001, T0 + dt.timedelta(seconds=1000), "edge", "x", 1, 0),
+             (9002, T0 + dt.timedelta(seconds=1000, microseconds=gap_us), "edge", "x", 1, 0),
+             (9003, T0 + dt.timedelta(seconds=1000, microseconds=2 * gap_us + 1), "edge", "x", 1, 0)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = session_numbers(df, ["user_name"], ["arrival", "msg_no"], gap_us, chunk_us=chunk_us)
+    norm = sorted(((r["msg_no"], r["user_name"], r["session_no"]) for r in got.collect()), key=str)
+    assert norm == sorted(brute_sessions(rows, gap_us), key=str)
