@@ -6,6 +6,8 @@ Jobs:
   product-names     --input P --output P
   decode-audit      --input P --output P --quarantine P
   order-report      --input P --output P [--format parquet|csv]
+  score-report      --input P --output P [--format parquet|csv]
+  course-report     --input P --output P [--format parquet|csv] [--student NAME]
 """
 
 from __future__ import annotations
@@ -20,12 +22,13 @@ from flowcase.session import build_session
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m flowcase.jobs")
     parser.add_argument("job", choices=["load-orders", "mouse-export", "product-names", "decode-audit",
-                                        "order-report"])
+                                        "order-report", "score-report", "course-report"])
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--quarantine")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--files", type=int)
+    parser.add_argument("--student")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = build_session(f"flowcase-{args.job}", master=args.master)
@@ -37,6 +40,10 @@ def main(argv: list[str] | None = None) -> None:
         result = {"lines": batch.export_product_names(spark, args.input, args.output)}
     elif args.job == "decode-audit":
         result = batch.decode_audit_feed(spark, args.input, args.output, args.quarantine)
+    elif args.job == "score-report":
+        result = batch.student_score_report(spark, args.input, args.output, args.format)
+    elif args.job == "course-report":
+        result = batch.subject_score_report(spark, args.input, args.output, args.format, args.student)
     else:
         result = batch.order_transform_report(spark, args.input, args.output, args.format)
     print(json.dumps(result, default=str))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from flowcase.operators import feeds
 from flowcase.operators import orders as order_ops
 from flowcase.plans import orders as order_plans
-from flowcase.schemas import AUDIT_FEED, PRODUCT_DISCOUNTS, SALES_ORDERS
+from flowcase.schemas import AUDIT_FEED, PRODUCT_DISCOUNTS, SALES_ORDERS, STUDENT_SCORES
 from flowcase.sinks import write_csv, write_text
 from flowcase.sources import read_csv_typed
 
@@ -70,3 +70,37 @@ def order_transform_report(spark: SparkSession, input_path: str, output_path: st
     totals = order_ops.order_totals(orders).first().asDict()
     in_range = order_ops.count_in_range(orders, *order_plans.DATE_RANGE).first().asDict()
     return {**totals, **in_range}
+
+
+def student_score_report(spark: SparkSession, input_path: str, output_path: str,
+                         input_format: str = "parquet", subject: str = "Physics") -> dict[str, int]:
+    """The score analysis job: per-row totals, one subject's totals, mean per student and the
+    top student of every subject, each written below ``output_path``."""
+    from flowcase.operators import scores as score_ops
+    scores = _read(spark, input_path, STUDENT_SCORES, input_format)
+    parts = {
+        "totals": score_ops.with_total_score(scores),
+        "subject_totals": score_ops.scores_for_subject(scores, subject),
+        "student_means": score_ops.student_avg_score(scores),
+        "top_students": score_ops.top_student_by_subject(scores),
+    }
+    for name, frame in parts.items():
+        frame.write.mode("overwrite").parquet(os.path.join(output_path, name))
+    return {name: spark.read.parquet(os.path.join(output_path, name)).count() for name in parts}
+
+
+def subject_score_report(spark: SparkSession, input_path: str, output_path: str,
+                         input_format: str = "parquet", student: str | None = None) -> dict[str, int]:
+    """The course report job: the scores are registered as a named table; one student's
+    subjects and the per-subject statistics are computed in SQL and written."""
+    from flowcase.operators.relational import run_sql_over_views
+    from flowcase.plans.scores import SUBJECT_STATS_SPARK_SQL, default_student
+    scores = _read(spark, input_path, STUDENT_SCORES, input_format)
+    name = student if student is not None else default_student(scores)
+    run_sql_over_views(spark, {"student_scores": scores}, SUBJECT_STATS_SPARK_SQL, "subject_stats") \
+        .write.mode("overwrite").parquet(os.path.join(output_path, "subject_stats"))
+    spark.sql("SELECT subject, class_score + test_score AS total_score FROM student_scores "
+              "WHERE student = :name", args={"name": name}) \
+        .write.mode("overwrite").parquet(os.path.join(output_path, "student_subjects"))
+    return {part: spark.read.parquet(os.path.join(output_path, part)).count()
+            for part in ("subject_stats", "student_subjects")}

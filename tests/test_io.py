@@ -140,3 +140,36 @@ def test_customer_report_sql_and_column_forms_agree(spark, base):
         scores.subject_score_report(spark, base, False)).count() == 0
     assert orders.product_vendor_totals_sql(spark, base).exceptAll(
         orders.product_vendor_totals(spark, base)).count() == 0
+
+
+def test_score_jobs_read_csv_with_header(spark, scratch):
+    path = os.path.join(scratch, "scores.csv")
+    with open(path, "w", newline="") as fh:
+        fh.write('Student,Subject,"Class Score","Test Score"\r\n'
+                 'Bob,Physics,1.5,2.3\r\nLisa,Physics,2,3\r\nBob,Math,1,1\r\nLisa,math,4,1')
+    counts = batch.student_score_report(spark, path, os.path.join(scratch, "out"), input_format="csv")
+    assert counts == {"totals": 4, "subject_totals": 2, "student_means": 2, "top_students": 3}
+    top = {r["subject"]: r["student"] for r in spark.read.parquet(os.path.join(scratch, "out", "top_students")).collect()}
+    assert top == {"Physics": "Lisa", "Math": "Bob", "math": "Lisa"}
+    counts = batch.subject_score_report(spark, path, os.path.join(scratch, "course"), input_format="csv",
+                                        student="Bob")
+    assert counts == {"subject_stats": 3, "student_subjects": 2}
+
+
+def test_text_directory_stream_decodes_dropped_files(spark, scratch):
+    from flowcase.sources import read_text_directory_stream
+    folder = os.path.join(scratch, "drop")
+    os.makedirs(folder)
+    # Audit lines made up for the test, one file per record as a directory feed receives them.
+    lines = ['"1","ann","Customer","Query","1772409707969","3","1"', '"2","bob","SalesRep","Delete","1772409708969","2","4"',
+             'junk']
+    for i, line in enumerate(lines):
+        with open(os.path.join(folder, f"audit_{i}.csv"), "w") as fh:
+            fh.write(line + "\n")
+    feed = read_text_directory_stream(spark, folder)
+    rows = feeds.decode_audit(feed)
+    q = (rows.writeStream.format("memory").queryName("dropped_audit")
+         .option("checkpointLocation", os.path.join(scratch, "ck")).trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = sorted((r["id"], r["user_name"], r["channel"]) for r in spark.table("dropped_audit").collect())
+    assert got == [(1, "ann", "file"), (2, "bob", "file")]
