@@ -332,3 +332,24 @@ def audit_user_activity_summary(spark: SparkSession, base: str) -> DataFrame:
         F.sum("duration").cast("bigint").alias("total_duration"),
         F.sum("change_count").cast("bigint").alias("total_changes"),
         F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"))
+
+
+# --- added reports ---------------------------------------------------------------------------
+
+def hourly_active_users(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct users (null users not counted) and records per hour of event time, both channels."""
+    rows = audit_rows(spark, base).withColumn("event_time", epoch_ms_to_ts("ts_ms"))
+    return window_agg(rows, "event_time", "1 hour", [
+        F.count_distinct("user_name").alias("active_users"),
+        F.count(F.lit(1)).alias("event_count")])
+
+
+def audit_session_length_by_user(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: number of 5 s arrival sessions of topic records, and the longest one
+    (last arrival minus first arrival, in ms) and its record count."""
+    sessions = user_sessions(topic_rows(spark, base))
+    length_ms = (F.unix_micros("window_end") - F.unix_micros("window_start")) / 1000 - SESSION_GAP_US // 1000
+    return sessions.groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("session_count"),
+        F.max(length_ms.cast("bigint")).alias("longest_session_ms"),
+        F.max("event_count").alias("largest_session_events"))

@@ -256,3 +256,22 @@ def run_customer_value_to_db(spark: SparkSession, url: str, target_table: str,
     write_jdbc(totals.select("customer", "total_value"), url, target_table, properties=properties,
                column_types="customer VARCHAR(4000)")
     return totals
+
+
+def vendor_daily_value(spark: SparkSession, base: str) -> DataFrame:
+    """Order value per vendor and parsed order day over the order-vendor join.
+
+    Orders are first summed per (product, day), so the vendor join sees one
+    row per product and day.
+    """
+    from flowcase.functions import exact_sum, order_value as value_expr, parse_order_day
+    from flowcase.operators.relational import broadcast_if_small
+    per_day = (_orders(spark, base)
+               .select("product", parse_order_day("order_date").alias("order_day"), value_expr().alias("v"))
+               .where(F.col("order_day").isNotNull() & F.col("product").isNotNull())
+               .groupBy("product", "order_day")
+               .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("v").cast("decimal(38,10)")).alias("s")))
+    vendors = broadcast_if_small(_vendors(spark, base).select("product", "vendor"), ops.LOOKUP_BROADCAST_ROWS)
+    return (per_day.join(vendors, "product", "inner").groupBy("vendor", "order_day")
+            .agg(F.sum("n").cast("bigint").alias("order_count"),
+                 F.sum("s").cast("double").alias("total_value")))

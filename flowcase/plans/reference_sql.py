@@ -206,6 +206,12 @@ SELECT v.vendor, COUNT(*)::BIGINT AS order_count,
        {_sum_exact('o.quantity * o.rate * (1 - d.discount)')} AS net_value
 FROM sales_orders o JOIN product_discounts d ON o.product = d.product
 JOIN product_vendor v ON o.product = v.product GROUP BY v.vendor""",
+    "vendor_daily_value": f"""
+SELECT v.vendor, {_ORDER_DAY.replace('order_date', 'o.order_date')} AS order_day, COUNT(*)::BIGINT AS order_count,
+       {_sum_exact('o.quantity * o.rate')} AS total_value
+FROM sales_orders o JOIN product_vendor v ON o.product = v.product
+WHERE {_ORDER_DAY.replace('order_date', 'o.order_date')} IS NOT NULL
+GROUP BY 1, 2""",
     "customer_value_to_db": f"""
 SELECT customer, {_sum_exact(_VALUE)} AS total_value FROM sales_orders GROUP BY customer""",
     "total_score": "SELECT student, subject, class_score + test_score AS total_score FROM student_scores",
@@ -337,6 +343,29 @@ SELECT user_name, COUNT(*)::BIGINT AS event_count,
        SUM(duration)::BIGINT AS total_duration, SUM(change_count)::BIGINT AS total_changes,
        MIN(ts_ms) AS first_ts_ms, MAX(ts_ms) AS last_ts_ms
 FROM audit GROUP BY user_name""",
+    "hourly_active_users": _AUDIT_WITH + """
+SELECT make_timestamp((ts_ms - (ts_ms % 3600000)) * 1000) AS window_start,
+       make_timestamp((ts_ms - (ts_ms % 3600000) + 3600000) * 1000) AS window_end,
+       COUNT(DISTINCT user_name)::BIGINT AS active_users, COUNT(*)::BIGINT AS event_count
+FROM audit GROUP BY 1, 2""",
+    "audit_session_length_by_user": _with(_AUDIT_ROWS, """
+gaps AS (
+  SELECT user_name, arrival, msg_no,
+         CASE WHEN lag(arrival) OVER w IS NULL OR arrival - lag(arrival) OVER w > INTERVAL 5 SECOND
+              THEN 1 ELSE 0 END AS starts
+  FROM topic_rows WHERE user_name IS NOT NULL
+  WINDOW w AS (PARTITION BY user_name ORDER BY arrival, msg_no)),
+sess AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY user_name ORDER BY arrival, msg_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+  FROM gaps),
+per AS (
+  SELECT user_name, sid, COUNT(*) AS n,
+         (epoch_us(MAX(arrival)) - epoch_us(MIN(arrival))) // 1000 AS len_ms
+  FROM sess GROUP BY user_name, sid)""") + """
+SELECT user_name, COUNT(*)::BIGINT AS session_count, MAX(len_ms)::BIGINT AS longest_session_ms,
+       MAX(n)::BIGINT AS largest_session_events
+FROM per GROUP BY user_name""",
     "decode_browser": _BROWSER_WITH + "SELECT * FROM browser",
     "bad_browser_lines": _BROWSER_WITH + """
 SELECT msg_no, arrival, line FROM browser_typed

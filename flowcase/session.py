@@ -15,6 +15,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Checkpointed frames are removed from the checkpoint folder once they are
+    # no longer referenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming session windows: merge sessions inside each partition before
     # the shuffle, so a busy user arrives pre-merged.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
