@@ -44,18 +44,22 @@ def explode_tags(orders: DataFrame) -> DataFrame:
     return orders.select("customer", F.explode(tag_list("tags")).alias("tag"))
 
 
+def _day_in_range(lo: dt.date, hi: dt.date):
+    # Days are whole, so [lo, hi) is lo ≤ d ≤ hi − 1 day; BETWEEN evaluates the
+    # parsed day once instead of once per bound.
+    return parse_order_day("order_date").between(F.lit(lo), F.lit(hi - dt.timedelta(days=1)))
+
+
 def in_date_range(orders: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """Orders whose parsed order day d satisfies lo ≤ d < hi; bad dates drop."""
-    day = parse_order_day("order_date")
-    return orders.where((day >= F.lit(lo)) & (day < F.lit(hi)))
+    return orders.where(F.coalesce(_day_in_range(lo, hi), F.lit(False)))
 
 
 def count_in_range(orders: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """One row: all orders and the orders inside [lo, hi), in one pass."""
-    day = parse_order_day("order_date")
     return orders.agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.count_if((day >= F.lit(lo)) & (day < F.lit(hi))).cast("bigint").alias("n_in_range"))
+        F.count_if(F.coalesce(_day_in_range(lo, hi), F.lit(False))).cast("bigint").alias("n_in_range"))
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
