@@ -22,6 +22,11 @@ def rename_columns(df: DataFrame, names: Sequence[str] | Mapping[str, str]) -> D
     return df.toDF(*names)
 
 
+def count_rows(df: DataFrame, alias: str = "n") -> DataFrame:
+    """One row holding the number of rows of ``df`` (filtered or whole)."""
+    return df.agg(F.count(F.lit(1)).alias(alias))
+
+
 def first_n(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
     """Any ``n`` rows (no defined order), or the first ``n`` by ``order`` when given."""
     return (df.orderBy(*order) if order else df).limit(n)
