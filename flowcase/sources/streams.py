@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 
 def read_text_directory_stream(spark: SparkSession, folder: str, *, channel: str = "file",
-                               max_files_per_trigger: int | None = None,
-                               poll_interval: str | None = None) -> DataFrame:
+                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines of new text files dropped into ``folder``.
 
     Each line becomes one feed row.  ``arrival`` is the processing clock of the
     micro-batch that picked the file up; ``msg_no`` is null, since a raw file
-    carries no receipt number (order then falls back to arrival).
-    ``poll_interval`` is applied by the caller's trigger; it is accepted here to
-    keep the settings of a directory source together.
+    carries no receipt number (order then falls back to arrival).  How often
+    the folder is polled is the trigger interval of the query that reads it.
     """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:

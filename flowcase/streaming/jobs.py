@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowcase.functions import epoch_ms_to_ts
 from flowcase.operators import feeds
+from flowcase.operators.relational import rename_columns
 from flowcase.operators.windows import window_agg
 from flowcase.plans import audit as audit_plans
 from flowcase.plans import browser as browser_plans
@@ -157,10 +158,14 @@ def start_event_time_counts(feed: DataFrame, out: str, checkpoint: str, *, topic
 
 
 def start_event_time_user_counts(feed: DataFrame, out: str, checkpoint: str,
-                                 trigger: dict | None = None) -> StreamingQuery:
+                                 trigger: dict | None = None, view: str = "audit_topic_events") -> StreamingQuery:
     """Topic event-time job: on-time records per user and 5 s event-time window; late records drop."""
     rows = feeds.channel(feeds.decode_audit(feed), "topic")
-    named = rows.toDF(*rows.columns)
+    # The decoded stream is registered under a name with its columns named, as
+    # a table other queries of the session can read.
+    rename_columns(rows.select("msg_no", "arrival", "user_name", "ts_ms"),
+                   ["msg_no", "arrival", "user_name", "ts_ms"]).createOrReplaceTempView(view)
+    named = rows.sparkSession.table(view)
     on_time = (audit_plans.with_late_flag(named, audit_plans.USER_EVENT_WINDOW_MS, audit_plans.USER_EVENT_STEP_MS)
                .where(~F.col("is_late")).withColumn("event_time", epoch_ms_to_ts("ts_ms"))
                .withWatermark("event_time", EVENT_DELAY_5S))

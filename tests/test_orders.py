@@ -105,3 +105,12 @@ def test_plans_broadcast_lookups_and_prune_columns(spark):
     plan = ops.order_discount_net(df, discounts)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "CartesianProduct" not in plan
+
+
+def test_broadcast_only_below_the_row_bound(spark):
+    from flowcase.operators.relational import broadcast_if_small
+    small = spark.createDataFrame([("p1", "v1"), ("p2", "v2")], PRODUCT_VENDOR)
+    assert broadcast_if_small(small, 1) is small
+    hinted = broadcast_if_small(small, 2)
+    assert hinted is not small
+    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
