@@ -72,8 +72,7 @@ def event_time_watermark(spark: SparkSession, base: str) -> DataFrame:
 
 def tumble_count_labelled(spark: SparkSession, base: str, label: str = COUNT_LABEL) -> DataFrame:
     """File records per 5 s arrival window under a fixed label."""
-    counts = window_agg(file_rows(spark, base), "arrival", TUMBLE, [F.count(F.lit(1)).alias("event_count")])
-    return counts.select(F.lit(label).alias("label"), "window_start", "window_end", "event_count")
+    return labelled_counts(file_rows(spark, base), label)
 
 
 def window_first_arrival_counts(rows: DataFrame) -> DataFrame:
@@ -159,13 +158,14 @@ def audit_user_sessions(spark: SparkSession, base: str) -> DataFrame:
     return user_sessions(topic_rows(spark, base))
 
 
-def split_window_counts(spark: SparkSession, base: str) -> DataFrame:
-    """5 s window counts of all file records and of their Customer and other parts.
+def labelled_split_counts(rows: DataFrame) -> DataFrame:
+    """5 s arrival-window counts of all records ('all') and of their Customer ('customer')
+    and other ('other') parts, one row per label and window with records.
 
     One aggregation counts all three parts; zero counts are not reported.
     """
     is_customer = F.coalesce(F.col("entity") == "Customer", F.lit(False))
-    counts = window_agg(file_rows(spark, base), "arrival", TUMBLE, [
+    counts = window_agg(rows, "arrival", TUMBLE, [
         F.count(F.lit(1)).alias("all"),
         F.count_if(is_customer).cast("bigint").alias("customer"),
         F.count_if(~is_customer).cast("bigint").alias("other")])
@@ -177,6 +177,17 @@ def split_window_counts(spark: SparkSession, base: str) -> DataFrame:
                     F.col("p.event_count").alias("event_count")))
 
 
+def split_window_counts(spark: SparkSession, base: str) -> DataFrame:
+    """5 s window counts of all file records and of their Customer and other parts."""
+    return labelled_split_counts(file_rows(spark, base))
+
+
+def labelled_counts(rows: DataFrame, label: str = COUNT_LABEL) -> DataFrame:
+    """Records per 5 s arrival window under a fixed label."""
+    counts = window_agg(rows, "arrival", TUMBLE, [F.count(F.lit(1)).alias("event_count")])
+    return counts.select(F.lit(label).alias("label"), "window_start", "window_end", "event_count")
+
+
 def split_customer(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(Customer records whole, every other record as (user_name, 1))."""
     main, rest = split_by(rows, F.col("entity") == "Customer")

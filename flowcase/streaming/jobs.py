@@ -87,11 +87,34 @@ def start_decode_audit(feed: DataFrame, out: str, checkpoint: str, trigger: dict
     return writer.start()
 
 
+def start_decode_browser(feed: DataFrame, out: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Decode each clickstream micro-batch once; write rows to ``out/rows`` and bad lines
+    (msg_no, arrival, line) to ``out/bad``, one folder per batch id."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        feeds.decode_browser(batch).write.mode("overwrite").parquet(
+            os.path.join(out, "rows", f"batch={batch_id}"))
+        feeds.bad_browser_lines(batch).write.mode("overwrite").parquet(
+            os.path.join(out, "bad", f"batch={batch_id}"))
+
+    writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    if trigger:
+        writer = writer.trigger(**trigger)
+    return writer.start()
+
+
 def start_window_counts_to_files(feed: DataFrame, out: str, checkpoint: str,
-                                 trigger: dict | None = None) -> StreamingQuery:
-    """Directory job: per 5 s arrival window of file records, write '(first_arrival_ms,count)' lines."""
-    counts = audit_plans.window_first_arrival_counts(_file_rows(feed))
-    return _write(audit_plans.count_lines(counts), out, checkpoint, fmt="text", trigger=trigger)
+                                 trigger: dict | None = None) -> dict[str, StreamingQuery]:
+    """Directory job: per 5 s arrival window of file records, write '(first_arrival_ms,count)'
+    text lines to ``out/lines`` and the labelled counts to ``out/labelled``."""
+    rows = _file_rows(feed)
+    counts = audit_plans.window_first_arrival_counts(rows)
+    return {
+        "lines": _write(audit_plans.count_lines(counts), _out(out, "lines"), _ckpt(checkpoint, "lines"),
+                        fmt="text", trigger=trigger),
+        "labelled": _write(audit_plans.labelled_counts(rows), _out(out, "labelled"),
+                           _ckpt(checkpoint, "labelled"), trigger=trigger),
+    }
 
 
 def start_user_window_counts(feed: DataFrame, out: str, checkpoint: str,
@@ -177,19 +200,15 @@ def start_event_time_user_counts(feed: DataFrame, out: str, checkpoint: str,
 def start_split_merge(feed: DataFrame, out: str, checkpoint: str,
                       trigger: dict | None = None) -> dict[str, StreamingQuery]:
     """Split-and-combine job: the merged (source, user, 1) stream, the split's side output, and
-    5 s counts of the whole stream and of each part."""
+    labelled 5 s counts of the whole stream and of each part."""
     rows = _file_rows(feed)
     _, side = audit_plans.split_customer(rows)
-    is_customer = F.coalesce(F.col("entity") == "Customer", F.lit(False))
-    counts = window_agg(rows, "arrival", audit_plans.TUMBLE, [
-        F.count(F.lit(1)).alias("all"),
-        F.count_if(is_customer).cast("bigint").alias("customer"),
-        F.count_if(~is_customer).cast("bigint").alias("other")])
     return {
         "merged": _write(audit_plans.merge_split(rows), _out(out, "merged"), _ckpt(checkpoint, "merged"),
                          trigger=trigger),
         "side": _write(side, _out(out, "side"), _ckpt(checkpoint, "side"), trigger=trigger),
-        "counts": _write(counts, _out(out, "counts"), _ckpt(checkpoint, "counts"), trigger=trigger),
+        "counts": _write(audit_plans.labelled_split_counts(rows), _out(out, "counts"),
+                         _ckpt(checkpoint, "counts"), trigger=trigger),
     }
 
 

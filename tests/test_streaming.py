@@ -53,10 +53,12 @@ def test_window_counts_to_files_resume_after_stop(spark, base, scratch):
     land.drop(feed.iloc[half:])
     land.drop_flush()
     run(jobs.start_window_counts_to_files(stream_of(spark, land), out, ck, ONCE))
-    got = [r.value for r in spark.read.text(out).collect()]
+    got = [r.value for r in spark.read.text(os.path.join(out, "lines")).collect()]
     want = [r.value for r in audit.count_lines(audit.audit_window_counts_to_files(spark, base)).collect()]
     flush_free = [g for g in got if not g.startswith("(18934")]
     assert sorted(flush_free) == sorted(want)
+    labelled = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "labelled"))), time_index=1)
+    check(labelled, spark_rows(audit.tumble_count_labelled(spark, base)))
 
 
 def test_user_window_counts_and_sessions(spark, base, scratch):
@@ -110,6 +112,8 @@ def test_split_merge_and_window_join(spark, base, scratch):
     run(jobs.start_split_merge(stream_of(spark, land), out, os.path.join(scratch, "ck"), ONCE))
     merged = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "merged"))), user_index=1)
     check(merged, spark_rows(audit.audit_split_merge(spark, base)))
+    counts = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "counts"))), time_index=1)
+    check(counts, spark_rows(audit.split_window_counts(spark, base)))
     run(jobs.start_window_join(stream_of(spark, land), stream_of(spark, land), os.path.join(out, "join"),
                                os.path.join(scratch, "ck2"), ONCE))
     pairs = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "join"))), user_index=2)
@@ -158,6 +162,17 @@ def test_decode_writes_rows_and_quarantine(spark, base, scratch):
     check(spark_rows(bad), spark_rows(audit.bad_audit_lines(spark, base)))
 
 
+def test_browser_decode_stream_quarantines_bad_lines(spark, base, scratch):
+    land = Landing(spark, scratch, BROWSER_FEED)
+    land.drop_feed(read_table(spark, base, "browser_feed"), 2)
+    out = os.path.join(scratch, "out")
+    run(jobs.start_decode_browser(stream_of(spark, land, "browser_feed"), out, os.path.join(scratch, "ck"), ONCE))
+    check(spark_rows(spark.read.parquet(os.path.join(out, "rows")).drop("batch")),
+          spark_rows(browser.decode_browser(spark, base)))
+    check(spark_rows(spark.read.parquet(os.path.join(out, "bad")).drop("batch")),
+          spark_rows(browser.bad_browser_lines(spark, base)))
+
+
 def test_browser_durations_across_batches(spark, base, scratch):
     land = Landing(spark, scratch, BROWSER_FEED)
     land.drop_feed(read_table(spark, base, "browser_feed"), 4)
