@@ -58,7 +58,7 @@ audit_checked AS (
                      AND change_count IS NOT NULL, false) AS ok
   FROM audit_typed),
 audit AS (
-  SELECT msg_no, arrival::TIMESTAMP AS arrival, channel, id, user_name, entity, operation, ts_ms,
+  SELECT msg_no, timezone('UTC', arrival) AS arrival, channel, id, user_name, entity, operation, ts_ms,
          duration, change_count
   FROM audit_checked WHERE ok),
 file_rows AS (SELECT * FROM audit WHERE channel = 'file'),
@@ -72,7 +72,7 @@ browser_split AS (
          regexp_extract(line, '{_BROWSER_PATTERN}', ['a','b','c','d']) AS s
   FROM browser_feed),
 browser_typed AS (
-  SELECT msg_no, arrival::TIMESTAMP AS arrival, line, shaped,
+  SELECT msg_no, timezone('UTC', arrival) AS arrival, line, shaped,
          {_int('s.a', 'BIGINT')} AS id, {_txt('s.b')} AS user_name, {_txt('s.c')} AS action,
          {_int('s.d', 'BIGINT')} AS ts_ms
   FROM browser_split),
@@ -232,7 +232,7 @@ SELECT subject, {_mean_exact('class_score + test_score')} AS avg_total,
 FROM student_scores GROUP BY subject""",
     "decode_audit": _AUDIT_WITH + "SELECT * FROM audit",
     "bad_audit_lines": _AUDIT_WITH + """
-SELECT msg_no, arrival::TIMESTAMP AS arrival, channel, line FROM audit_checked WHERE NOT ok""",
+SELECT msg_no, timezone('UTC', arrival) AS arrival, channel, line FROM audit_checked WHERE NOT ok""",
     "tumble_count_labelled": _AUDIT_WITH + f"""
 SELECT 'audit' AS label, {_bucket('arrival', 5)} AS window_start,
        {_bucket('arrival', 5)} + INTERVAL 5 SECOND AS window_end, COUNT(*)::BIGINT AS event_count
