@@ -18,6 +18,10 @@ DEFAULT_CONF = {
     # Checkpointed frames are removed from the checkpoint folder once they are
     # no longer referenced.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state (window aggregates, join buffers, per-user state) lives in
+    # RocksDB, off the JVM heap, so it can outgrow executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Streaming session windows: merge sessions inside each partition before
     # the shuffle, so a busy user arrives pre-merged.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
