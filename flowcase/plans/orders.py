@@ -218,10 +218,9 @@ def sql_over_view(spark: SparkSession, base: str, sql: str = VENDOR_ACTIVITY_SPA
                   result_name: str = "vendor_activity") -> DataFrame:
     """Run SQL text over the registered order, vendor and score tables and
     register the result under ``result_name``."""
-    from flowcase.plans.scores import _scores
     return run_sql_over_views(spark, {"sales_orders": _orders(spark, base),
                                       "product_vendor": _vendors(spark, base),
-                                      "student_scores": _scores(spark, base)},
+                                      "student_scores": read_table(spark, base, "student_scores")},
                               sql, result_name)
 
 

@@ -20,6 +20,7 @@ def feed(spark, lines, channel="file", start=T0, step_s=1.0):
 
 
 def test_quoted_and_bare_lines_decode_alike_and_bad_lines_are_quarantined(spark):
+    # Audit lines made up for the test, several of them deliberately broken.
     lines = ['"1","ann","Customer","Query","1772409707969","3","1"',
              '1,ann,Customer,Query,1772409707969,3,1',
              '"7","ann","Customer"',                     # too short
@@ -43,6 +44,7 @@ def test_quoted_and_bare_lines_decode_alike_and_bad_lines_are_quarantined(spark)
 
 
 def test_browser_lines_decode(spark):
+    # Clickstream lines made up for the test; the last two are deliberately broken.
     rows = [(0, T0, '"1","ann","Login","100"'), (1, T0, '2,ann,Logout,-3'), (2, T0, '"3","ann","Login"'),
             (3, T0, '"4","","ViewLink","x"')]
     df = spark.createDataFrame(rows, BROWSER_FEED)
@@ -81,6 +83,7 @@ def test_sessions_merge_at_exactly_one_gap(spark):
 
 
 def test_split_routes_null_and_other_entities_aside(spark):
+    # Audit lines made up for the test.
     lines = ['1,ann,Customer,Query,1,1,1', '2,bob,customer,Query,1,1,1', '3,cat,,Query,1,1,1',
              '4,dan,Product,Query,1,1,1', '5,eve,Customer,Delete,1,1,1']
     rows = feeds.decode_audit(feed(spark, lines))

@@ -25,6 +25,7 @@ def base(data_root):
 
 def test_csv_source_binds_by_position_and_strips_quotes(spark, scratch):
     path = os.path.join(scratch, "orders.csv")
+    # An order export made up for the test, in the shape of the original CSV files.
     text = ('"Order ID",Customer,Product,Date,Quantity,Rate,Tags\r\n'
             '1,Apple,Mouse,2019/11/01,3,25.5,"Discount:Urgent"\r\n'
             '2,"Google, Inc",Keyboard,2019/11/5,1,10.0,""\r\n'
@@ -40,6 +41,7 @@ def test_csv_source_binds_by_position_and_strips_quotes(spark, scratch):
 
 
 def test_scores_csv_with_quoted_header(spark, scratch):
+    # A grade book made up for the test.
     path = os.path.join(scratch, "scores.csv")
     with open(path, "w", newline="") as fh:
         fh.write('Student,Subject,"Class Score","Test Score"\r\nBob,Physics,1.5,2.32\r\nLisa,Math,2,3\r\n')

@@ -16,6 +16,7 @@ def orders_df(spark, rows):
 
 
 def test_order_day_parsing_is_strict(spark):
+    # Dates made up for the test, most of them deliberately malformed.
     dates = ["2025/11/01", "2025/11/4", "2025/11/31", "2025/011/04", " 2025/11/04", "2025-11-04",
              "N/A", "", None, "2024/2/29", "25/11/04"]
     df = orders_df(spark, [("c", "p", d, 1, 1.0, "") for d in dates])

@@ -183,3 +183,13 @@ def test_browser_durations_across_batches(spark, base, scratch):
     check(durations, spark_rows(browser.browser_action_durations(spark, base)))
     counts = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "counts"))), user_index=2)
     check(counts, spark_rows(browser.browser_user_action_counts(spark, base)))
+
+
+def test_stream_command_line_runs_a_job_once(spark, base, scratch):
+    from flowcase.streaming.__main__ import main as stream_cli
+    land = Landing(spark, scratch, AUDIT_FEED)
+    land.drop_feed(read_table(spark, base, "audit_feed"), 2)
+    out = os.path.join(scratch, "out")
+    stream_cli(["delete-alerts", "--landing", land.folder, "--out", out,
+                "--checkpoint", os.path.join(scratch, "ck"), "--once", "--max-files", "1"])
+    check(spark_rows(spark.read.parquet(out)), spark_rows(audit.delete_repeat_alerts(spark, base)))
