@@ -193,3 +193,16 @@ def test_stream_command_line_runs_a_job_once(spark, base, scratch):
     stream_cli(["delete-alerts", "--landing", land.folder, "--out", out,
                 "--checkpoint", os.path.join(scratch, "ck"), "--once", "--max-files", "1"])
     check(spark_rows(spark.read.parquet(out)), spark_rows(audit.delete_repeat_alerts(spark, base)))
+
+
+def test_browser_durations_resume_after_stop(spark, base, scratch):
+    land = Landing(spark, scratch, BROWSER_FEED)
+    feed = read_table(spark, base, "browser_feed").toPandas().sort_values(["arrival", "msg_no"])
+    half = len(feed) // 2
+    land.drop(feed.iloc[:half])
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run(jobs.start_browser_jobs(stream_of(spark, land, "browser_feed"), out, ck, ONCE))
+    land.drop(feed.iloc[half:])
+    run(jobs.start_browser_jobs(stream_of(spark, land, "browser_feed"), out, ck, ONCE))
+    check(spark_rows(spark.read.parquet(os.path.join(out, "durations"))),
+          spark_rows(browser.browser_action_durations(spark, base)))
