@@ -128,7 +128,7 @@ def audit_window_sums_to_topic(spark: SparkSession, base: str) -> DataFrame:
 def window_sum_messages(sums: DataFrame) -> DataFrame:
     """One 'start,end,user,sum' message per window row, times as 'yyyy-MM-dd HH:mm:ss.S' UTC."""
     return sums.select(F.to_csv(F.struct("window_start", "window_end", "user_name", "change_sum"),
-                                {"timestampFormat": "yyyy-MM-dd HH:mm:ss.S", "quoteAll": "false"}).alias("value"))
+                                {"timestampFormat": "yyyy-MM-dd HH:mm:ss.S", "timeZone": "UTC"}).alias("value"))
 
 
 def user_sessions(rows: DataFrame) -> DataFrame:

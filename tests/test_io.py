@@ -122,6 +122,16 @@ def test_window_sum_message_format(spark):
     df = spark.createDataFrame([(t, t + dt.timedelta(seconds=10), "ann", 7)],
                                "window_start timestamp, window_end timestamp, user_name string, change_sum long")
     assert audit.window_sum_messages(df).first().value == "2026-03-02 00:00:05.0,2026-03-02 00:00:15.0,ann,7"
+    # The message times stay in UTC whatever the session's time zone.
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        shifted = spark.createDataFrame([(1772409605000, 1772409615000, "ann", 7)],
+                                        "s long, e long, user_name string, change_sum long").select(
+            F.timestamp_millis("s").alias("window_start"), F.timestamp_millis("e").alias("window_end"),
+            "user_name", "change_sum")
+        assert audit.window_sum_messages(shifted).first().value == "2026-03-02 00:00:05.0,2026-03-02 00:00:15.0,ann,7"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
 def test_sql_over_views_registers_result(spark, base):
