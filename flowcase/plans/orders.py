@@ -216,12 +216,11 @@ GROUP BY v.vendor
 
 def sql_over_view(spark: SparkSession, base: str, sql: str = VENDOR_ACTIVITY_SPARK_SQL,
                   result_name: str = "vendor_activity") -> DataFrame:
-    """Run SQL text over the registered order, vendor and score tables and
+    """Run SQL text over the registered order, vendor, score and audit tables and
     register the result under ``result_name``."""
-    return run_sql_over_views(spark, {"sales_orders": _orders(spark, base),
-                                      "product_vendor": _vendors(spark, base),
-                                      "student_scores": read_table(spark, base, "student_scores")},
-                              sql, result_name)
+    from flowcase.sources import register_tables
+    tables = register_tables(spark, base, ["sales_orders", "product_vendor", "student_scores", "audit_feed"])
+    return run_sql_over_views(spark, tables, sql, result_name)
 
 
 def customer_value(spark: SparkSession, base: str) -> DataFrame:

@@ -64,3 +64,12 @@ def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFr
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+def register_tables(spark: SparkSession, base: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Register the tables below ``base`` as temporary views under their names, for SQL."""
+    frames = {}
+    for name in names or list(TABLE_SCHEMAS):
+        frames[name] = read_table(spark, base, name)
+        frames[name].createOrReplaceTempView(name)
+    return frames
