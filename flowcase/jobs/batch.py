@@ -51,11 +51,23 @@ def export_product_names(spark: SparkSession, input_path: str, output_path: str)
     return write_text(names, output_path)
 
 
-def decode_audit_feed(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str) -> dict[str, int]:
-    """Decode a recorded audit feed into typed rows, and quarantine lines that fail."""
+def decode_audit_feed(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str,
+                      partition_by_day: bool = True) -> dict[str, int]:
+    """Decode a recorded audit feed into typed rows, and quarantine lines that fail.
+
+    The rows are written partitioned by arrival day, so later jobs that read a
+    few days prune the rest.  A rebalance before the write lets adaptive
+    execution split a busy day over several files and merge small ones,
+    instead of one task per day.
+    """
     feed = spark.read.schema(AUDIT_FEED).parquet(input_path)
     good, bad = feeds.split_audit_decode(feed)
-    good.write.mode("overwrite").parquet(output_path)
+    writer = good
+    if partition_by_day:
+        writer = good.withColumn("arrival_day", F.to_date("arrival")).hint("rebalance", "arrival_day")
+        writer.write.mode("overwrite").partitionBy("arrival_day").parquet(output_path)
+    else:
+        writer.write.mode("overwrite").parquet(output_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
     return {"rows": spark.read.parquet(output_path).count(), "quarantined": spark.read.parquet(quarantine_path).count()}
 
