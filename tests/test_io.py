@@ -25,7 +25,7 @@ def base(data_root):
 
 def test_csv_source_binds_by_position_and_strips_quotes(spark, scratch):
     path = os.path.join(scratch, "orders.csv")
-    # An order export made up for the test, in the shape of the original CSV files.
+    # An order export made up for the test: CRLF line ends, a quoted header, quoted fields.
     text = ('"Order ID",Customer,Product,Date,Quantity,Rate,Tags\r\n'
             '1,Apple,Mouse,2019/11/01,3,25.5,"Discount:Urgent"\r\n'
             '2,"Google, Inc",Keyboard,2019/11/5,1,10.0,""\r\n'
