@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def tag_list(text: Column | str) -> Column:
-    """Split tag text on ':' the way a Java ``String.split(":")`` does.
+    """Split tag text on ':' into a list of tags.
 
     Null or empty text gives one empty tag; trailing empty pieces are dropped,
     so text made only of colons gives no tag; inner empty pieces stay.  Tags are

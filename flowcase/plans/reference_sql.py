@@ -12,7 +12,7 @@ from __future__ import annotations
 _ORDER_DAY = ("(CASE WHEN regexp_full_match(order_date, '[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}') "
               "THEN try_strptime(order_date, '%Y/%m/%d')::DATE END)")
 
-# Tag pieces per order row, with Java split semantics (trailing empties dropped).
+# Tag pieces per order row: split on ":" with trailing empty pieces dropped.
 _TAGS = """
 tagged AS (
   SELECT o.*, CASE
