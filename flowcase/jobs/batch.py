@@ -61,6 +61,8 @@ def decode_audit_feed(spark: SparkSession, input_path: str, output_path: str, qu
     instead of one task per day.
     """
     feed = spark.read.schema(AUDIT_FEED).parquet(input_path)
+    # Rows and quarantine are written by two passes over the feed; decoding
+    # twice costs less than keeping the whole decoded feed between the writes.
     good, bad = feeds.split_audit_decode(feed)
     writer = good
     if partition_by_day:

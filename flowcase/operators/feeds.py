@@ -38,14 +38,32 @@ def bad_audit_lines(feed: DataFrame) -> DataFrame:
     return d.select("msg_no", "arrival", "channel", _keep(~F.col("_valid"), F.struct("line")))
 
 
-def split_audit_decode(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode once and return (audit rows, quarantined lines)."""
-    d = _decoded(feed, AUDIT_RECORD_FIELDS)
+def with_decoded_audit(feed: DataFrame) -> DataFrame:
+    """The feed with its lines decoded into ``_rec`` and flagged in ``_valid``; split it
+    with ``split_audit_decode`` (persist it first to decode each line once)."""
+    return _decoded(feed, AUDIT_RECORD_FIELDS)
+
+
+def split_audit_decode(feed: DataFrame, decoded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Return (audit rows, quarantined lines) of a feed, or of its ``with_decoded_audit`` frame."""
+    d = decoded if decoded is not None else _decoded(feed, AUDIT_RECORD_FIELDS)
     good = d.select("msg_no", "arrival", "channel", _keep(F.col("_valid"), F.col("_rec")))
     bad = d.select("msg_no", "arrival", "channel", _keep(~F.col("_valid"), F.struct("line")))
     return good, bad
 
 
+def with_decoded_browser(feed: DataFrame) -> DataFrame:
+    """The clickstream feed with its lines decoded into ``_rec`` and flagged in ``_valid``."""
+    return _decoded(feed, BROWSER_RECORD_FIELDS)
+
+
+def split_browser_decode(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clickstream rows, quarantined lines) of a ``with_decoded_browser`` frame."""
+    good = decoded.select("msg_no", "arrival", _keep(F.col("_valid"), F.col("_rec")))
+    bad = decoded.select("msg_no", "arrival", _keep(~F.col("_valid"), F.struct("line")))
+    return good, bad
+
+
 def decode_browser(feed: DataFrame) -> DataFrame:
     """Valid clickstream lines as msg_no, arrival, id, user_name, action, ts_ms."""
     d = _decoded(feed, BROWSER_RECORD_FIELDS)

@@ -74,12 +74,17 @@ def start_decode_audit(feed: DataFrame, out: str, checkpoint: str, trigger: dict
     """Decode each micro-batch once; write audit rows to ``out/rows`` and bad lines to ``out/bad``.
 
     The batch id names each written batch folder, so a batch replayed after a
-    failure overwrites its own output instead of adding it twice.
+    failure overwrites its own output instead of adding it twice.  The decoded
+    batch is kept for its two writes, so each line is decoded once.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        good, bad = feeds.split_audit_decode(batch)
-        good.write.mode("overwrite").parquet(os.path.join(out, "rows", f"batch={batch_id}"))
-        bad.write.mode("overwrite").parquet(os.path.join(out, "bad", f"batch={batch_id}"))
+        decoded = feeds.with_decoded_audit(batch).persist()
+        try:
+            good, bad = feeds.split_audit_decode(batch, decoded)
+            good.write.mode("overwrite").parquet(os.path.join(out, "rows", f"batch={batch_id}"))
+            bad.write.mode("overwrite").parquet(os.path.join(out, "bad", f"batch={batch_id}"))
+        finally:
+            decoded.unpersist()
 
     writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger:
@@ -92,10 +97,13 @@ def start_decode_browser(feed: DataFrame, out: str, checkpoint: str,
     """Decode each clickstream micro-batch once; write rows to ``out/rows`` and bad lines
     (msg_no, arrival, line) to ``out/bad``, one folder per batch id."""
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        feeds.decode_browser(batch).write.mode("overwrite").parquet(
-            os.path.join(out, "rows", f"batch={batch_id}"))
-        feeds.bad_browser_lines(batch).write.mode("overwrite").parquet(
-            os.path.join(out, "bad", f"batch={batch_id}"))
+        decoded = feeds.with_decoded_browser(batch).persist()
+        try:
+            good, bad = feeds.split_browser_decode(decoded)
+            good.write.mode("overwrite").parquet(os.path.join(out, "rows", f"batch={batch_id}"))
+            bad.write.mode("overwrite").parquet(os.path.join(out, "bad", f"batch={batch_id}"))
+        finally:
+            decoded.unpersist()
 
     writer = feed.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     if trigger:
