@@ -16,9 +16,12 @@ from tests.streamkit import Landing, without_flush
 ONCE = {"availableNow": True}
 
 
-@pytest.fixture(scope="module")
-def base(data_root):
-    return os.path.join(data_root, "sf0.001")
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def base(data_root, request):
+    folder = os.path.join(data_root, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} tables")
+    return folder
 
 
 def run(q):
