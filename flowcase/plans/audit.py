@@ -364,3 +364,13 @@ def audit_session_length_by_user(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("session_count"),
         F.max(length_ms.cast("bigint")).alias("longest_session_ms"),
         F.max("event_count").alias("largest_session_events"))
+
+
+def late_audit_share_by_hour(spark: SparkSession, base: str) -> DataFrame:
+    """Per hour of arrival: file records, how many arrived late for their 1 s event-time
+    window, and the late share, to watch the feed's delivery delay over time."""
+    flagged = with_late_flag(file_rows(spark, base), LATE_WINDOW_MS, LATE_STEP_MS)
+    hourly = window_agg(flagged, "arrival", "1 hour", [
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if("is_late").cast("bigint").alias("late_count")])
+    return hourly.withColumn("late_share", F.col("late_count") / F.col("event_count"))

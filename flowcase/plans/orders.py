@@ -273,3 +273,15 @@ def vendor_daily_value(spark: SparkSession, base: str) -> DataFrame:
     return (per_day.join(vendors, "product", "inner").groupBy("vendor", "order_day")
             .agg(F.sum("n").cast("bigint").alias("order_count"),
                  F.sum("s").cast("double").alias("total_value")))
+
+
+def customer_tag_value_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Per customer, tag and order month: tag pieces and their order value (orders whose
+    date does not parse are left out)."""
+    from flowcase.functions import exact_sum, order_value as value_expr, parse_order_day, tag_list
+    pieces = (_orders(spark, base)
+              .select("customer", F.trunc(parse_order_day("order_date"), "month").alias("order_month"),
+                      value_expr().alias("v"), F.explode(tag_list("tags")).alias("tag"))
+              .where(F.col("order_month").isNotNull()))
+    return pieces.groupBy("customer", "tag", "order_month").agg(
+        F.count(F.lit(1)).alias("order_count"), exact_sum("v").alias("total_value"))

@@ -212,6 +212,12 @@ SELECT v.vendor, {_ORDER_DAY.replace('order_date', 'o.order_date')} AS order_day
 FROM sales_orders o JOIN product_vendor v ON o.product = v.product
 WHERE {_ORDER_DAY.replace('order_date', 'o.order_date')} IS NOT NULL
 GROUP BY 1, 2""",
+    "customer_tag_value_by_month": _with(_TAGS.replace(
+        "pieces AS (SELECT customer, quantity, rate, unnest(tag_list) AS tag FROM tagged)",
+        "pieces AS (SELECT customer, order_date, quantity, rate, unnest(tag_list) AS tag FROM tagged)")) + f"""
+SELECT customer, tag, date_trunc('month', {_ORDER_DAY})::DATE AS order_month, COUNT(*)::BIGINT AS order_count,
+       {_sum_exact(_VALUE)} AS total_value
+FROM pieces WHERE {_ORDER_DAY} IS NOT NULL GROUP BY 1, 2, 3""",
     "customer_value_to_db": f"""
 SELECT customer, {_sum_exact(_VALUE)} AS total_value FROM sales_orders GROUP BY customer""",
     "total_score": "SELECT student, subject, class_score + test_score AS total_score FROM student_scores",
@@ -366,6 +372,11 @@ per AS (
 SELECT user_name, COUNT(*)::BIGINT AS session_count, MAX(len_ms)::BIGINT AS longest_session_ms,
        MAX(n)::BIGINT AS largest_session_events
 FROM per GROUP BY user_name""",
+    "late_audit_share_by_hour": _AUDIT_WITH + f"""
+SELECT {_bucket('arrival', 3600)} AS window_start, {_bucket('arrival', 3600)} + INTERVAL 1 HOUR AS window_end,
+       COUNT(*)::BIGINT AS event_count, COUNT(*) FILTER (WHERE {_late(1000, 10)})::BIGINT AS late_count,
+       COUNT(*) FILTER (WHERE {_late(1000, 10)}) / COUNT(*) AS late_share
+FROM file_rows GROUP BY 1, 2""",
     "decode_browser": _BROWSER_WITH + "SELECT * FROM browser",
     "bad_browser_lines": _BROWSER_WITH + """
 SELECT msg_no, arrival, line FROM browser_typed
