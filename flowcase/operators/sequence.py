@@ -20,7 +20,7 @@ lands in the same chunk.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -120,29 +120,46 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return joined.drop("_prev_local", "_prev_chunk", *ikeys, CHUNK)
 
 
-def session_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], gap_us: int,
-                    out: str = "session_no", chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
-    """Number each key's sessions in ``order``: a row more than ``gap_us`` after the
-    key's previous row (by the leading, timestamp order column) starts a new
-    session; a row exactly ``gap_us`` after it stays in the session.  Numbers
-    start at 1 per key."""
+def segment_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+                    carried: dict[str, Column], starts: Callable[[Column, Column], Column],
+                    out: str = "segment_no", chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+    """Number each key's segments in ``order``, starting at 1.
+
+    ``carried`` names the values a rule needs from a row; ``starts(prev, cur)``
+    gets the previous and the current row's values as structs and says whether
+    the current row opens a new segment.  A key's first row always does.
+    """
     order_cols = _order_cols(order)
     base, ikeys = _internal_keys(df, keys)
-    c = _chunked(base, order_cols, chunk_us).withColumn("_t", F.unix_micros(order_cols[0]))
+    c = _chunked(base, order_cols, chunk_us).withColumn("_cur", F.struct(*[v.alias(k) for k, v in carried.items()]))
     w = Window.partitionBy(*ikeys, CHUNK).orderBy(*order_cols)
-    starts = F.coalesce((F.col("_t") - F.lag("_t").over(w)) > F.lit(gap_us), F.lit(False)).cast("long")
-    local = c.withColumn("_start", starts)
+    prev = F.lag("_cur").over(w)
+    inner_start = F.when(prev.isNotNull() & F.coalesce(starts(prev, F.col("_cur")), F.lit(False)), 1).otherwise(0)
+    local = c.withColumn("_start", inner_start.cast("long"))
     local = share(local.withColumn(
         "_local_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    summary = local.groupBy(*ikeys, CHUNK).agg(F.min("_t").alias("_first"), F.max("_t").alias("_last"),
+    order_key = F.struct(*order_cols)
+    summary = local.groupBy(*ikeys, CHUNK).agg(F.min_by("_cur", order_key).alias("_first"),
+                                              F.max_by("_cur", order_key).alias("_last"),
                                               F.max("_local_no").alias("_n_local"))
     kw = Window.partitionBy(*ikeys).orderBy(CHUNK)
     prev_last = F.lag("_last").over(kw)
-    first_starts = F.when(prev_last.isNull() | ((F.col("_first") - prev_last) > F.lit(gap_us)), 1).otherwise(0)
-    summary = summary.withColumn("_first_starts", first_starts.cast("long"))
+    first_starts = F.when(prev_last.isNull() | F.coalesce(starts(prev_last, F.col("_first")), F.lit(False)), 1)
+    summary = summary.withColumn("_first_starts", first_starts.otherwise(0).cast("long"))
     before = kw.rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*ikeys, CHUNK, "_first_starts", F.coalesce(
         F.sum(F.col("_first_starts") + F.col("_n_local")).over(before), F.lit(0)).alias("_base"))
     joined = _carry(local, ikeys, summary)
     joined = joined.withColumn(out, F.col("_base") + F.col("_first_starts") + F.col("_local_no"))
-    return joined.drop("_t", "_start", "_local_no", "_first_starts", "_base", *ikeys, CHUNK)
+    return joined.drop("_cur", "_start", "_local_no", "_first_starts", "_base", *ikeys, CHUNK)
+
+
+def session_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], gap_us: int,
+                    out: str = "session_no", chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
+    """Number each key's sessions in ``order``: a row more than ``gap_us`` after the
+    key's previous row (by the leading, timestamp order column) starts a new
+    session; a row exactly ``gap_us`` after it stays in the session.  Numbers
+    start at 1 per key."""
+    lead = _order_cols(order)[0]
+    return segment_numbers(df, keys, order, {"t": F.unix_micros(lead)},
+                           lambda prev, cur: (cur["t"] - prev["t"]) > F.lit(gap_us), out, chunk_us)

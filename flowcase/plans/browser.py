@@ -53,3 +53,26 @@ def browser_time_by_user_action(spark: SparkSession, base: str) -> DataFrame:
     return d.groupBy("user_name", "prev_action").agg(
         F.count(F.lit(1)).alias("action_count"), F.sum("duration_ms").cast("bigint").alias("total_ms"),
         F.max("duration_ms").alias("max_ms"))
+
+
+def visits(rows: DataFrame) -> DataFrame:
+    """Per user visit: a visit opens at a user's first event, at a Login, or at the first
+    event after a Logout.  Reports the visit's first and last arrival, events, event-time
+    span and whether a Logout closed it."""
+    from flowcase.operators.sequence import segment_numbers
+    rows = rows.where(F.col("user_name").isNotNull() & F.col("action").isNotNull())
+    numbered = segment_numbers(
+        rows.select("msg_no", "arrival", "user_name", "action", "ts_ms"), ["user_name"], ["arrival", "msg_no"],
+        {"action": F.col("action")},
+        lambda prev, cur: (prev["action"] == "Logout") | (cur["action"] == "Login"), out="visit_no")
+    order_key = F.struct("arrival", "msg_no")
+    return numbered.groupBy("user_name", "visit_no").agg(
+        F.min("arrival").alias("visit_start"), F.max("arrival").alias("visit_end"),
+        F.count(F.lit(1)).alias("event_count"),
+        (F.max("ts_ms") - F.min("ts_ms")).alias("span_ms"),
+        F.max_by(F.col("action") == "Logout", order_key).alias("ended_by_logout"))
+
+
+def browser_visit_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Clickstream visits per user, Login to Logout or the end of activity."""
+    return visits(decode_browser(spark, base))

@@ -386,6 +386,20 @@ SELECT {_bucket('arrival', 10)} AS window_start, {_bucket('arrival', 10)} + INTE
        user_name, action, COUNT(*)::BIGINT AS event_count
 FROM browser GROUP BY 1, 2, 3, 4""",
     "browser_action_durations": _with(_DURATIONS) + "SELECT * FROM durations",
+    "browser_visit_summary": _with(_BROWSER_ROWS, """
+flagged AS (
+  SELECT *, CASE WHEN lag(action) OVER w IS NULL OR lag(action) OVER w = 'Logout' OR action = 'Login'
+                 THEN 1 ELSE 0 END AS starts
+  FROM browser WHERE user_name IS NOT NULL AND action IS NOT NULL
+  WINDOW w AS (PARTITION BY user_name ORDER BY arrival, msg_no)),
+numbered AS (
+  SELECT *, SUM(starts) OVER (PARTITION BY user_name ORDER BY arrival, msg_no
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit_no
+  FROM flagged)""") + """
+SELECT user_name, visit_no::BIGINT AS visit_no, MIN(arrival) AS visit_start, MAX(arrival) AS visit_end,
+       COUNT(*)::BIGINT AS event_count, MAX(ts_ms) - MIN(ts_ms) AS span_ms,
+       arg_max(action = 'Logout', (arrival, msg_no)) AS ended_by_logout
+FROM numbered GROUP BY user_name, visit_no""",
     "browser_time_by_user_action": _with(_DURATIONS) + """
 SELECT user_name, prev_action, COUNT(*)::BIGINT AS action_count, SUM(duration_ms)::BIGINT AS total_ms,
        MAX(duration_ms) AS max_ms

@@ -115,3 +115,14 @@ def test_session_numbers_match_brute_force(spark, chunk_us, gap_us):
     got = session_numbers(df, ["user_name"], ["arrival", "msg_no"], gap_us, chunk_us=chunk_us)
     norm = sorted(((r["msg_no"], r["user_name"], r["session_no"]) for r in got.collect()), key=str)
     assert norm == sorted(brute_sessions(rows, gap_us), key=str)
+
+
+@pytest.mark.parametrize("chunk_us", [1_000_000, 3_600_000_000])
+def test_visits_open_at_login_and_after_logout(spark, chunk_us):
+    from flowcase.plans.browser import visits
+    acts = ["ViewVideo", "Login", "ViewLink", "Logout", "ViewReview", "Login", "Login", "Logout", "Logout"]
+    rows = [(i, T0 + dt.timedelta(seconds=2 * i), "u", a, 0, 1000 * i) for i, a in enumerate(acts)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = sorted((r["visit_no"], r["event_count"], r["ended_by_logout"]) for r in visits(df).collect())
+    # Visits: [ViewVideo], [Login ViewLink Logout], [ViewReview], [Login], [Login Logout], [Logout]
+    assert got == [(1, 1, False), (2, 3, True), (3, 1, False), (4, 1, False), (5, 2, True), (6, 1, True)]
