@@ -81,9 +81,11 @@ def order_transform_report(spark: SparkSession, input_path: str, output_path: st
     orders = _read(spark, input_path, SALES_ORDERS, input_format)
     order_ops.product_summary(orders).write.mode("overwrite").parquet(os.path.join(output_path, "per_product"))
     order_ops.customer_tag_counts(orders).write.mode("overwrite").parquet(os.path.join(output_path, "customer_tags"))
-    totals = order_ops.order_totals(orders).first().asDict()
-    in_range = order_ops.count_in_range(orders, *order_plans.DATE_RANGE).first().asDict()
-    return {**totals, **in_range}
+    # Global totals and the date-range count come from one aggregation pass.
+    totals = order_ops.order_totals(orders).columns
+    in_range = order_ops.count_in_range(orders, *order_plans.DATE_RANGE).columns
+    both = order_ops.order_totals_with_range(orders, *order_plans.DATE_RANGE).first().asDict()
+    return {k: both[k] for k in [*totals, *in_range]}
 
 
 def student_score_report(spark: SparkSession, input_path: str, output_path: str,

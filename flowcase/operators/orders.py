@@ -70,6 +70,16 @@ def order_totals(orders: DataFrame) -> DataFrame:
         F.avg("quantity").cast("double").alias("mean_items"))
 
 
+def order_totals_with_range(orders: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
+    """One row with the columns of ``order_totals`` and ``count_in_range``, in one pass."""
+    return orders.agg(
+        F.sum("quantity").cast("bigint").alias("total_quantity"),
+        exact_sum(order_value()).alias("total_value"),
+        F.avg("quantity").cast("double").alias("mean_items"),
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count_if(F.coalesce(_day_in_range(lo, hi), F.lit(False))).cast("bigint").alias("n_in_range"))
+
+
 def product_summary(orders: DataFrame) -> DataFrame:
     """Per product: order rows, total value and mean value per valued order."""
     v = order_value()

@@ -185,3 +185,13 @@ def test_text_directory_stream_decodes_dropped_files(spark, scratch):
     q.awaitTermination()
     got = sorted((r["id"], r["user_name"], r["channel"]) for r in spark.table("dropped_audit").collect())
     assert got == [(1, "ann", "file"), (2, "bob", "file")]
+
+
+def test_order_report_job_totals_match_the_queries(spark, base, scratch):
+    result = batch.order_transform_report(spark, os.path.join(base, "sales_orders.parquet"),
+                                          os.path.join(scratch, "report"))
+    totals = orders.order_totals(spark, base).first().asDict()
+    in_range = orders.order_count_in_range(spark, base).first().asDict()
+    assert result == {**totals, **in_range}
+    per_product = spark.read.parquet(os.path.join(scratch, "report", "per_product"))
+    assert per_product.exceptAll(orders.order_transform_report(spark, base)).count() == 0
