@@ -356,8 +356,8 @@ def hourly_active_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_session_length_by_user(spark: SparkSession, base: str) -> DataFrame:
-    """Per user: number of 5 s arrival sessions of topic records, and the longest one
-    (last arrival minus first arrival, in ms) and its record count."""
+    """Per user: number of 5 s arrival sessions of topic records, the longest session
+    (last arrival minus first arrival, in ms) and the most records in one session."""
     sessions = user_sessions(topic_rows(spark, base))
     length_ms = (F.unix_micros("window_end") - F.unix_micros("window_start")) / 1000 - SESSION_GAP_US // 1000
     return sessions.groupBy("user_name").agg(
