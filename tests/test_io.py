@@ -195,3 +195,21 @@ def test_order_report_job_totals_match_the_queries(spark, base, scratch):
     assert result == {**totals, **in_range}
     per_product = spark.read.parquet(os.path.join(scratch, "report", "per_product"))
     assert per_product.exceptAll(orders.order_transform_report(spark, base)).count() == 0
+
+
+@pytest.mark.parametrize("job,table,extra", [
+    ("load-orders", "sales_orders", ["--quarantine", "Q"]),
+    ("mouse-export", "sales_orders", ["--files", "1"]),
+    ("product-names", "product_discounts", []),
+    ("decode-audit", "audit_feed", ["--quarantine", "Q"]),
+    ("order-report", "sales_orders", []),
+    ("score-report", "student_scores", []),
+    ("course-report", "student_scores", []),
+])
+def test_every_batch_job_runs_from_the_command_line(spark, base, scratch, capsys, job, table, extra):
+    import json
+    args = [job, "--input", os.path.join(base, f"{table}.parquet"), "--output", os.path.join(scratch, "out")]
+    args += [os.path.join(scratch, "quarantine") if a == "Q" else a for a in extra]
+    cli(args)
+    result = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert result and all(v is not None for v in result.values())
