@@ -29,8 +29,12 @@ def session_agg(rows: DataFrame, time_col: str, gap: str, aggs: Sequence[Column]
                 keys: Sequence[str] = ()) -> DataFrame:
     """Aggregate per key over sessions: a row within ``gap`` of the previous one
     (exactly ``gap`` included) joins its session.  window_end is the last row's
-    time plus the gap.  Sessions are merged within each partition before the
-    shuffle, so a busy key arrives pre-merged."""
+    time plus the gap.
+
+    Meant for streams: with the session setting flowcase enables, sessions are
+    merged within each partition before the shuffle.  A batch session window
+    shuffles every row of a key to one task first, so batch plans number
+    sessions with ``operators.sequence.session_numbers`` instead."""
     grouped = rows.groupBy(*keys, F.session_window(time_col, gap).alias("w")).agg(*aggs)
     return grouped.select(*keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                           *[c for c in grouped.columns if c not in ("w", *keys)])
