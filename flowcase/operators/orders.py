@@ -44,22 +44,55 @@ def explode_tags(orders: DataFrame) -> DataFrame:
     return orders.select("customer", F.explode(tag_list("tags")).alias("tag"))
 
 
+def _month_prefixes(lo: dt.date, last: dt.date, limit: int = 24) -> list[str] | None:
+    """Text prefixes that every order date of a day in [lo, last] starts with: per month
+    both the unpadded and the zero-padded form ('2025/1/', '2025/01/').  None past
+    ``limit`` months, where a prefix test would no longer be cheap."""
+    prefixes, y, m = [], lo.year, lo.month
+    while (y, m) <= (last.year, last.month):
+        prefixes += sorted({f"{y:04d}/{m}/", f"{y:04d}/{m:02d}/"})
+        if len(prefixes) > 2 * limit:
+            return None
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+    return prefixes
+
+
+def _prefix_match(lo: dt.date, hi: dt.date):
+    """A cheap text condition every date in [lo, hi) meets, or None.
+
+    It is a plain disjunction of prefix tests on the stored column, so the
+    Parquet scan can use it to skip row groups, and the date parse then runs
+    only on rows that pass it.
+    """
+    prefixes = _month_prefixes(lo, hi - dt.timedelta(days=1))
+    if not prefixes:
+        return None
+    cond = F.col("order_date").startswith(prefixes[0])
+    for p in prefixes[1:]:
+        cond = cond | F.col("order_date").startswith(p)
+    return cond
+
+
 def _day_in_range(lo: dt.date, hi: dt.date):
-    # Days are whole, so [lo, hi) is lo ≤ d ≤ hi − 1 day; BETWEEN evaluates the
-    # parsed day once instead of once per bound.
-    return parse_order_day("order_date").between(F.lit(lo), F.lit(hi - dt.timedelta(days=1)))
+    # Days are whole, so [lo, hi) is lo ≤ d ≤ hi − 1 day.
+    in_range = F.coalesce(parse_order_day("order_date").between(F.lit(lo), F.lit(hi - dt.timedelta(days=1))),
+                          F.lit(False))
+    prefix = _prefix_match(lo, hi)
+    return in_range if prefix is None else (F.coalesce(prefix, F.lit(False)) & in_range)
 
 
 def in_date_range(orders: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """Orders whose parsed order day d satisfies lo ≤ d < hi; bad dates drop."""
-    return orders.where(F.coalesce(_day_in_range(lo, hi), F.lit(False)))
+    prefix = _prefix_match(lo, hi)
+    kept = orders.where(prefix) if prefix is not None else orders
+    return kept.where(_day_in_range(lo, hi))
 
 
 def count_in_range(orders: DataFrame, lo: dt.date, hi: dt.date) -> DataFrame:
     """One row: all orders and the orders inside [lo, hi), in one pass."""
     return orders.agg(
         F.count(F.lit(1)).alias("n_orders"),
-        F.count_if(F.coalesce(_day_in_range(lo, hi), F.lit(False))).cast("bigint").alias("n_in_range"))
+        F.count_if(_day_in_range(lo, hi)).cast("bigint").alias("n_in_range"))
 
 
 def order_totals(orders: DataFrame) -> DataFrame:
@@ -77,7 +110,7 @@ def order_totals_with_range(orders: DataFrame, lo: dt.date, hi: dt.date) -> Data
         exact_sum(order_value()).alias("total_value"),
         F.avg("quantity").cast("double").alias("mean_items"),
         F.count(F.lit(1)).alias("n_orders"),
-        F.count_if(F.coalesce(_day_in_range(lo, hi), F.lit(False))).cast("bigint").alias("n_in_range"))
+        F.count_if(_day_in_range(lo, hi)).cast("bigint").alias("n_in_range"))
 
 
 def product_summary(orders: DataFrame) -> DataFrame:

@@ -115,3 +115,13 @@ def test_broadcast_only_below_the_row_bound(spark):
     hinted = broadcast_if_small(small, 2)
     assert hinted is not small
     assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_date_range_across_a_month_and_year_border(spark):
+    dates = ["2025/12/31", "2026/1/1", "2026/01/02", "2026/1/3", "2025/12/30", "2026/02/01", "2026/1/31",
+             "2026/01/32", "x2026/1/1"]
+    df = orders_df(spark, [("c", "p", d, 1, 1.0, "") for d in dates])
+    kept = sorted(r["order_date"] for r in ops.in_date_range(df, dt.date(2025, 12, 31), dt.date(2026, 2, 1)).collect())
+    assert kept == ["2025/12/31", "2026/01/02", "2026/1/1", "2026/1/3", "2026/1/31"]
+    n = ops.count_in_range(df, dt.date(2025, 12, 31), dt.date(2026, 2, 1)).first()["n_in_range"]
+    assert n == 5
