@@ -213,3 +213,13 @@ def test_every_batch_job_runs_from_the_command_line(spark, base, scratch, capsys
     cli(args)
     result = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert result and all(v is not None for v in result.values())
+
+
+def test_narrow_reads_are_spread_and_wide_reads_left_alone(spark):
+    from flowcase.sources import spread_if_narrow
+    narrow = spark.range(100).coalesce(1)
+    spread = spread_if_narrow(narrow, min_partitions=4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert spread.count() == 100
+    wide = spark.range(100).repartition(6)
+    assert spread_if_narrow(wide, min_partitions=4) is wide
