@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcase.llm.frames import cut
+from flowcase.llm.frames import cut, join_summary
 
 
 def _attach_to_least(edges: DataFrame) -> DataFrame:
     """Each (node, neighbour) with the least of the node and its neighbours."""
     least = edges.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("least"))
-    return edges.join(least, "a")
+    return join_summary(edges, least, "a")
 
 
 def _pairs(frame: DataFrame, *pairs: tuple[str, str], names: tuple[str, str] = ("a", "b")) -> DataFrame:

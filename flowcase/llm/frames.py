@@ -38,3 +38,15 @@ def unnested(frame: DataFrame, columns: list[str], changed: Mapping[str, Column]
     """Input columns again, in their order, with ``changed`` replacing or following them."""
     kept = [changed[c].alias(c) if c in changed else F.col(ROW).getField(c).alias(c) for c in columns]
     return frame.select(*kept, *(value.alias(name) for name, value in changed.items() if name not in columns))
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with a per-key summary of them, on ``key``.
+
+    A summary is already dealt out by its key, so a plain join would put all
+    rows of a hot key into the one task that holds its sum.  Joining on a second
+    column derived from the key has both sides dealt out anew, and adaptive
+    execution can then split the hot keys.
+    """
+    again = F.xxhash64(key).alias("_again")
+    return rows.select("*", again).join(summary.select("*", again), [key, "_again"], how).drop("_again")

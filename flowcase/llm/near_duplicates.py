@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowcase.llm.components import components
-from flowcase.llm.frames import cut
+from flowcase.llm.frames import cut, join_summary
 from flowcase.llm.words import GOLDEN, WordHashes, mix, shingles
 
 #: Chance that a pair at the similarity limit meets in no bucket.
@@ -111,7 +111,7 @@ def _rest(met: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> Da
         "component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(
         F.min("component").alias("first"), F.max("component").alias("last"), F.mode("component").alias("main"))
-    still = placed.join(mixed.where("first != last").select("bucket", "main"), "bucket")
+    still = join_summary(placed, mixed.where("first != last").select("bucket", "main"), "bucket")
     private = (sets.join(still.select("id").distinct(), "id", "left_semi")
                .select("id", F.explode("hashes").alias("hash"))
                .groupBy("hash").agg(F.min("id").alias("id"), F.count("*").alias("times")).where("times = 1")
@@ -146,7 +146,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     members = classes.select("id", "n", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("least"), F.count("*").alias("size"))
-    met = cut(members.join(buckets.where("size > 1"), "bucket"))
+    met = cut(join_summary(members, buckets.where("size > 1"), "bucket"))
     sets = cut(_shingle_sets(docs.join(met.select("id").distinct(), "id", "left_semi"), shingle_words))
 
     size = F.least("n", "least.n")
@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     named = classes.select("digest", "id").join(found, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))
-    return signed.join(named, "digest", "left").select(
+    return join_summary(signed, named, "digest", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id")).withColumn(
         "kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.col("component_id").isNull()))
