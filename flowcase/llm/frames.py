@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,3 +51,28 @@ def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inne
     """
     again = F.xxhash64(key).alias("_again")
     return rows.select("*", again).join(summary.select("*", again), [key, "_again"], how).drop("_again")
+
+
+def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+
+
+def map_texts(docs: DataFrame, outputs: str,
+              start: Callable[[], Callable[[list], tuple[Sequence[int] | None, list[pa.Array]]]]) -> DataFrame:
+    """(id, outputs...) made from the texts of ``docs`` (id, text) in Arrow batches.
+
+    ``start`` runs once per task and returns the function for the batches.  That
+    gets the texts and returns the columns of ``outputs``, and for each output
+    row the index of its text, or None for one row per text.  Ids pass through
+    untouched, whatever their type, nulls included.
+    """
+    names = ["id", *(part.split()[0] for part in outputs.split(", "))]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step = start()
+        for batch in batches:
+            rows, arrays = step(batch.column("text").to_pylist())
+            ids = batch.column("id") if rows is None else batch.column("id").take(pa.array(rows, pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, *arrays], names=names)
+
+    return docs.mapInArrow(run, f"id {docs.schema['id'].dataType.simpleString()}, {outputs}")

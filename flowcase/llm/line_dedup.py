@@ -7,14 +7,13 @@ and only the hashes to drop come back to their documents.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcase.llm.frames import ROW, nested, unnested
+from flowcase.llm.frames import ROW, id_and_text, map_texts, nested, unnested
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -27,13 +26,11 @@ def line_key(line: bytes, min_chars: int) -> bytes | None:
 
 def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(id, key): the distinct keys of each row's lines."""
-    def explode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            keys = [{line_key(line, min_chars) for line in text.encode().split(b"\n")} - {None} for text in frame["text"]]
-            yield pd.DataFrame({"id": frame["id"].repeat([len(k) for k in keys]), "key": [x for k in keys for x in k]})
+    def explode(texts: list[str]) -> tuple[list[int], list[pa.Array]]:
+        keys = [{line_key(line, min_chars) for line in text.encode().split(b"\n")} - {None} for text in texts]
+        return [i for i, found in enumerate(keys) for _ in found], [pa.array([x for k in keys for x in k], pa.binary())]
 
-    return docs.where("id is not null and text is not null").mapInPandas(
-        explode, f"id {docs.schema['id'].dataType.simpleString()}, key binary")
+    return map_texts(docs.where("id is not null and text is not null"), "key binary", lambda: explode)
 
 
 def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, min_chars: int = 40,
@@ -50,7 +47,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     count as one document.  Rows with a null id are neither counted nor changed.
     Input columns named ``n_lines`` or ``n_dropped`` are replaced.
     """
-    lines = _long_lines(docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text")), min_chars)
+    lines = _long_lines(id_and_text(docs, id_col, text_col), min_chars)
     common = lines.groupBy("key").agg(F.count_distinct("id").alias("n_docs"), F.max("id").alias("keeper"))
     dropped = (lines.join(common.where(F.col("n_docs") >= min_docs), "key").where("id != keeper")
                .groupBy("id").agg(F.collect_set("key").alias("keys")))

@@ -8,9 +8,8 @@ Bands of signature values put similar documents into common buckets.
 2. In every bucket, each class is compared with the bucket's least one.  That
    needs one pair per member, not all pairs, and joins nearly every group.
 3. What is left are buckets whose members are still in several components.
-   A shingle that no other open document has can't be shared, which bounds any
-   similarity of its document from above and rules nearly all of them out; the
-   few pairs that the bound allows are compared too.
+   There, a prefix filter over the shingles, rarest first, names the few pairs
+   that can still be similar, and those are compared too.
 
 Every link is confirmed on the full shingle sets.
 """
@@ -19,15 +18,14 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcase.llm.components import components
-from flowcase.llm.frames import cut, join_summary
+from flowcase.llm.frames import cut, id_and_text, join_summary, map_texts
 from flowcase.llm.words import GOLDEN, WordHashes, mix, shingles
 
 #: Chance that a pair at the similarity limit meets in no bucket.
@@ -59,10 +57,11 @@ def _signed(docs: DataFrame, words: int, rows: int, bands: int) -> DataFrame:
     factors = random.integers(0, 2**63, (rows * bands + 1) // 2, np.uint64) * np.uint64(2) + np.uint64(1)
     order = random.permutation(2 * len(factors))[: rows * bands]
 
-    def sign(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         table = WordHashes()
-        for frame in frames:
-            sets = [shingles(text, words, table) for text in frame["text"]]
+
+        def sign(texts: list[str | None]) -> tuple[None, list[pa.Array]]:
+            sets = [shingles(text, words, table) for text in texts]
             signatures = np.zeros((len(sets), 2 * len(factors)), np.uint64)
             for row, hashes in enumerate(sets):
                 if len(hashes):
@@ -71,25 +70,22 @@ def _signed(docs: DataFrame, words: int, rows: int, bands: int) -> DataFrame:
             buckets = np.broadcast_to(np.arange(bands, dtype=np.uint64) * GOLDEN, values.shape[:2])
             for k in range(rows):
                 buckets = mix(buckets ^ values[:, :, k])
-            yield pd.DataFrame({
-                "id": frame["id"],
-                "n": [len(s) for s in sets],
-                "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "buckets": list(buckets.view(np.int64)),
-            })
+            return None, [pa.array([len(s) for s in sets], pa.int64()),
+                          pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                          pa.array(list(buckets.view(np.int64)), pa.list_(pa.int64()))]
+
+        return sign
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.mapInPandas(sign, f"id {kind}, n long, digest binary, buckets array<long>")
+    return map_texts(docs, "n long, digest binary, buckets array<long>", start)
 
 
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     """(id, hashes) per row, the full shingle set."""
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def start():
         table = WordHashes()
-        for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "hashes": [shingles(t, words, table).view(np.int64) for t in frame["text"]]})
+        return lambda texts: (None, [pa.array([shingles(t, words, table).view(np.int64) for t in texts], pa.list_(pa.int64()))])
 
-    return docs.mapInPandas(read, f"id {docs.schema['id'].dataType.simpleString()}, hashes array<long>")
+    return map_texts(docs, "hashes array<long>", start)
 
 
 def _reaches(common: Column, a: Column, b: Column, percent: int) -> Column:
@@ -106,22 +102,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _rest(met: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a common bucket that are in different components and may still be similar."""
+    """Pairs (a, b) of mixed buckets that are in different components and may still be similar.
+
+    With a set's shingles in a common order, rarest first, similar sets share
+    one of their first few, and early enough to leave room for the others that
+    they must share.
+    """
     placed = met.select("bucket", "id", "n").join(found, "id", "left").withColumn(
         "component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(
         F.min("component").alias("first"), F.max("component").alias("last"), F.mode("component").alias("main"))
-    still = join_summary(placed, mixed.where("first != last").select("bucket", "main"), "bucket")
-    private = (sets.join(still.select("id").distinct(), "id", "left_semi")
-               .select("id", F.explode("hashes").alias("hash"))
-               .groupBy("hash").agg(F.min("id").alias("id"), F.count("*").alias("times")).where("times = 1")
-               .groupBy("id").agg(F.count("*").alias("private")))
-    still = cut(still.join(private, "id", "left").withColumn("sharable", F.col("n") - F.coalesce("private", F.lit(0)))
-                .where(100 * F.col("sharable") >= percent * F.col("n")))
-    x, y = still.where("component != main").alias("x"), still.alias("y")
-    common = F.least("x.sharable", "y.sharable")
-    return x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-                  & _reaches(common, F.col("x.n"), F.col("y.n"), percent)).select(
+    still = join_summary(placed, mixed.where("first != last").select("bucket", "main"), "bucket").groupBy(
+        "id", "n", "component").agg(F.max(F.col("component") != F.col("main")).alias("apart"))
+
+    hashes = sets.join(still, "id").select("id", "n", "component", "apart", F.explode("hashes").alias("hash"))
+    times = hashes.groupBy("hash").agg(F.count("*").alias("times"))
+    # "left" counts the shingles from this one to the end of the order; those of one document only come first.
+    order = Window.partitionBy("id").orderBy(F.desc("times"), F.desc("hash"))
+    ranked = join_summary(hashes, times.where("times > 1"), "hash").withColumn("left", F.row_number().over(order))
+    early = cut(ranked.where(100 * F.col("left") >= percent * F.col("n")).select(
+        "hash", "id", "n", "component", "apart", "left"))
+    x, y = early.where("apart").alias("x"), early.alias("y")
+    room = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
+    return x.join(y, (F.col("x.hash") == F.col("y.hash")) & (F.col("x.component") != F.col("y.component")) & room).select(
         F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
@@ -139,7 +142,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     the same shingles; without such documents its component is null and it is
     kept.  Other columns of ``docs`` are not read.
     """
-    docs = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    docs = id_and_text(docs, id_col, text_col)
     signed = cut(_signed(docs, shingle_words, rows_per_band, band_count(percent, rows_per_band)))
     classes = (signed.where("n > 0 and id is not null").groupBy("digest")
                .agg(F.min(F.struct("id", "n", "buckets")).alias("first")).select("digest", "first.*"))

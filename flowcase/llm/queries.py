@@ -2,17 +2,42 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcase.llm.line_dedup import dedup_lines
 from flowcase.llm.near_duplicates import near_duplicates
+from flowcase.llm.packing import pack, token_pieces
+from flowcase.llm.piece_codec import decode_pieces, encode_pieces
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str, folder: str | None) -> str:
+    """Path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document piece: its place in a training sequence of at most 4096 tokens, and the checksum of its ids."""
+    pieces = token_pieces(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json", tokenizers), max_tokens=4096)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("token_ids").alias("ids_crc32"))
+    return pack(digests, max_tokens=4096, max_docs=4096, max_attention=4096**2)
+
+
+def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Per document: number and digest of its SentencePiece ids, and digest of the text they decode to."""
+    model = _tokenizer("piece_bpe_32k.model", tokenizers)
+    coded = decode_pieces(encode_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model), model)
+    return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("token_ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its lines, how many repeat elsewhere and were dropped, and the digest of the rest."""
     return dedup_lines(_table(spark, folder, "documents").select("doc_id", "text")).select(
