@@ -19,7 +19,7 @@ from flowcase.llm.frames import cut, id_and_text, map_texts, nested, unnested
 from flowcase.llm.token_table import id_bytes, word_tokenizer
 
 #: Pieces that are packed together; each such group leaves about one sequence part-filled.
-GROUP = 20_000
+GROUP = 5_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", *,

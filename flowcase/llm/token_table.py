@@ -16,7 +16,7 @@ import sentencepiece
 from tokenizers import Tokenizer
 
 #: Chunks a table remembers before it starts afresh, and the longest chunk it keeps; both bound a worker's memory.
-REMEMBERED, LONGEST = 1_000_000, 64
+REMEMBERED, LONGEST = 500_000, 64
 
 
 def id_bytes(ids: list[int]) -> bytes:
@@ -52,12 +52,21 @@ def word_tokenizer(path: str) -> Callable[[str | None], bytes]:
     pieces = ChunkTable(lambda piece: [token.id for token in tokenizer.model.tokenize(piece)])
     special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
 
+    def parts_of(text: str) -> list[str]:
+        return [part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))]
+
+    # Most words are ASCII letters and marks.  Where the tokenizer lower-cases and splits those at the border
+    # of letters and marks, as this sample shows, that can be done at once.
+    plain = re.compile(r"[A-Za-z!-&(-/:;=>?@\[-`{-~]+" if parts_of("(Ab-C)._*") == ["(", "ab", "-", "c", ")._*"] else r"(?!)").fullmatch
+    runs = re.compile("[a-z]+|[^a-z]+").findall
+
     def segment(word: bytes) -> list[int]:
         text = word.decode()
+        if plain(text):
+            return np.frombuffer(pieces.join(runs(text.lower())), "<u4").tolist()
         if special.search(text):
             return tokenizer.encode(text, add_special_tokens=False).ids
-        parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(text))
-        return np.frombuffer(pieces.join([part for part, _ in parts]), "<u4").tolist()
+        return np.frombuffer(pieces.join(parts_of(text)), "<u4").tolist()
 
     words = ChunkTable(segment)
     return lambda text: words.join((text or "").encode().split())
