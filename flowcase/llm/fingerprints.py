@@ -67,24 +67,24 @@ def edited_places(a: Column, b: Column) -> Column:
     return F.flatten(F.transform(F.arrays_zip(sections(a).alias("a"), sections(b).alias("b")), within))
 
 
-def next_ids(ids: DataFrame) -> DataFrame:
-    """(id, next_id): the next smaller id; the least one is followed by the greatest.
+def next_ids(sizes: DataFrame) -> DataFrame:
+    """(id, n, next_id) of distinct ids with any n: the next smaller id; the least one is followed by the greatest.
 
     Ids are dealt out by range, so that no task gets more than about
     ``NEIGHBOURS`` of them, and the ranges' ends are joined up.
     """
-    ids = cut(ids.where("id is not null").distinct())
-    parts = ids.count() // NEIGHBOURS + 1
-    borders = sorted(set(ids.approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts))) if parts > 1 else []
+    sizes = cut(sizes)
+    parts = sizes.count() // NEIGHBOURS + 1
+    borders = sorted(set(sizes.approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts))) if parts > 1 else []
     part = F.aggregate(F.array(*map(F.lit, borders)), F.lit(0), lambda n, x: n + (F.col("id") > x).cast("int")) if borders else F.lit(0)
-    placed = ids.withColumn("part", part)
+    placed = sizes.withColumn("part", part)
     before = F.lag("id").over(Window.partitionBy("part").orderBy("id"))
     ends = placed.groupBy("part").agg(F.max("id").alias("last"))
     every = Window.partitionBy(F.lit(0)).orderBy("part")
     ends = ends.select("part", F.coalesce(F.lag("last").over(every), F.max("last").over(
         every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("last"))
     return placed.withColumn("before", before).join(F.broadcast(ends), "part").select(
-        "id", F.coalesce("before", "last").alias("next_id"))
+        "id", "n", F.coalesce("before", "last").alias("next_id"))
 
 
 def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -96,19 +96,27 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     ``n_chars``, ``edited_text``, ``fingerprint``, ``edited_fingerprint``,
     ``near_edited`` and ``near_next``.
 
-    Null texts count as empty.  Of rows with the same id, the one with the least
-    text stands for the next document.  A row with a null id is followed by an
-    empty text.
+    Null texts count as empty.  Of rows with the same id, the one whose text
+    starts with the least characters stands for the next document.  A row with a
+    null id is followed by an empty text.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    followers = next_ids(rows.select("id"))
-    texts = rows.where("id is not null").groupBy(F.col("id").alias("next_id")).agg(F.min("text").alias("next_text"))
-    half = F.floor(F.col("n_chars") / 2).cast("int")
-    joined = (rows.join(followers, "id", "left").withColumn("n_chars", F.length("text").cast("long"))
-              .join(texts, "next_id", "left").withColumn("next_text", F.coalesce("next_text", F.lit(""))))
-    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - half), F.left("next_text", half))
-    trees = joined.select("id", "n_chars", edited.alias("edited_text"), fingerprint(F.col("text")).alias("fingerprint"),
-                          fingerprint(edited).alias("edited_fingerprint"), fingerprint(F.col("next_text")).alias("_next"))
+    known = rows.where("id is not null")
+    half = lambda n: F.floor(n / 2).cast("int")
+    order = next_ids(known.groupBy("id").agg(F.max(F.length("text")).alias("n")))
+
+    # Whole texts are dealt out once, by id.  From there, only the start that the document before needs moves on.
+    before = order.select(F.col("next_id").alias("id"), F.col("id").alias("before"), half(F.col("n")).alias("n_start"))
+    starts = (known.join(before, "id")
+              .select(F.col("before").alias("id"), F.struct(F.left("text", "n_start").alias("start"), fingerprint(F.col("text")).alias("print")).alias("next"))
+              .groupBy("id").agg(F.min("next").alias("next")))
+    empty = F.struct(F.lit("").alias("start"), fingerprint(F.lit("")).alias("print"))
+    joined = known.join(starts, "id").unionByName(rows.where("id is null").withColumn("next", empty))
+
+    length = F.length("text")
+    edited = F.concat(F.left("text", length - half(length)), F.left("next.start", half(length)))
+    trees = joined.select("id", length.cast("long").alias("n_chars"), edited.alias("edited_text"), fingerprint(F.col("text")).alias("fingerprint"),
+                          fingerprint(edited).alias("edited_fingerprint"), F.col("next.print").alias("next_fingerprint"))
     return trees.select(F.col("id").alias(id_col), "n_chars", "edited_text", "fingerprint", "edited_fingerprint",
                         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                        likeness(F.col("fingerprint"), F.col("_next")).alias("near_next"))
+                        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))

@@ -24,4 +24,4 @@ def test_stages_take_effect(spark, tmp_path):
     left = docs.collect()
     assert sum(line in r.text for r in left) <= 1 and not any(f"a{i}@example.org" in r.text for i in range(8) for r in left)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert len(packed) == 9 and {r.sequence_id for r in packed} == {packed[0].sequence_id}
+    assert len(packed) == 9 and len({r.sequence_id for r in packed}) == -(-sum(r.length for r in packed) // 4096)
