@@ -13,7 +13,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcase.llm.frames import ROW, id_and_text, map_texts, nested, unnested
+from flowcase.llm.frames import ROW, id_and_text, join_summary, map_texts, nested, unnested
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -49,7 +49,7 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     lines = _long_lines(id_and_text(docs, id_col, text_col), min_chars)
     common = lines.groupBy("key").agg(F.count_distinct("id").alias("n_docs"), F.max("id").alias("keeper"))
-    dropped = (lines.join(common.where(F.col("n_docs") >= min_docs), "key").where("id != keeper")
+    dropped = (join_summary(lines, common.where(F.col("n_docs") >= min_docs), "key").where("id != keeper")
                .groupBy("id").agg(F.collect_set("key").alias("keys")))
 
     @F.pandas_udf("text string, n_dropped long")
