@@ -119,12 +119,15 @@ def _rest(met: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> Da
     times = hashes.groupBy("hash").agg(F.count("*").alias("times"))
     # "left" counts the shingles from this one to the end of the order; those of one document only come first.
     order = Window.partitionBy("id").orderBy(F.desc("times"), F.desc("hash"))
-    ranked = join_summary(hashes, times.where("times > 1"), "hash").withColumn("left", F.row_number().over(order))
+    ranked = join_summary(hashes, times.where("times > 1"), "hash").withColumn("left", F.row_number().over(order)).withColumn(
+        "rarer", F.collect_list("hash").over(order.rowsBetween(1, 8)))
     early = cut(ranked.where(100 * F.col("left") >= percent * F.col("n")).select(
-        "hash", "id", "n", "component", "apart", "left"))
+        "hash", "id", "n", "component", "apart", "left", "rarer"))
     x, y = early.where("apart").alias("x"), early.alias("y")
     room = (100 + percent) * F.least("x.left", "y.left") >= percent * (F.col("x.n") + F.col("y.n"))
-    return x.join(y, (F.col("x.hash") == F.col("y.hash")) & (F.col("x.component") != F.col("y.component")) & room).select(
+    # A pair that shares one of the rarer shingles just before this one is found there.
+    first = ~F.arrays_overlap("x.rarer", "y.rarer")
+    return x.join(y, (F.col("x.hash") == F.col("y.hash")) & (F.col("x.component") != F.col("y.component")) & room & first).select(
         F.greatest("x.id", "y.id").alias("a"), F.least("x.id", "y.id").alias("b")).distinct()
 
 
