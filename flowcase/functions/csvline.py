@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 _BAD = "_bad_record"
 # A field wrapped in double quotes with no quote or comma inside.
-_WRAPPED_FIELD = r'(^|,)"([^",]*)"(?=,|$)'
+_WRAPPED_FIELD = r'(^|,)"([^",]*)"(?=,|\z)'
 
 
 def csv_fields(line: Column, stripped: Column, n: int) -> Column:
@@ -32,6 +32,7 @@ def csv_fields(line: Column, stripped: Column, n: int) -> Column:
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "maxCharsPerColumn": "-1",
+        "escape": '"',
     })
     return F.when(~F.coalesce(stripped.contains('"'), F.lit(False)), fast).otherwise(parsed)
 

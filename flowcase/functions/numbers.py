@@ -1,13 +1,8 @@
-"""Derived values and order-independent sums of money and scores."""
+"""Derived values and sums of money and scores."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Sums of doubles depend on the order rows are added, which changes with
-# partitioning.  Money and scores are summed as decimals with this scale and
-# turned back into doubles at the end, so a total is the same on any cluster.
-EXACT_SUM_TYPE = "decimal(38,10)"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -24,11 +19,11 @@ def total_score(class_score: Column | str = "class_score",
     return _col(class_score) + _col(test_score)
 
 
-def exact_sum(c: Column | str) -> Column:
-    """Sum of non-null values, exact and order-independent, as a double (null if none)."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double")
+def double_sum(c: Column | str) -> Column:
+    """Sum of non-null values as a double (null if none); very small, very large and non-finite values count as they are."""
+    return F.sum(_col(c).cast("double"))
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean of non-null values from an exact sum, as a double (null if none)."""
-    return F.sum(_col(c).cast(EXACT_SUM_TYPE)).cast("double") / F.count(_col(c))
+def double_mean(c: Column | str) -> Column:
+    """Mean of non-null values as a double (null if none)."""
+    return F.avg(_col(c).cast("double"))

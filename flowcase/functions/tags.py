@@ -13,5 +13,5 @@ def tag_list(text: Column | str) -> Column:
     """
     c = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
     return (F.when(c == "", F.array(F.lit("")))
-            .when(c.rlike("^:+$"), F.array().cast("array<string>"))
-            .otherwise(F.split(F.regexp_replace(c, ":+$", ""), ":", -1)))
+            .when(c.rlike(r"^:+\z"), F.array().cast("array<string>"))
+            .otherwise(F.split(F.regexp_replace(c, r":+\z", ""), ":", -1)))

@@ -4,13 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The first and last millisecond of the years 1 to 9999.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def epoch_ms_to_ts(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(_col(ms))
+    """Epoch milliseconds to a timestamp; null outside the years 1 to 9999."""
+    return F.when(_col(ms).between(FIRST_MS, LAST_MS), F.timestamp_millis(_col(ms)))
 
 
 def ts_to_epoch_ms(ts: Column | str) -> Column:

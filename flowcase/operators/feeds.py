@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowcase.functions import decode_csv_lines, epoch_ms_to_ts, floor_ts_us
+from flowcase.functions import decode_csv_lines, epoch_ms_to_ts
 from flowcase.schemas import AUDIT_RECORD_FIELDS, BROWSER_RECORD_FIELDS
 
 AUDIT_COLUMNS = [name for name, _ in AUDIT_RECORD_FIELDS]
@@ -97,7 +97,7 @@ def with_event_time(rows: DataFrame, delay: str | None = "2 seconds",
 def event_window_end_ms(ts_ms: Column | str, window_ms: int) -> Column:
     """End of the epoch-aligned window of ``window_ms`` holding ``ts_ms``."""
     t = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
-    return t - F.pmod(t, F.lit(window_ms)) + F.lit(window_ms)
+    return F.try_add(F.try_subtract(t, F.pmod(t, F.lit(window_ms))), F.lit(window_ms).cast("bigint"))
 
 
 def late_flag(ts_ms: str, arrival: str, window_ms: int, step_ms: int, buffer_ms: int) -> Column:
@@ -107,5 +107,8 @@ def late_flag(ts_ms: str, arrival: str, window_ms: int, step_ms: int, buffer_ms:
     ``step_ms``, minus ``buffer_ms``; a window ending at or before it is closed.
     The flag needs no state, so a batch and a stream mark the same rows.
     """
-    end_us = event_window_end_ms(ts_ms, window_ms) * F.lit(1000)
-    return end_us <= floor_ts_us(arrival, step_ms * 1000) - F.lit(buffer_ms * 1000)
+    arrived = F.unix_millis(F.col(arrival))
+    end = event_window_end_ms(ts_ms, window_ms)
+    closed = arrived - F.pmod(arrived, F.lit(step_ms)) - F.lit(buffer_ms)
+    # An event time too far ahead for its window to have an end is not late.
+    return F.when(F.col(ts_ms).isNotNull() & end.isNull(), F.lit(False)).otherwise(end <= closed)

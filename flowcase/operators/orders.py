@@ -7,14 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcase.functions import exact_mean, exact_sum, order_value, parse_order_day, tag_list
-from flowcase.operators.relational import broadcast_if_small, top_k
+from flowcase.functions import double_mean, double_sum, order_value, parse_order_day, tag_list
+from flowcase.operators.relational import top_k
 
 ORDER_COLUMNS = ["id", "customer", "product", "order_date", "quantity", "rate", "tags"]
 
-# Lookup tables at or below this many rows are shipped whole to every task.
-LOOKUP_BROADCAST_ROWS = 100_000
-
 
 def typed_orders(orders: DataFrame) -> DataFrame:
     """Orders with the parsed order day, the tag list and a validity flag.
@@ -99,7 +96,7 @@ def order_totals(orders: DataFrame) -> DataFrame:
     """One row: total quantity, total value and mean items per order."""
     return orders.agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        exact_sum(order_value()).alias("total_value"),
+        double_sum(order_value()).alias("total_value"),
         F.avg("quantity").cast("double").alias("mean_items"))
 
 
@@ -107,7 +104,7 @@ def order_totals_with_range(orders: DataFrame, lo: dt.date, hi: dt.date) -> Data
     """One row with the columns of ``order_totals`` and ``count_in_range``, in one pass."""
     return orders.agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        exact_sum(order_value()).alias("total_value"),
+        double_sum(order_value()).alias("total_value"),
         F.avg("quantity").cast("double").alias("mean_items"),
         F.count(F.lit(1)).alias("n_orders"),
         F.count_if(_day_in_range(lo, hi)).cast("bigint").alias("n_in_range"))
@@ -118,20 +115,20 @@ def product_summary(orders: DataFrame) -> DataFrame:
     v = order_value()
     return orders.groupBy("product").agg(
         F.count(F.lit(1)).alias("order_count"),
-        exact_sum(v).alias("total_value"),
-        exact_mean(v).alias("avg_value"))
+        double_sum(v).alias("total_value"),
+        double_mean(v).alias("avg_value"))
 
 
 def customer_value(orders: DataFrame) -> DataFrame:
     """Per customer: total order value."""
-    return orders.groupBy("customer").agg(exact_sum(order_value()).alias("total_value"))
+    return orders.groupBy("customer").agg(double_sum(order_value()).alias("total_value"))
 
 
 def customer_product_report(orders: DataFrame) -> DataFrame:
     """Per (customer, product): total quantity and mean, least and greatest rate."""
     return orders.groupBy("customer", "product").agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        exact_mean("rate").alias("avg_rate"),
+        double_mean("rate").alias("avg_rate"),
         F.min("rate").alias("min_rate"),
         F.max("rate").alias("max_rate"))
 
@@ -140,14 +137,14 @@ def quantity_rate_summary(orders: DataFrame, key: str = "customer") -> DataFrame
     """Per ``key``: total quantity and mean rate."""
     return orders.groupBy(key).agg(
         F.sum("quantity").cast("bigint").alias("total_quantity"),
-        exact_mean("rate").alias("avg_rate"))
+        double_mean("rate").alias("avg_rate"))
 
 
 def tag_order_value(orders: DataFrame) -> DataFrame:
     """Per tag: (order, tag) pieces and their total order value."""
     pieces = orders.select(F.explode(tag_list("tags")).alias("tag"), order_value().alias("v"))
     return pieces.groupBy("tag").agg(F.count(F.lit(1)).alias("order_count"),
-                                     exact_sum("v").alias("total_value"))
+                                     double_sum("v").alias("total_value"))
 
 
 def customer_tag_counts(orders: DataFrame) -> DataFrame:
@@ -163,7 +160,7 @@ def daily_order_value(orders: DataFrame) -> DataFrame:
             .groupBy("order_day").agg(
                 F.count(F.lit(1)).alias("order_count"),
                 F.sum("quantity").cast("bigint").alias("total_quantity"),
-                exact_sum("v").alias("total_value")))
+                double_sum("v").alias("total_value")))
 
 
 def sort_fetch(orders: DataFrame, n: int = 5) -> DataFrame:
@@ -189,7 +186,7 @@ def product_orders(orders: DataFrame, word: str, min_quantity_exclusive: int) ->
 
 def order_vendor_pairs(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     """(id, vendor, quantity) for each order and each vendor of its product."""
-    v = broadcast_if_small(vendors.select("product", "vendor"), LOOKUP_BROADCAST_ROWS)
+    v = vendors.select("product", "vendor")
     return orders.select("id", "product", "quantity").join(v, "product", "inner").select(
         "id", "vendor", "quantity")
 
@@ -203,14 +200,14 @@ def _quantity_per_product(orders: DataFrame) -> DataFrame:
 
 def vendor_item_total(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     """Per vendor: total quantity over the order-vendor pairs."""
-    v = broadcast_if_small(vendors.select("product", "vendor"), LOOKUP_BROADCAST_ROWS)
+    v = vendors.select("product", "vendor")
     return (_quantity_per_product(orders).join(v, "product", "inner")
             .groupBy("vendor").agg(F.sum("q").cast("bigint").alias("total_quantity")))
 
 
 def product_vendor_totals(orders: DataFrame, vendors: DataFrame) -> DataFrame:
     """Per (product, vendor) with matching orders: total ordered quantity."""
-    v = broadcast_if_small(vendors.select("product", "vendor"), LOOKUP_BROADCAST_ROWS)
+    v = vendors.select("product", "vendor")
     return (_quantity_per_product(orders).join(v, "product", "inner")
             .groupBy("product", "vendor").agg(F.sum("q").cast("bigint").alias("total_quantity")))
 
@@ -231,7 +228,7 @@ def order_discount_net(orders: DataFrame, discounts: DataFrame) -> DataFrame:
     The discount table is shipped whole to every task.  An order whose product
     has no discount row fails the job instead of being dropped.
     """
-    d = broadcast_if_small(discounts.select("product", "discount"), LOOKUP_BROADCAST_ROWS)
+    d = F.broadcast(discounts.select("product", "discount"))
     joined = orders.select("id", "product", "quantity", "rate").join(d, "product", "left")
     disc = F.col("discount")
     net = F.coalesce(_require_discount(disc), order_value() * (F.lit(1.0) - disc))
@@ -240,20 +237,19 @@ def order_discount_net(orders: DataFrame, discounts: DataFrame) -> DataFrame:
 
 def vendor_net_value(orders: DataFrame, vendors: DataFrame, discounts: DataFrame) -> DataFrame:
     """Per vendor: order-vendor pairs and the sum of the orders' net values."""
-    d = broadcast_if_small(discounts.select("product", "discount"), LOOKUP_BROADCAST_ROWS)
+    d = F.broadcast(discounts.select("product", "discount"))
     disc = F.col("discount")
     per_order = (orders.select("product", "quantity", "rate").join(d, "product", "left")
                  .select("product", F.coalesce(_require_discount(disc),
                                                order_value() * (F.lit(1.0) - disc)).alias("net")))
-    # Net values are first summed per product (exactly), so the vendor join
+    # Net values are first summed per product, so the vendor join
     # sees one row per product.
     per_product = per_order.groupBy("product").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("net").cast("decimal(38,10)")).alias("net_sum"))
+        F.sum("net").alias("net_sum"))
     # A null-safe join keeps the optimizer from inferring "product is not null"
     # and pruning null-product orders before their missing discount fails the job.
-    vv = broadcast_if_small(vendors.where(F.col("product").isNotNull())
-                            .select(F.col("product").alias("v_product"), "vendor"), LOOKUP_BROADCAST_ROWS)
+    vv = vendors.where(F.col("product").isNotNull()).select(F.col("product").alias("v_product"), "vendor")
     joined = per_product.join(vv, per_product["product"].eqNullSafe(vv["v_product"]), "inner")
     return (joined.groupBy("vendor").agg(
         F.sum("n").cast("bigint").alias("order_count"),

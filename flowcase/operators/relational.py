@@ -69,17 +69,3 @@ def run_sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql
     if result_name:
         result.createOrReplaceTempView(result_name)
     return result
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it is cheap even when the
-    table turns out to be large; a large table is left to the planner, which
-    joins it by shuffling.
-    """
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

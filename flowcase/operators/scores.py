@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowcase.functions import exact_mean, total_score
+from flowcase.functions import double_mean, total_score
 
 
 def with_total_score(scores: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def scores_for_student(scores: DataFrame, student: str) -> DataFrame:
 
 def student_avg_score(scores: DataFrame) -> DataFrame:
     """Per student: mean total over rows where both scores are present."""
-    return scores.groupBy("student").agg(exact_mean(total_score()).alias("avg_score"))
+    return scores.groupBy("student").agg(double_mean(total_score()).alias("avg_score"))
 
 
 def top_student_by_subject(scores: DataFrame) -> DataFrame:
@@ -46,4 +46,4 @@ def subject_score_stats(scores: DataFrame) -> DataFrame:
     """Per subject: mean, least and greatest total."""
     t = total_score()
     return scores.groupBy("subject").agg(
-        exact_mean(t).alias("avg_total"), F.min(t).alias("min_total"), F.max(t).alias("max_total"))
+        double_mean(t).alias("avg_total"), F.min(t).alias("min_total"), F.max(t).alias("max_total"))

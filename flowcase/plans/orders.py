@@ -83,7 +83,7 @@ def customer_product_report(spark: SparkSession, base: str) -> DataFrame:
 CUSTOMER_PRODUCT_REPORT_SPARK_SQL = """
 SELECT customer, product,
        CAST(SUM(quantity) AS BIGINT) AS total_quantity,
-       CAST(CAST(SUM(CAST(rate AS DECIMAL(38,10))) AS DOUBLE) / COUNT(rate) AS DOUBLE) AS avg_rate,
+       AVG(rate) AS avg_rate,
        MIN(rate) AS min_rate,
        MAX(rate) AS max_rate
 FROM sales_orders
@@ -229,7 +229,7 @@ def customer_value(spark: SparkSession, base: str) -> DataFrame:
 
 
 # The order read of the database job: the columns it needs, as stored.
-CUSTOMER_VALUE_SOURCE_QUERY = 'SELECT "customer", "quantity", "rate" FROM sales_orders'
+CUSTOMER_VALUE_SOURCE_QUERY = "SELECT customer, quantity, rate FROM sales_orders"
 
 
 def customer_value_to_db(spark: SparkSession, base: str) -> DataFrame:
@@ -251,8 +251,7 @@ def run_customer_value_to_db(spark: SparkSession, url: str, target_table: str,
     from flowcase.sources import read_jdbc_query
     rows = read_jdbc_query(spark, url, source_query, properties=properties)
     totals = ops.customer_value(rows.toDF("customer", "quantity", "rate"))
-    write_jdbc(totals.select("customer", "total_value"), url, target_table, properties=properties,
-               column_types="customer VARCHAR(4000)")
+    write_jdbc(totals.select("customer", "total_value"), url, target_table, properties=properties)
     return totals
 
 
@@ -262,14 +261,13 @@ def vendor_daily_value(spark: SparkSession, base: str) -> DataFrame:
     Orders are first summed per (product, day), so the vendor join sees one
     row per product and day.
     """
-    from flowcase.functions import exact_sum, order_value as value_expr, parse_order_day
-    from flowcase.operators.relational import broadcast_if_small
+    from flowcase.functions import double_sum, order_value as value_expr, parse_order_day
     per_day = (_orders(spark, base)
                .select("product", parse_order_day("order_date").alias("order_day"), value_expr().alias("v"))
                .where(F.col("order_day").isNotNull() & F.col("product").isNotNull())
                .groupBy("product", "order_day")
-               .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("v").cast("decimal(38,10)")).alias("s")))
-    vendors = broadcast_if_small(_vendors(spark, base).select("product", "vendor"), ops.LOOKUP_BROADCAST_ROWS)
+               .agg(F.count(F.lit(1)).alias("n"), F.sum("v").alias("s")))
+    vendors = _vendors(spark, base).select("product", "vendor")
     return (per_day.join(vendors, "product", "inner").groupBy("vendor", "order_day")
             .agg(F.sum("n").cast("bigint").alias("order_count"),
                  F.sum("s").cast("double").alias("total_value")))
@@ -278,10 +276,10 @@ def vendor_daily_value(spark: SparkSession, base: str) -> DataFrame:
 def customer_tag_value_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Per customer, tag and order month: tag pieces and their order value (orders whose
     date does not parse are left out)."""
-    from flowcase.functions import exact_sum, order_value as value_expr, parse_order_day, tag_list
+    from flowcase.functions import double_sum, order_value as value_expr, parse_order_day, tag_list
     pieces = (_orders(spark, base)
               .select("customer", F.trunc(parse_order_day("order_date"), "month").alias("order_month"),
                       value_expr().alias("v"), F.explode(tag_list("tags")).alias("tag"))
               .where(F.col("order_month").isNotNull()))
     return pieces.groupBy("customer", "tag", "order_month").agg(
-        F.count(F.lit(1)).alias("order_count"), exact_sum("v").alias("total_value"))
+        F.count(F.lit(1)).alias("order_count"), double_sum("v").alias("total_value"))

@@ -92,7 +92,7 @@ def _with(*ctes: str) -> str:
 
 
 _VALUE = "(quantity * rate)"
-_DEC = "DECIMAL(38,10)"
+_DEC = "DOUBLE"
 
 
 def _sum_exact(expr: str) -> str:

@@ -52,8 +52,7 @@ def student_score_report(spark: SparkSession, base: str) -> DataFrame:
 # Per-subject statistics as Spark SQL over the registered score table.
 SUBJECT_STATS_SPARK_SQL = """
 SELECT subject,
-       CAST(SUM(CAST(class_score + test_score AS DECIMAL(38,10))) AS DOUBLE)
-         / COUNT(class_score + test_score) AS avg_total,
+       AVG(class_score + test_score) AS avg_total,
        MIN(class_score + test_score) AS min_total,
        MAX(class_score + test_score) AS max_total
 FROM student_scores

@@ -108,15 +108,6 @@ def test_plans_broadcast_lookups_and_prune_columns(spark):
     assert "CartesianProduct" not in plan
 
 
-def test_broadcast_only_below_the_row_bound(spark):
-    from flowcase.operators.relational import broadcast_if_small
-    small = spark.createDataFrame([("p1", "v1"), ("p2", "v2")], PRODUCT_VENDOR)
-    assert broadcast_if_small(small, 1) is small
-    hinted = broadcast_if_small(small, 2)
-    assert hinted is not small
-    assert "broadcast" in hinted._jdf.queryExecution().analyzed().toString().lower()
-
-
 def test_date_range_across_a_month_and_year_border(spark):
     dates = ["2025/12/31", "2026/1/1", "2026/01/02", "2026/1/3", "2025/12/30", "2026/02/01", "2026/1/31",
              "2026/01/32", "x2026/1/1"]
