@@ -9,29 +9,29 @@ from __future__ import annotations
 
 import functools
 import re
+import struct
 from collections.abc import Callable
 
-import numpy as np
 import sentencepiece
 from tokenizers import Tokenizer
 
 #: Chunks a table remembers before it starts afresh, and the longest chunk it keeps; both bound a worker's memory.
-REMEMBERED, LONGEST = 500_000, 64
+REMEMBERED, LONGEST = 800_000, 64
 
 
 def id_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class ChunkTable(dict):
     """Ids of each chunk, segmented once while the chunk is remembered."""
 
-    def __init__(self, segment: Callable[[str | bytes], list[int]]):
+    def __init__(self, segment: Callable[[str | bytes], bytes]):
         super().__init__()
         self.segment = segment
 
     def __missing__(self, chunk: str | bytes) -> bytes:
-        ids = id_bytes(self.segment(chunk))
+        ids = self.segment(chunk)
         if len(chunk) <= LONGEST:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -49,7 +49,7 @@ def word_tokenizer(path: str) -> Callable[[str | None], bytes]:
     The same function, with the chunks it knows, serves all tasks of a worker.
     """
     tokenizer = Tokenizer.from_file(path)
-    pieces = ChunkTable(lambda piece: [token.id for token in tokenizer.model.tokenize(piece)])
+    pieces = ChunkTable(lambda piece: id_bytes([token.id for token in tokenizer.model.tokenize(piece)]))
     special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
 
     def parts_of(text: str) -> list[str]:
@@ -60,13 +60,13 @@ def word_tokenizer(path: str) -> Callable[[str | None], bytes]:
     plain = re.compile(r"[A-Za-z!-&(-/:;=>?@\[-`{-~]+" if parts_of("(Ab-C)._*") == ["(", "ab", "-", "c", ")._*"] else r"(?!)").fullmatch
     runs = re.compile("[a-z]+|[^a-z]+").findall
 
-    def segment(word: bytes) -> list[int]:
+    def segment(word: bytes) -> bytes:
         text = word.decode()
         if plain(text):
-            return np.frombuffer(pieces.join(runs(text.lower())), "<u4").tolist()
+            return pieces.join(runs(text.lower()))
         if special.search(text):
-            return tokenizer.encode(text, add_special_tokens=False).ids
-        return np.frombuffer(pieces.join(parts_of(text)), "<u4").tolist()
+            return id_bytes(tokenizer.encode(text, add_special_tokens=False).ids)
+        return pieces.join(parts_of(text))
 
     words = ChunkTable(segment)
     return lambda text: words.join((text or "").encode().split())
@@ -84,7 +84,7 @@ def marked_word_tokenizer(path: str) -> tuple[Callable[[str | None], bytes], sen
         raise ValueError(f"{path} has pieces that cross white space")
     lone = model.piece_to_id(marker)
     # The model puts a marker before every text, which stands for the chunk's own first one.
-    chunks = ChunkTable(lambda chunk: model.encode(chunk[1:]) if len(chunk) > 1 else [lone])
+    chunks = ChunkTable(lambda chunk: id_bytes(model.encode(chunk[1:]) if len(chunk) > 1 else [lone]))
     split = re.compile(" +[^ ]*").findall
     begin, end = id_bytes([model.bos_id()]), id_bytes([model.eos_id()])
 
