@@ -14,13 +14,12 @@ from flowcase.functions import epoch_ms_to_ts, ts_to_epoch_ms
 from flowcase.operators import feeds, stateful
 from flowcase.operators.sequence import session_numbers
 from flowcase.operators.relational import split_by, tagged_union
-from flowcase.operators.windows import session_agg, window_agg
+from flowcase.operators.windows import window_agg
 from flowcase.sources import read_table, spread_if_narrow
 
 # Window and clock settings of the audit jobs.
 TUMBLE = "5 seconds"
 SLIDE_SIZE, SLIDE_STEP = "10 seconds", "5 seconds"
-SESSION_GAP = "5 seconds"
 SESSION_GAP_US = 5_000_000
 LATE_WINDOW_MS, LATE_STEP_MS, LATE_BUFFER_MS = 1_000, 10_000, 2_000
 USER_EVENT_WINDOW_MS, USER_EVENT_STEP_MS = 5_000, 5_000
@@ -92,16 +91,23 @@ def count_lines(counts: DataFrame) -> DataFrame:
     return counts.select(F.format_string("(%d,%d)", "first_arrival_ms", "event_count").alias("value"))
 
 
+def user_window_sums(rows: DataFrame) -> DataFrame:
+    return window_agg(rows, "arrival", TUMBLE, [F.sum("change_count").cast("bigint").alias("change_sum")],
+                      keys=["user_name"])
+
+
 def tumble_user_sum(spark: SparkSession, base: str) -> DataFrame:
     """Change-count sum per user and 5 s window of topic records."""
-    return window_agg(topic_rows(spark, base), "arrival", TUMBLE,
-                      [F.sum("change_count").cast("bigint").alias("change_sum")], keys=["user_name"])
+    return user_window_sums(topic_rows(spark, base))
+
+
+def user_window_counts(rows: DataFrame) -> DataFrame:
+    return window_agg(rows, "arrival", TUMBLE, [F.count(F.lit(1)).alias("event_count")], keys=["user_name"])
 
 
 def audit_user_window_counts(spark: SparkSession, base: str) -> DataFrame:
     """Topic records per user and 5 s window."""
-    return window_agg(topic_rows(spark, base), "arrival", TUMBLE,
-                      [F.count(F.lit(1)).alias("event_count")], keys=["user_name"])
+    return user_window_counts(topic_rows(spark, base))
 
 
 def sliding_summary(rows: DataFrame) -> DataFrame:
@@ -134,16 +140,13 @@ def window_sum_messages(sums: DataFrame) -> DataFrame:
 def user_sessions(rows: DataFrame) -> DataFrame:
     """Per-user sessions with a 5 s arrival gap: count and event-time range.
 
-    On a stream this is Spark's session window (closed by the watermark).  In
-    batch, sessions are numbered by a chunked scan per user and then
-    aggregated, so a busy user's rows are spread over many tasks and reach
-    the final aggregate pre-summed.
+    Sessions are numbered by a chunked scan per user and then aggregated, so a
+    busy user's rows are spread over many tasks and reach the final aggregate
+    pre-summed.
     """
     named = rows.where(F.col("user_name").isNotNull())
     aggs = [F.count(F.lit(1)).alias("event_count"), F.min("ts_ms").alias("min_ts_ms"),
             F.max("ts_ms").alias("max_ts_ms")]
-    if rows.isStreaming:
-        return session_agg(named, "arrival", SESSION_GAP, aggs, keys=["user_name"])
     numbered = session_numbers(named.select("msg_no", "arrival", "user_name", "ts_ms"), ["user_name"],
                                ["arrival", "msg_no"], SESSION_GAP_US)
     sessions = numbered.groupBy("user_name", "session_no").agg(
@@ -245,14 +248,18 @@ def with_late_flag(rows: DataFrame, window_ms: int, step_ms: int) -> DataFrame:
     return rows.withColumn("is_late", feeds.late_flag("ts_ms", "arrival", window_ms, step_ms, LATE_BUFFER_MS))
 
 
-def late_audit_events(spark: SparkSession, base: str) -> DataFrame:
-    """File records whose 1 s event-time window had closed when they arrived."""
-    flagged = with_late_flag(file_rows(spark, base), LATE_WINDOW_MS, LATE_STEP_MS)
+def late_events(rows: DataFrame) -> DataFrame:
+    flagged = with_late_flag(rows, LATE_WINDOW_MS, LATE_STEP_MS)
     return flagged.where("is_late").select(
         "msg_no", "user_name", "ts_ms", "arrival",
         epoch_ms_to_ts(feeds.event_window_end_ms("ts_ms", LATE_WINDOW_MS)).alias("window_end"))
 
 
+def late_audit_events(spark: SparkSession, base: str) -> DataFrame:
+    """File records whose 1 s event-time window had closed when they arrived."""
+    return late_events(file_rows(spark, base))
+
+
 def late_audit_counts_by_user(spark: SparkSession, base: str) -> DataFrame:
     """Per user: file records and how many of them arrived late."""
     flagged = with_late_flag(file_rows(spark, base), LATE_WINDOW_MS, LATE_STEP_MS)
@@ -260,15 +267,25 @@ def late_audit_counts_by_user(spark: SparkSession, base: str) -> DataFrame:
                                             F.count_if("is_late").cast("bigint").alias("late_count"))
 
 
-def on_time_event_counts(rows: DataFrame) -> DataFrame:
-    """Per 1 s event-time window of on-time rows: the first-arrived row's ts_ms and the count."""
+def on_time_event_parts(rows: DataFrame) -> DataFrame:
+    """Per 1 s event-time window of on-time rows: the first-arrived row's receipt and ts_ms, and the count."""
     on_time = with_late_flag(rows, LATE_WINDOW_MS, LATE_STEP_MS).where(~F.col("is_late"))
     on_time = on_time.withColumn("event_time", epoch_ms_to_ts("ts_ms"))
     return window_agg(on_time, "event_time", "1 second", [
-        F.min_by("ts_ms", F.struct("arrival", "msg_no")).alias("first_ts_ms"),
+        F.min(F.struct("arrival", "msg_no", "ts_ms")).alias("first_arrived"),
         F.count(F.lit(1)).alias("event_count")])
 
 
+def with_first_time(parts: DataFrame) -> DataFrame:
+    """The windows of ``on_time_event_parts`` labelled with the first-arrived row's ts_ms."""
+    return parts.select("window_start", "window_end", F.col("first_arrived.ts_ms").alias("first_ts_ms"), "event_count")
+
+
+def on_time_event_counts(rows: DataFrame) -> DataFrame:
+    """Per 1 s event-time window of on-time rows: the first-arrived row's ts_ms and the count."""
+    return with_first_time(on_time_event_parts(rows))
+
+
 def audit_event_time_counts_to_topic(spark: SparkSession, base: str) -> DataFrame:
     """On-time file records per 1 s event-time window, labelled with the first arrival's time."""
     return on_time_event_counts(file_rows(spark, base))

@@ -15,10 +15,11 @@ def read_text_directory_stream(spark: SparkSession, folder: str, *, channel: str
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the lines of new text files dropped into ``folder``.
 
-    Each line becomes one feed row.  ``arrival`` is the processing clock of the
-    micro-batch that picked the file up; ``msg_no`` is null, since a raw file
-    carries no receipt number (order then falls back to arrival).  How often
-    the folder is polled is the trigger interval of the query that reads it.
+    Each line becomes one feed row.  ``arrival`` is the time the file was last
+    written, so files taken in one micro-batch keep their order; ``msg_no`` is
+    null, since a raw file carries no receipt number (the records' own ids then
+    order a file's lines).  How often the folder is polled is the trigger
+    interval of the query that reads it.
     """
     reader = spark.readStream.format("text")
     if max_files_per_trigger:
@@ -26,7 +27,7 @@ def read_text_directory_stream(spark: SparkSession, folder: str, *, channel: str
     raw = reader.load(folder)
     return raw.select(
         F.lit(None).cast("bigint").alias("msg_no"),
-        F.current_timestamp().alias("arrival"),
+        F.col("_metadata.file_modification_time").alias("arrival"),
         F.lit(channel).alias("channel"),
         F.lit(None).cast("string").alias("msg_key"),
         F.col("value").alias("line"),

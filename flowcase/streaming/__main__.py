@@ -1,8 +1,11 @@
 """Command line for the stream jobs: ``python -m flowcase.streaming <job> [options]``.
 
-The job watches ``--landing`` for new Parquet files of a received feed
-(``audit_feed`` or ``browser_feed`` rows), writes below ``--out`` and keeps its
-progress below ``--checkpoint``; rerunning with the same checkpoint resumes.
+The job watches ``--landing`` for new files, either Parquet files of a received
+feed (``audit_feed`` or ``browser_feed`` rows) or, with ``--text``, text files of
+record lines; with ``--from-topic`` it reads record lines from a topic instead.
+The window join takes both: files on one side, the topic on the other.  It writes
+below ``--out`` and keeps its progress below ``--checkpoint``; rerunning with the
+same checkpoint resumes.
 ``--once`` processes what has landed and stops; otherwise the job runs until
 stopped.
 
@@ -16,8 +19,11 @@ from __future__ import annotations
 
 import argparse
 
+from pyspark.sql import functions as F
+
 from flowcase.session import build_session
 from flowcase.sources import read_table_stream
+from flowcase.sources.streams import read_text_directory_stream, read_topic_stream
 from flowcase.streaming import jobs
 
 AUDIT_JOBS = {
@@ -40,6 +46,9 @@ BROWSER_JOBS = {
     "decode-browser": jobs.start_decode_browser,
     "browser": jobs.start_browser_jobs,
 }
+# Jobs over the records received on the topic channel; the other audit jobs take the file channel.
+TOPIC_JOBS = {"user-window-counts", "sliding-summary", "event-time-user-counts", "customer-changelog",
+              "customer-totals", "window-sums"}
 
 
 def start(spark, args) -> list:
@@ -47,9 +56,20 @@ def start(spark, args) -> list:
         {"processingTime": args.interval} if args.interval else None)
     table = "browser_feed" if args.job in BROWSER_JOBS else "audit_feed"
 
-    def feed():
+    channel = "topic" if args.job in TOPIC_JOBS else "file"
+
+    def landed():
+        if args.text:
+            return read_text_directory_stream(spark, args.landing, channel=channel, max_files_per_trigger=args.max_files)
         return read_table_stream(spark, args.landing, table, max_files_per_trigger=args.max_files)
 
+    def received(as_channel: str):
+        messages = read_topic_stream(spark, args.bootstrap_servers, args.from_topic, starting_offsets="earliest")
+        return messages.withColumn("channel", F.lit(as_channel))
+
+    def feed():
+        return received(channel) if args.from_topic else landed()
+
     if args.job in AUDIT_JOBS:
         started = AUDIT_JOBS[args.job](feed(), args.out, args.checkpoint, trigger=trigger)
     elif args.job in BROWSER_JOBS:
@@ -60,14 +80,16 @@ def start(spark, args) -> list:
                                          bootstrap_servers=args.bootstrap_servers, message_format=fmt,
                                          trigger=trigger)
     else:
-        started = jobs.start_window_join(feed(), feed(), args.out, args.checkpoint, trigger=trigger)
+        started = jobs.start_window_join(landed(), received("topic") if args.from_topic else landed(), args.out, args.checkpoint, trigger=trigger)
     return list(started.values()) if isinstance(started, dict) else [started]
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m flowcase.streaming")
     parser.add_argument("job", choices=sorted([*AUDIT_JOBS, *MESSAGE_JOBS, *BROWSER_JOBS, "window-join"]))
-    parser.add_argument("--landing", required=True, help="folder the feed's Parquet files land in")
+    parser.add_argument("--landing", help="folder the feed's files land in")
+    parser.add_argument("--text", action="store_true", help="the landing folder holds text files of record lines")
+    parser.add_argument("--from-topic", help="read record lines from this topic")
     parser.add_argument("--out", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--max-files", type=int, default=100, help="files per micro-batch")
@@ -77,6 +99,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--bootstrap-servers")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
+    if not args.landing and (args.job == "window-join" or not args.from_topic):
+        parser.error("--landing is required")
+    if (args.topic or args.from_topic) and not args.bootstrap_servers:
+        parser.error("--bootstrap-servers is required with a topic")
+    if args.job == "window-join" and args.text and not args.from_topic:
+        parser.error("the window join of text files needs --from-topic for its other side")
     spark = build_session(f"flowcase-stream-{args.job}", master=args.master)
     for query in start(spark, args):
         query.awaitTermination()

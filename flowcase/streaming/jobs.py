@@ -7,9 +7,9 @@ the batch plans, and starts one or more queries that write to ``out`` with
 checkpoints below ``checkpoint``.  Restarting a job with the same checkpoint
 resumes it without losing or repeating output.
 
-Processing-time windows put the watermark on the feed's ``arrival`` column
-before decoding, so bad lines still move time forward; event-time windows put
-it on the decoded event time.
+Windowed results are kept in tables that each micro-batch adds to; read them
+with ``read_merged``.  No row is lost for landing late, and no window waits for
+later rows.
 """
 
 from __future__ import annotations
@@ -20,21 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flowcase.functions import epoch_ms_to_ts
 from flowcase.operators import feeds
 from flowcase.operators.relational import rename_columns
-from flowcase.operators.windows import window_agg
 from flowcase.plans import audit as audit_plans
 from flowcase.plans import browser as browser_plans
 from flowcase.sinks.messages import to_messages
 from flowcase.streaming import stateful
-
-# Lateness allowed on the arrival clock before a processing-time window closes.
-ARRIVAL_DELAY = "10 seconds"
-# Event-time delay behind the lateness check: window + check step + buffer, so
-# the engine never drops a row the check let through.
-EVENT_DELAY_1S = "13 seconds"
-EVENT_DELAY_5S = "12 seconds"
+from flowcase.streaming.batch_tables import batch_folder, for_each_batch, start_table, start_totals
 
 
 def _write(df: DataFrame, out: str, checkpoint: str, *, fmt: str = "parquet", mode: str = "append",
@@ -60,14 +52,12 @@ def _out(out: str, part: str) -> str:
     return os.path.join(out, part)
 
 
-def _file_rows(feed: DataFrame, delay: str | None = ARRIVAL_DELAY) -> DataFrame:
-    fed = feed.withWatermark("arrival", delay) if delay else feed
-    return feeds.channel(feeds.decode_audit(fed), "file")
+def _file_rows(feed: DataFrame) -> DataFrame:
+    return feeds.channel(feeds.decode_audit(feed), "file")
 
 
-def _topic_rows(feed: DataFrame, delay: str | None = ARRIVAL_DELAY) -> DataFrame:
-    fed = feed.withWatermark("arrival", delay) if delay else feed
-    return feeds.channel(feeds.decode_audit(fed), "topic")
+def _topic_rows(feed: DataFrame) -> DataFrame:
+    return feeds.channel(feeds.decode_audit(feed), "topic")
 
 
 def start_decode_audit(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -111,55 +101,62 @@ def start_decode_browser(feed: DataFrame, out: str, checkpoint: str,
     return writer.start()
 
 
+def _publisher(out: str, fmt: str, topic: str | None = None, bootstrap_servers: str | None = None):
+    """Writer of a batch's messages: to a topic, or to a folder per batch below ``out``."""
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        if fmt == "kafka":
+            messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).option(
+                "topic", topic).save()
+        else:
+            messages.write.mode("overwrite").format(fmt).save(batch_folder(out, batch_id))
+    return publish
+
+
 def start_window_counts_to_files(feed: DataFrame, out: str, checkpoint: str,
                                  trigger: dict | None = None) -> dict[str, StreamingQuery]:
     """Directory job: per 5 s arrival window of file records, write '(first_arrival_ms,count)'
-    text lines to ``out/lines`` and the labelled counts to ``out/labelled``."""
-    rows = _file_rows(feed)
-    counts = audit_plans.window_first_arrival_counts(rows)
+    text lines to ``out/lines``, and keep the counts in ``out/counts`` and, labelled, in ``out/labelled``."""
+    rows, write = _file_rows(feed), _publisher(_out(out, "lines"), "text")
     return {
-        "lines": _write(audit_plans.count_lines(counts), _out(out, "lines"), _ckpt(checkpoint, "lines"),
-                        fmt="text", trigger=trigger),
-        "labelled": _write(audit_plans.labelled_counts(rows), _out(out, "labelled"),
-                           _ckpt(checkpoint, "labelled"), trigger=trigger),
+        "lines": start_table(rows, audit_plans.window_first_arrival_counts, _out(out, "counts"),
+                             _ckpt(checkpoint, "lines"), trigger=trigger,
+                             publish=lambda totals, batch_id: write(audit_plans.count_lines(totals), batch_id)),
+        "labelled": start_table(rows, audit_plans.labelled_counts, _out(out, "labelled"),
+                                _ckpt(checkpoint, "labelled"), trigger=trigger),
     }
 
 
 def start_user_window_counts(feed: DataFrame, out: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
-    """Topic job: records per user and 5 s arrival window, each row emitted once its window closes."""
-    rows = _topic_rows(feed)
-    counts = window_agg(rows, "arrival", audit_plans.TUMBLE,
-                                    [F.count(F.lit(1)).alias("event_count")], keys=["user_name"])
-    return _write(counts, out, checkpoint, trigger=trigger)
+    """Topic job: records per user and 5 s arrival window."""
+    return start_table(_topic_rows(feed), audit_plans.user_window_counts, out, checkpoint, trigger=trigger)
 
 
 def start_sliding_summary(feed: DataFrame, out: str, checkpoint: str,
                           trigger: dict | None = None) -> dict[str, StreamingQuery]:
-    """Topic windowing job: sliding summaries to ``out/sliding`` and user sessions to ``out/sessions``."""
+    """Topic windowing job: sliding summaries in ``out/sliding`` and user sessions in
+    ``out/sessions`` (see ``read_sessions``)."""
     rows = _topic_rows(feed)
     return {
-        "sliding": _write(audit_plans.sliding_summary(rows), _out(out, "sliding"), _ckpt(checkpoint, "sliding"),
-                          trigger=trigger),
-        "sessions": _write(audit_plans.user_sessions(rows), _out(out, "sessions"), _ckpt(checkpoint, "sessions"),
-                           trigger=trigger),
+        "sliding": start_table(rows, audit_plans.sliding_summary, _out(out, "sliding"),
+                               _ckpt(checkpoint, "sliding"), trigger=trigger),
+        "sessions": start_table(rows, audit_plans.user_sessions, _out(out, "sessions"),
+                                _ckpt(checkpoint, "sessions"), trigger=trigger),
     }
 
 
 def start_window_sums_to_topic(feed: DataFrame, out: str, checkpoint: str, *, topic: str | None = None,
                                bootstrap_servers: str | None = None, message_format: str = "kafka",
                                trigger: dict | None = None) -> dict[str, StreamingQuery]:
-    """Topic table job: sliding change-count sums published as CSV messages (``out/messages`` when not
-    publishing to a topic), and 5 s sums kept as a table (``out/tumbling``)."""
-    rows = _topic_rows(feed)
-    messages = to_messages(audit_plans.window_sum_messages(audit_plans.sliding_user_sums(rows)))
-    tumbling = window_agg(rows, "arrival", audit_plans.TUMBLE,
-                                      [F.sum("change_count").cast("bigint").alias("change_sum")], keys=["user_name"])
-    opts = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic} if message_format == "kafka" else {}
+    """Topic table job: sliding change-count sums kept in ``out/sliding`` and published as CSV messages
+    (to ``out/messages`` when not publishing to a topic), and 5 s sums kept in ``out/tumbling``."""
+    rows, write = _topic_rows(feed), _publisher(_out(out, "messages"), message_format, topic, bootstrap_servers)
     return {
-        "messages": _write(messages, _out(out, "messages"), _ckpt(checkpoint, "messages"), fmt=message_format,
-                           options=opts, trigger=trigger),
-        "tumbling": _write(tumbling, _out(out, "tumbling"), _ckpt(checkpoint, "tumbling"), trigger=trigger),
+        "messages": start_table(
+            rows, audit_plans.sliding_user_sums, _out(out, "sliding"), _ckpt(checkpoint, "messages"), trigger=trigger,
+            publish=lambda totals, batch_id: write(to_messages(audit_plans.window_sum_messages(totals)), batch_id)),
+        "tumbling": start_table(rows, audit_plans.user_window_sums, _out(out, "tumbling"),
+                                _ckpt(checkpoint, "tumbling"), trigger=trigger),
     }
 
 
@@ -167,42 +164,27 @@ def start_event_time_counts(feed: DataFrame, out: str, checkpoint: str, *, topic
                             bootstrap_servers: str | None = None, message_format: str = "kafka",
                             trigger: dict | None = None) -> dict[str, StreamingQuery]:
     """Event-time job: late file records to a side output (``out/late``); on-time records counted per
-    1 s event-time window and published as '<first_ts_ms> = <count>' messages."""
-    rows = feeds.channel(feeds.decode_audit(feed), "file")
-    flagged = audit_plans.with_late_flag(rows, audit_plans.LATE_WINDOW_MS, audit_plans.LATE_STEP_MS)
-    late = flagged.where("is_late").select(
-        "msg_no", "user_name", "ts_ms", "arrival",
-        epoch_ms_to_ts(feeds.event_window_end_ms("ts_ms", audit_plans.LATE_WINDOW_MS)).alias("window_end"))
-    on_time = (flagged.where(~F.col("is_late")).withColumn("event_time", epoch_ms_to_ts("ts_ms"))
-               .withWatermark("event_time", EVENT_DELAY_1S))
-    counts = window_agg(on_time, "event_time", "1 second", [
-        F.min_by("ts_ms", F.struct("arrival", "msg_no")).alias("first_ts_ms"),
-        F.count(F.lit(1)).alias("event_count")])
-    messages = to_messages(audit_plans.event_count_messages(counts))
-    opts = {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic} if message_format == "kafka" else {}
+    1 s event-time window in ``out/counts`` and published as '<first_ts_ms> = <count>' messages."""
+    rows, write = _file_rows(feed), _publisher(_out(out, "messages"), message_format, topic, bootstrap_servers)
+
+    def publish(totals: DataFrame, batch_id: int) -> None:
+        write(to_messages(audit_plans.event_count_messages(audit_plans.with_first_time(totals))), batch_id)
+
     return {
-        "late": _write(late, _out(out, "late"), _ckpt(checkpoint, "late"), trigger=trigger),
-        "counts": _write(counts, _out(out, "counts"), _ckpt(checkpoint, "counts"), trigger=trigger),
-        "messages": _write(messages, _out(out, "messages"), _ckpt(checkpoint, "messages"), fmt=message_format,
-                           options=opts, trigger=trigger),
+        "late": _write(audit_plans.late_events(rows), _out(out, "late"), _ckpt(checkpoint, "late"), trigger=trigger),
+        "counts": start_table(rows, audit_plans.on_time_event_parts, _out(out, "counts"),
+                              _ckpt(checkpoint, "counts"), publish=publish, trigger=trigger),
     }
 
 
 def start_event_time_user_counts(feed: DataFrame, out: str, checkpoint: str,
                                  trigger: dict | None = None, view: str = "audit_topic_events") -> StreamingQuery:
     """Topic event-time job: on-time records per user and 5 s event-time window; late records drop."""
-    rows = feeds.channel(feeds.decode_audit(feed), "topic")
     # The decoded stream is registered under a name with its columns named, as
     # a table other queries of the session can read.
-    rename_columns(rows.select("msg_no", "arrival", "user_name", "ts_ms"),
-                   ["msg_no", "arrival", "user_name", "ts_ms"]).createOrReplaceTempView(view)
-    named = rows.sparkSession.table(view)
-    on_time = (audit_plans.with_late_flag(named, audit_plans.USER_EVENT_WINDOW_MS, audit_plans.USER_EVENT_STEP_MS)
-               .where(~F.col("is_late")).withColumn("event_time", epoch_ms_to_ts("ts_ms"))
-               .withWatermark("event_time", EVENT_DELAY_5S))
-    counts = window_agg(on_time, "event_time", audit_plans.TUMBLE,
-                                    [F.count(F.lit(1)).alias("event_count")], keys=["user_name"])
-    return _write(counts, out, checkpoint, trigger=trigger)
+    columns = ["msg_no", "arrival", "user_name", "ts_ms"]
+    rename_columns(_topic_rows(feed).select(columns), columns).createOrReplaceTempView(view)
+    return start_table(feed.sparkSession.table(view), audit_plans.on_time_user_counts, out, checkpoint, trigger=trigger)
 
 
 def start_split_merge(feed: DataFrame, out: str, checkpoint: str,
@@ -215,8 +197,8 @@ def start_split_merge(feed: DataFrame, out: str, checkpoint: str,
         "merged": _write(audit_plans.merge_split(rows), _out(out, "merged"), _ckpt(checkpoint, "merged"),
                          trigger=trigger),
         "side": _write(side, _out(out, "side"), _ckpt(checkpoint, "side"), trigger=trigger),
-        "counts": _write(audit_plans.labelled_split_counts(rows), _out(out, "counts"),
-                         _ckpt(checkpoint, "counts"), trigger=trigger),
+        "counts": start_table(rows, audit_plans.labelled_split_counts, _out(out, "counts"),
+                              _ckpt(checkpoint, "counts"), trigger=trigger),
     }
 
 
@@ -224,60 +206,53 @@ def start_window_join(file_feed: DataFrame, topic_feed: DataFrame, out: str, che
                       trigger: dict | None = None) -> StreamingQuery:
     """Window join job: pairs of file and topic records of one user in one 5 s arrival window.
 
-    Both sides carry a watermark on arrival, so the join state of a window is
-    dropped once the window can get no more rows.
+    The records of each batch are kept in ``out/records`` and joined with those
+    kept before, whenever they landed; the new pairs go to ``out/pairs``.
     """
-    left = _file_rows(file_feed)
-    right = _topic_rows(topic_feed)
-    return _write(audit_plans.window_join(left, right), out, checkpoint, trigger=trigger)
+    columns = ["channel", "arrival", "user_name", "msg_no"]
+    rows = _file_rows(file_feed).select(columns).unionByName(_topic_rows(topic_feed).select(columns))
+    records = _out(out, "records")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, batch_folder(records, batch_id)
+        batch.write.mode("overwrite").parquet(folder)
+        low, high = spark.read.parquet(folder).agg(F.min(F.unix_micros("arrival")), F.max(F.unix_micros("arrival"))).first()
+        near = [F.timestamp_micros(F.lit(t).cast("long")) + F.expr(f"INTERVAL {audit_plans.TUMBLE}") * side
+                for t, side in ((low, -1), (high, 1))]
+        kept = spark.read.parquet(records).where((F.col("batch") <= batch_id) & F.col("arrival").between(*near))
+        new, old = kept.where(F.col("batch") == batch_id), kept.where(F.col("batch") < batch_id)
+        pairs = audit_plans.window_join(feeds.channel(new, "file"), feeds.channel(kept, "topic")).unionByName(
+            audit_plans.window_join(feeds.channel(old, "file"), feeds.channel(new, "topic")))
+        pairs.write.mode("overwrite").parquet(batch_folder(_out(out, "pairs"), batch_id))
+
+    return for_each_batch(rows, write_batch, checkpoint, trigger)
 
 
 def start_running_duration(feed: DataFrame, out: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
     """Keyed job: running duration per user, one row per file record, across batches."""
-    rows = _file_rows(feed, None).where(F.col("user_name").isNotNull())
+    rows = _file_rows(feed).where(F.col("user_name").isNotNull())
     return _write(stateful.running_total_stream(rows), out, checkpoint, trigger=trigger)
 
 
 def start_customer_changelog(feed: DataFrame, out: str, checkpoint: str,
                              trigger: dict | None = None) -> StreamingQuery:
     """Continuous-aggregate job: per-user Customer count and duration as retract and add rows."""
-    rows = audit_plans.customer_rows(_topic_rows(feed, None))
+    rows = audit_plans.customer_rows(_topic_rows(feed))
     return _write(stateful.retract_changelog_stream(rows), out, checkpoint, trigger=trigger)
 
 
-def start_customer_totals(feed: DataFrame, out: str, checkpoint: str,
-                          trigger: dict | None = None) -> StreamingQuery:
-    """Continuously updated Customer totals per user, upserted into a table keyed by user.
-
-    Each micro-batch's changed users are appended under their batch id (a
-    replayed batch overwrites its own folder); ``read_upserted`` gives the
-    latest row per user.
-    """
-    totals = audit_plans.customer_totals(_topic_rows(feed, None))
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(os.path.join(out, f"batch={batch_id}"))
-
-    writer = (totals.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", checkpoint))
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def read_upserted(spark, path: str, key: str = "user_name") -> DataFrame:
-    """Latest row per key of a table written by ``start_customer_totals``."""
-    rows = spark.read.parquet(path)
-    cols = [c for c in rows.columns if c not in (key, "batch")]
-    latest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
-    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
+def start_customer_totals(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
+                          snapshot_every: int = 100) -> StreamingQuery:
+    """Continuously updated Customer totals, one row per user (see ``read_totals``)."""
+    return start_totals(_topic_rows(feed), audit_plans.customer_totals, out, checkpoint,
+                        snapshot_every=snapshot_every, trigger=trigger)
 
 
 def start_delete_alerts(feed: DataFrame, out: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
     """Alert job: a user's Delete less than 10 s after their previous Delete."""
-    deletes = audit_plans.delete_rows(_file_rows(feed, None))
+    deletes = audit_plans.delete_rows(_file_rows(feed))
     return _write(stateful.repeat_alerts_stream(deletes, audit_plans.DELETE_REPEAT_MS), out, checkpoint,
                   trigger=trigger)
 
@@ -286,11 +261,11 @@ def start_browser_jobs(feed: DataFrame, out: str, checkpoint: str,
                        trigger: dict | None = None) -> dict[str, StreamingQuery]:
     """Clickstream job: action durations per event (``out/durations``) and per-user action counts
     in 10 s windows (``out/counts``)."""
-    rows = feeds.decode_browser(feed.withWatermark("arrival", ARRIVAL_DELAY))
+    rows = feeds.decode_browser(feed)
     durations = stateful.action_durations_stream(
-        feeds.decode_browser(feed).where(F.col("user_name").isNotNull() & F.col("action").isNotNull()))
+        rows.where(F.col("user_name").isNotNull() & F.col("action").isNotNull()))
     return {
         "durations": _write(durations, _out(out, "durations"), _ckpt(checkpoint, "durations"), trigger=trigger),
-        "counts": _write(browser_plans.user_action_counts(rows), _out(out, "counts"), _ckpt(checkpoint, "counts"),
-                         trigger=trigger),
+        "counts": start_table(rows, browser_plans.user_action_counts, _out(out, "counts"),
+                              _ckpt(checkpoint, "counts"), trigger=trigger),
     }

@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-ORDER = ["arrival", "msg_no"]
+# Records of a text file share its arrival time and have no receipt number; their own ids order them.
+ORDER = ["arrival", "msg_no", "id"]
 
 
 def _batch(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
@@ -41,7 +42,7 @@ def running_total_stream(rows: DataFrame, value: str = "duration", key: str = "u
         state.update((int(run.iloc[-1]),))
         yield pd.DataFrame({"msg_no": pdf["msg_no"], key: pdf[key], value: pdf[value], out: run})
 
-    return (rows.select("msg_no", "arrival", key, value).groupBy(key)
+    return (rows.select(*ORDER, key, value).groupBy(key)
             .applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout))
 
 
@@ -68,7 +69,7 @@ def retract_changelog_stream(rows: DataFrame, value: str = "duration", key: str
         out["step"] = out["step"].astype("int32")
         yield out
 
-    return (rows.select("msg_no", "arrival", key, value).groupBy(key)
+    return (rows.select(*ORDER, key, value).groupBy(key)
             .applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout))
 
 
@@ -90,7 +91,7 @@ def repeat_alerts_stream(events: DataFrame, threshold_ms: int = 10_000, key: str
         yield pd.DataFrame({"msg_no": pdf["msg_no"][hit], key: pdf[key][hit],
                             "gap_ms": gap[hit].astype("int64")})
 
-    return (events.select("msg_no", "arrival", key, "ts_ms").groupBy(key)
+    return (events.select(*ORDER, key, "ts_ms").groupBy(key)
             .applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout))
 
 
@@ -117,5 +118,5 @@ def action_durations_stream(events: DataFrame, key: str = "user_name", start_act
         yield pd.DataFrame({"msg_no": pdf["msg_no"], key: pdf[key],
                             "prev_action": prev_action.where(~reset, no_action), "duration_ms": duration})
 
-    return (events.select("msg_no", "arrival", key, "action", "ts_ms").groupBy(key)
+    return (events.select(*ORDER, key, "action", "ts_ms").groupBy(key)
             .applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout))

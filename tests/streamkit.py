@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 import numpy as np
 import pandas as pd
 
-FLUSH_USER = "~flush"
-FLUSH_START = dt.datetime(2030, 1, 1)
-
-
 class Landing:
     """A folder the stream watches; parts of a feed are dropped into it one file at a time."""
 
@@ -28,33 +23,9 @@ class Landing:
         os.replace(os.path.join(stage, part), os.path.join(self.folder, f"part{self.n:04d}.parquet"))
         self.n += 1
 
-    def drop_feed(self, feed_df, parts: int) -> None:
+    def drop_feed(self, feed_df, parts: int, late_first: bool = False) -> None:
+        """Drop a feed in ``parts`` files by arrival, or with the last file landing first."""
         pdf = feed_df.toPandas().sort_values(["arrival", "msg_no"], kind="mergesort")
-        for chunk in np.array_split(np.arange(len(pdf)), parts):
+        chunks = np.array_split(np.arange(len(pdf)), parts)
+        for chunk in chunks[-1:] + chunks[:-1] if late_first else chunks:
             self.drop(pdf.iloc[chunk])
-
-    def drop_flush(self, audit: bool = True) -> None:
-        """Two far-future files: the first moves every watermark past the data,
-        the second gives the engine a batch in which to close the last windows."""
-        for i in range(2):
-            t = FLUSH_START + dt.timedelta(days=i)
-            ms = int(t.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
-            if audit:
-                rows = [(10**12 + 2 * i + j, t, ch, None, f"1,{FLUSH_USER},Customer,Query,{ms},1,1")
-                        for j, ch in enumerate(["file", "topic"])]
-                pdf = pd.DataFrame(rows, columns=["msg_no", "arrival", "channel", "msg_key", "line"])
-            else:
-                pdf = pd.DataFrame([(10**12 + i, t, f'"1","{FLUSH_USER}","Login","{ms}"')],
-                                   columns=["msg_no", "arrival", "line"])
-            self.drop(pdf)
-
-
-def without_flush(rows: list[tuple], user_index: int | None = None, time_index: int | None = None) -> list[tuple]:
-    out = []
-    for r in rows:
-        if user_index is not None and r[user_index] == FLUSH_USER:
-            continue
-        if time_index is not None and r[time_index] is not None and r[time_index] >= FLUSH_START - dt.timedelta(days=1):
-            continue
-        out.append(r)
-    return out

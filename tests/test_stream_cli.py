@@ -21,7 +21,6 @@ def test_stream_job_runs_once(spark, data_root, scratch, job):
     browser = job in BROWSER_JOBS
     land = Landing(spark, scratch, BROWSER_FEED if browser else AUDIT_FEED)
     land.drop_feed(read_table(spark, base, "browser_feed" if browser else "audit_feed"), 2)
-    land.drop_flush(audit=not browser)
     out = os.path.join(scratch, "out")
     stream_cli([job, "--landing", land.folder, "--out", out, "--checkpoint", os.path.join(scratch, "ck"),
                 "--once", "--max-files", "1"])

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
+import pandas as pd
 import pytest
 
 from flowcase.plans import audit, browser
 from flowcase.schemas import AUDIT_FEED, BROWSER_FEED
 from flowcase.sources import read_table, read_table_stream
 from flowcase.streaming import jobs
+from flowcase.streaming.batch_tables import read_merged, read_sessions, read_totals
 from tests.compare import same_bag, spark_rows
-from tests.streamkit import Landing, without_flush
+from tests.streamkit import Landing
 
 ONCE = {"availableNow": True}
 
@@ -29,11 +32,10 @@ def run(q):
         query.awaitTermination()
 
 
-def audit_landing(spark, base, scratch, parts=3, flush=True):
+def audit_landing(spark, base, scratch, parts=3):
+    """The audit feed in files of which the latest lands first."""
     land = Landing(spark, scratch, AUDIT_FEED)
-    land.drop_feed(read_table(spark, base, "audit_feed"), parts)
-    if flush:
-        land.drop_flush()
+    land.drop_feed(read_table(spark, base, "audit_feed"), parts, late_first=True)
     return land
 
 
@@ -46,6 +48,11 @@ def check(got, want):
     assert ok, msg
 
 
+def last_lines(spark, folder, window):
+    """The last line of each window, of all that were published."""
+    return sorted({window(r.value): r.value for r in spark.read.text(folder).orderBy("batch").collect()}.values())
+
+
 def test_window_counts_to_files_resume_after_stop(spark, base, scratch):
     land = Landing(spark, scratch, AUDIT_FEED)
     feed = read_table(spark, base, "audit_feed").toPandas().sort_values(["arrival", "msg_no"])
@@ -54,14 +61,10 @@ def test_window_counts_to_files_resume_after_stop(spark, base, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     run(jobs.start_window_counts_to_files(stream_of(spark, land), out, ck, ONCE))
     land.drop(feed.iloc[half:])
-    land.drop_flush()
     run(jobs.start_window_counts_to_files(stream_of(spark, land), out, ck, ONCE))
-    got = [r.value for r in spark.read.text(os.path.join(out, "lines")).collect()]
-    want = [r.value for r in audit.count_lines(audit.audit_window_counts_to_files(spark, base)).collect()]
-    flush_free = [g for g in got if not g.startswith("(18934")]
-    assert sorted(flush_free) == sorted(want)
-    labelled = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "labelled"))), time_index=1)
-    check(labelled, spark_rows(audit.tumble_count_labelled(spark, base)))
+    got = last_lines(spark, os.path.join(out, "lines"), lambda line: int(line[1:].split(",")[0]) // 5000)
+    assert got == sorted(r.value for r in audit.count_lines(audit.audit_window_counts_to_files(spark, base)).collect())
+    check(spark_rows(read_merged(spark, os.path.join(out, "labelled"))), spark_rows(audit.tumble_count_labelled(spark, base)))
 
 
 def test_user_window_counts_and_sessions(spark, base, scratch):
@@ -70,12 +73,9 @@ def test_user_window_counts_and_sessions(spark, base, scratch):
     run(jobs.start_user_window_counts(stream_of(spark, land), os.path.join(out, "counts"),
                                       os.path.join(scratch, "ck1"), ONCE))
     run(jobs.start_sliding_summary(stream_of(spark, land), out, os.path.join(scratch, "ck2"), ONCE))
-    got = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "counts"))), user_index=2)
-    check(got, spark_rows(audit.audit_user_window_counts(spark, base)))
-    got = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "sliding"))), time_index=0)
-    check(got, spark_rows(audit.audit_sliding_summary(spark, base)))
-    got = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "sessions"))), user_index=0)
-    check(got, spark_rows(audit.audit_user_sessions(spark, base)))
+    check(spark_rows(read_merged(spark, os.path.join(out, "counts"))), spark_rows(audit.audit_user_window_counts(spark, base)))
+    check(spark_rows(read_merged(spark, os.path.join(out, "sliding"))), spark_rows(audit.audit_sliding_summary(spark, base)))
+    check(spark_rows(read_sessions(spark, os.path.join(out, "sessions"))), spark_rows(audit.audit_user_sessions(spark, base)))
 
 
 def test_window_sums_published_as_messages(spark, base, scratch):
@@ -83,13 +83,11 @@ def test_window_sums_published_as_messages(spark, base, scratch):
     out = os.path.join(scratch, "out")
     run(jobs.start_window_sums_to_topic(stream_of(spark, land), out, os.path.join(scratch, "ck"),
                                         message_format="parquet", trigger=ONCE))
-    got = [bytes(r.value).decode() for r in spark.read.parquet(os.path.join(out, "messages")).collect()]
-    got = [g for g in got if "~flush" not in g]
-    want = [r.value for r in audit.window_sum_messages(audit.audit_window_sums_to_topic(spark, base)).collect()]
-    assert sorted(got) == sorted(want)
-    assert all(len(m.split(",")) == 4 for m in got)
-    tumbling = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "tumbling"))), user_index=2)
-    check(tumbling, spark_rows(audit.tumble_user_sum(spark, base)))
+    check(spark_rows(read_merged(spark, os.path.join(out, "sliding"))), spark_rows(audit.audit_window_sums_to_topic(spark, base)))
+    sent = Counter(bytes(r.value).decode() for r in spark.read.parquet(os.path.join(out, "messages")).collect())
+    final = Counter(r.value for r in audit.window_sum_messages(audit.audit_window_sums_to_topic(spark, base)).collect())
+    assert final <= sent
+    check(spark_rows(read_merged(spark, os.path.join(out, "tumbling"))), spark_rows(audit.tumble_user_sum(spark, base)))
 
 
 def test_event_time_jobs_route_late_rows_and_count_the_rest(spark, base, scratch):
@@ -99,28 +97,62 @@ def test_event_time_jobs_route_late_rows_and_count_the_rest(spark, base, scratch
                                      message_format="parquet", trigger=ONCE))
     late = spark_rows(spark.read.parquet(os.path.join(out, "late")))
     check(late, spark_rows(audit.late_audit_events(spark, base)))
-    counts = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "counts"))), time_index=0)
+    counts = spark_rows(audit.with_first_time(read_merged(spark, os.path.join(out, "counts"))))
     check(counts, spark_rows(audit.audit_event_time_counts_to_topic(spark, base)))
-    n_file = audit.file_rows(spark, base).count()
-    assert len(late) + sum(r[3] for r in counts) == n_file
+    assert len(late) + sum(r[3] for r in counts) == audit.file_rows(spark, base).count()
     run(jobs.start_event_time_user_counts(stream_of(spark, land), os.path.join(out, "users"),
                                           os.path.join(scratch, "ck2"), ONCE))
-    users = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "users"))), user_index=2)
-    check(users, spark_rows(audit.audit_event_time_user_counts(spark, base)))
+    check(spark_rows(read_merged(spark, os.path.join(out, "users"))), spark_rows(audit.audit_event_time_user_counts(spark, base)))
 
 
 def test_split_merge_and_window_join(spark, base, scratch):
     land = audit_landing(spark, base, scratch)
     out = os.path.join(scratch, "out")
     run(jobs.start_split_merge(stream_of(spark, land), out, os.path.join(scratch, "ck"), ONCE))
-    merged = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "merged"))), user_index=1)
-    check(merged, spark_rows(audit.audit_split_merge(spark, base)))
-    counts = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "counts"))), time_index=1)
-    check(counts, spark_rows(audit.split_window_counts(spark, base)))
+    check(spark_rows(spark.read.parquet(os.path.join(out, "merged"))), spark_rows(audit.audit_split_merge(spark, base)))
+    check(spark_rows(read_merged(spark, os.path.join(out, "counts"))), spark_rows(audit.split_window_counts(spark, base)))
     run(jobs.start_window_join(stream_of(spark, land), stream_of(spark, land), os.path.join(out, "join"),
                                os.path.join(scratch, "ck2"), ONCE))
-    pairs = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "join"))), user_index=2)
-    check(pairs, spark_rows(audit.audit_stream_window_join(spark, base)))
+    check(spark_rows(spark.read.parquet(os.path.join(out, "join", "pairs")).drop("batch")),
+          spark_rows(audit.audit_stream_window_join(spark, base)))
+
+
+def test_rows_landing_late_or_after_a_clock_ahead_are_counted(spark, scratch):
+    """Made-up records: one lands a minute out of order, one is stamped an hour ahead."""
+    start = pd.Timestamp("2024-05-01 10:00:00")
+    land = Landing(spark, scratch, AUDIT_FEED)
+    stamps = [(0, 0), (100, 3700), (101, 101), (30, 30)]
+    for number, (arrival, event) in enumerate(stamps):
+        ms = int((start + pd.Timedelta(seconds=event)).timestamp() * 1000)
+        land.drop(pd.DataFrame([(number, start + pd.Timedelta(seconds=arrival), "file", None, f"{number},ann,Customer,Query,{ms},1,1")],
+                               columns=["msg_no", "arrival", "channel", "msg_key", "line"]))
+    out = os.path.join(scratch, "out")
+    run(jobs.start_window_counts_to_files(stream_of(spark, land), out, os.path.join(scratch, "ck1"), ONCE))
+    windows = {r.window_start: r.event_count for r in read_merged(spark, os.path.join(out, "labelled")).collect()}
+    assert windows == {(start + pd.Timedelta(seconds=s)).to_pydatetime(): n for s, n in ((0, 1), (30, 1), (100, 2))}
+    run(jobs.start_event_time_counts(stream_of(spark, land), os.path.join(out, "events"), os.path.join(scratch, "ck2"),
+                                     message_format="parquet", trigger=ONCE))
+    counted = read_merged(spark, os.path.join(out, "events", "counts")).collect()
+    assert sorted(r.first_arrived.msg_no for r in counted) == [0, 1, 2, 3]
+
+
+def test_text_files_of_one_batch_keep_their_order(spark, scratch):
+    """Made-up Deletes: 100 s apart over two files, then 5 s apart within the second."""
+    folder, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    os.makedirs(folder)
+    for name, written, lines in (("b.csv", 1000, ["1,ann,Customer,Delete,100000,7,1"]),
+                                 ("a.csv", 2000, ["2,ann,Customer,Delete,200000,5,1", "3,ann,Customer,Delete,205000,1,1"])):
+        path = os.path.join(folder, name)
+        with open(path, "w") as file:
+            file.write("\n".join(lines))
+        os.utime(path, (written, written))
+    from flowcase.streaming.__main__ import main as stream_cli
+    for job in ("delete-alerts", "running-duration"):
+        stream_cli([job, "--text", "--landing", folder, "--out", os.path.join(out, job),
+                    "--checkpoint", os.path.join(scratch, "ck", job), "--once"])
+    assert [r.gap_ms for r in spark.read.parquet(os.path.join(out, "delete-alerts")).collect()] == [5000]
+    totals = spark.read.parquet(os.path.join(out, "running-duration")).collect()
+    assert sorted((r.duration, r.running_duration) for r in totals) == [(1, 13), (5, 12), (7, 7)]
 
 
 def test_keyed_state_survives_restart(spark, base, scratch):
@@ -148,15 +180,21 @@ def test_keyed_state_survives_restart(spark, base, scratch):
           spark_rows(audit.delete_repeat_alerts(spark, base)))
 
 
-def test_customer_totals_upserted(spark, base, scratch):
-    land = audit_landing(spark, base, scratch, flush=False)
-    out = os.path.join(scratch, "out")
-    run(jobs.start_customer_totals(stream_of(spark, land), out, os.path.join(scratch, "ck"), ONCE))
-    check(spark_rows(jobs.read_upserted(spark, out)), spark_rows(audit.customer_audit_totals(spark, base)))
+def test_customer_totals_have_one_row_per_user_after_snapshots_and_a_restart(spark, base, scratch):
+    land = audit_landing(spark, base, scratch)
+    out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    run(jobs.start_customer_totals(stream_of(spark, land), out, ck, ONCE, snapshot_every=2))
+    check(spark_rows(read_totals(spark, out)), spark_rows(audit.customer_audit_totals(spark, base)))
+    land.drop_feed(read_table(spark, base, "audit_feed"), 2)
+    run(jobs.start_customer_totals(stream_of(spark, land), out, ck, ONCE, snapshot_every=2))
+    assert len(os.listdir(os.path.join(out, "snapshots"))) == 2
+    twice = [(user, 2 * n, None if total is None else 2 * total)
+             for user, n, total in spark_rows(audit.customer_audit_totals(spark, base))]
+    check(spark_rows(read_totals(spark, out)), twice)
 
 
 def test_decode_writes_rows_and_quarantine(spark, base, scratch):
-    land = audit_landing(spark, base, scratch, flush=False)
+    land = audit_landing(spark, base, scratch)
     out = os.path.join(scratch, "out")
     run(jobs.start_decode_audit(stream_of(spark, land), out, os.path.join(scratch, "ck"), ONCE))
     rows = spark.read.parquet(os.path.join(out, "rows")).drop("batch")
@@ -179,12 +217,11 @@ def test_browser_decode_stream_quarantines_bad_lines(spark, base, scratch):
 def test_browser_durations_across_batches(spark, base, scratch):
     land = Landing(spark, scratch, BROWSER_FEED)
     land.drop_feed(read_table(spark, base, "browser_feed"), 4)
-    land.drop_flush(audit=False)
     out = os.path.join(scratch, "out")
     run(jobs.start_browser_jobs(stream_of(spark, land, "browser_feed"), out, os.path.join(scratch, "ck"), ONCE))
-    durations = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "durations"))), user_index=1)
+    durations = spark_rows(spark.read.parquet(os.path.join(out, "durations")))
     check(durations, spark_rows(browser.browser_action_durations(spark, base)))
-    counts = without_flush(spark_rows(spark.read.parquet(os.path.join(out, "counts"))), user_index=2)
+    counts = spark_rows(read_merged(spark, os.path.join(out, "counts")))
     check(counts, spark_rows(browser.browser_user_action_counts(spark, base)))
 
 
