@@ -46,7 +46,8 @@ def _internal_keys(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[
 
 
 def _chunked(df: DataFrame, order: list[Column], chunk_us: int) -> DataFrame:
-    return df.withColumn(CHUNK, F.floor(F.unix_micros(order[0]) / F.lit(chunk_us)))
+    # Rows without a time come first in the order, so theirs is the first chunk.
+    return df.withColumn(CHUNK, F.coalesce(F.floor(F.unix_micros(order[0]) / F.lit(chunk_us)), F.lit(-2**63)))
 
 
 def share(df: DataFrame) -> DataFrame:

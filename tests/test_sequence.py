@@ -6,9 +6,10 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from flowcase.operators import stateful
-from flowcase.operators.sequence import previous_row, running_sums
+from flowcase.operators.sequence import previous_row, running_sums, session_numbers
 
 T0 = dt.datetime(2026, 3, 2)
 
@@ -126,3 +127,15 @@ def test_visits_open_at_login_and_after_logout(spark, chunk_us):
     got = sorted((r["visit_no"], r["event_count"], r["ended_by_logout"]) for r in visits(df).collect())
     # Visits: [ViewVideo], [Login ViewLink Logout], [ViewReview], [Login], [Login Logout], [Logout]
     assert got == [(1, 1, False), (2, 3, True), (3, 1, False), (4, 1, False), (5, 2, True), (6, 1, True)]
+
+
+def test_rows_without_a_time_come_first(spark):
+    t = dt.datetime(2024, 5, 1, 10)
+    rows = spark.createDataFrame([("ann", None, 1, 5), ("ann", t, 2, 7), ("ann", t + dt.timedelta(hours=1), 3, 1)],
+                                 "user_name string, arrival timestamp, msg_no long, v long")
+    sums = running_sums(rows, ["user_name"], ["arrival", "msg_no"], {"total": F.col("v")}).collect()
+    assert sorted((r.msg_no, r.total) for r in sums) == [(1, 5), (2, 12), (3, 13)]
+    before = previous_row(rows, ["user_name"], ["arrival", "msg_no"], ["msg_no"]).collect()
+    assert sorted((r.msg_no, r.prev and r.prev.msg_no) for r in before) == [(1, None), (2, 1), (3, 2)]
+    sessions = session_numbers(rows, ["user_name"], ["arrival", "msg_no"], 5_000_000).collect()
+    assert sorted(r.msg_no for r in sessions) == [1, 2, 3]
