@@ -7,11 +7,15 @@ one task.  Here each key's rows are cut into chunks by an epoch-aligned time
 bucket of the leading order column:
 
 1. one window over (key, chunk) computes every row's local value;
-2. that result is materialized once in the shared checkpoint folder, keeping
-   its partitioning, so the next steps read it without recomputing the input;
-3. a small per-chunk summary (one row per key and chunk) is scanned per key to
-   carry totals, the previous row or the session count across chunk borders;
-4. the carry is joined back on (key, chunk), with no further shuffle of the rows.
+2. a second pass over the columns it needs sums up each chunk in one row, which
+   is scanned per key to carry totals, the previous row or the session count
+   across chunk borders;
+3. the carry is joined back on (key, chunk), with no further shuffle of the rows.
+
+For totals and previous rows the second pass reads the input again and sums it
+up before the shuffle, so no copy of the rows is stored.  Segment numbers need
+the first pass's result, which is stored once in the shared checkpoint folder;
+pass only the columns that are needed.
 
 The largest task holds one key's rows of one bucket, whatever the key's share
 of the data.  Chunks are a pure function of the row, so a recomputed partition
@@ -88,8 +92,8 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     c = _chunked(base, order_cols, chunk_us)
     local_w = (Window.partitionBy(*ikeys, CHUNK).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = share(c.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_loc_{n}") for n in values]))
-    totals = local.groupBy(*ikeys, CHUNK).agg(*[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in values])
+    local = c.select("*", *[F.sum(f"_v_{n}").over(local_w).alias(f"_loc_{n}") for n in values])
+    totals = c.groupBy(*ikeys, CHUNK).agg(*[F.sum(f"_v_{n}").alias(f"_tot_{n}") for n in values])
     before_w = Window.partitionBy(*ikeys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*ikeys, CHUNK, *[
         F.coalesce(F.sum(f"_tot_{n}").over(before_w), F.lit(0)).alias(f"_off_{n}") for n in values])
@@ -112,8 +116,8 @@ def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     c = _chunked(base, order_cols, chunk_us)
     carry = F.struct(*[F.col(x) for x in carried])
     local_w = Window.partitionBy(*ikeys, CHUNK).orderBy(*order_cols)
-    local = share(c.withColumn("_prev_local", F.lag(carry).over(local_w)))
-    last = local.groupBy(*ikeys, CHUNK).agg(F.max_by(carry, F.struct(*order_cols)).alias("_last"))
+    local = c.withColumn("_prev_local", F.lag(carry).over(local_w))
+    last = c.groupBy(*ikeys, CHUNK).agg(F.max_by(carry, F.struct(*order_cols)).alias("_last"))
     edge = last.select(*ikeys, CHUNK,
                        F.lag("_last").over(Window.partitionBy(*ikeys).orderBy(CHUNK)).alias("_prev_chunk"))
     joined = _carry(local, ikeys, edge)

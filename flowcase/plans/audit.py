@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from flowcase.functions import epoch_ms_to_ts, ts_to_epoch_ms
 from flowcase.operators import feeds, stateful
-from flowcase.operators.sequence import session_numbers
+from flowcase.operators.sequence import DEFAULT_CHUNK_US, session_numbers
 from flowcase.operators.relational import split_by, tagged_union
 from flowcase.operators.windows import window_agg
-from flowcase.sources import read_table, spread_if_narrow
+from flowcase.sources import read_table
 
 # Window and clock settings of the audit jobs.
 TUMBLE = "5 seconds"
@@ -28,8 +28,8 @@ COUNT_LABEL = "audit"
 
 
 def audit_feed(spark: SparkSession, base: str) -> DataFrame:
-    """The received feed, spread over the cluster for decoding."""
-    return spread_if_narrow(read_table(spark, base, "audit_feed"))
+    """The received feed."""
+    return read_table(spark, base, "audit_feed")
 
 
 def audit_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -137,18 +137,18 @@ def window_sum_messages(sums: DataFrame) -> DataFrame:
                                 {"timestampFormat": "yyyy-MM-dd HH:mm:ss.S", "timeZone": "UTC"}).alias("value"))
 
 
-def user_sessions(rows: DataFrame) -> DataFrame:
+def user_sessions(rows: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
     """Per-user sessions with a 5 s arrival gap: count and event-time range.
 
     Sessions are numbered by a chunked scan per user and then aggregated, so a
     busy user's rows are spread over many tasks and reach the final aggregate
-    pre-summed.
+    pre-summed.  ``chunk_us`` is the span of one user's rows that a task numbers.
     """
     named = rows.where(F.col("user_name").isNotNull())
     aggs = [F.count(F.lit(1)).alias("event_count"), F.min("ts_ms").alias("min_ts_ms"),
             F.max("ts_ms").alias("max_ts_ms")]
     numbered = session_numbers(named.select("msg_no", "arrival", "user_name", "ts_ms"), ["user_name"],
-                               ["arrival", "msg_no"], SESSION_GAP_US)
+                               ["arrival", "msg_no"], SESSION_GAP_US, chunk_us=chunk_us)
     sessions = numbered.groupBy("user_name", "session_no").agg(
         F.min("arrival").alias("window_start"), F.max("arrival").alias("_last"), *aggs)
     return sessions.select("user_name", "window_start",

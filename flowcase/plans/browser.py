@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from flowcase.operators import feeds, stateful
 from flowcase.operators.windows import window_agg
-from flowcase.sources import read_table, spread_if_narrow
+from flowcase.operators.sequence import DEFAULT_CHUNK_US, segment_numbers
+from flowcase.sources import read_table
 
 ACTION_WINDOW = "10 seconds"
 
 
 def browser_feed(spark: SparkSession, base: str) -> DataFrame:
-    """The received feed, spread over the cluster for decoding."""
-    return spread_if_narrow(read_table(spark, base, "browser_feed"))
+    """The received feed."""
+    return read_table(spark, base, "browser_feed")
 
 
 def decode_browser(spark: SparkSession, base: str) -> DataFrame:
@@ -55,16 +56,15 @@ def browser_time_by_user_action(spark: SparkSession, base: str) -> DataFrame:
         F.max("duration_ms").alias("max_ms"))
 
 
-def visits(rows: DataFrame) -> DataFrame:
+def visits(rows: DataFrame, chunk_us: int = DEFAULT_CHUNK_US) -> DataFrame:
     """Per user visit: a visit opens at a user's first event, at a Login, or at the first
     event after a Logout.  Reports the visit's first and last arrival, events, event-time
     span and whether a Logout closed it."""
-    from flowcase.operators.sequence import segment_numbers
     rows = rows.where(F.col("user_name").isNotNull() & F.col("action").isNotNull())
     numbered = segment_numbers(
         rows.select("msg_no", "arrival", "user_name", "action", "ts_ms"), ["user_name"], ["arrival", "msg_no"],
         {"action": F.col("action")},
-        lambda prev, cur: (prev["action"] == "Logout") | (cur["action"] == "Login"), out="visit_no")
+        lambda prev, cur: (prev["action"] == "Logout") | (cur["action"] == "Login"), out="visit_no", chunk_us=chunk_us)
     order_key = F.struct("arrival", "msg_no")
     return numbered.groupBy("user_name", "visit_no").agg(
         F.min("arrival").alias("visit_start"), F.max("arrival").alias("visit_end"),

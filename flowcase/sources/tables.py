@@ -50,22 +50,6 @@ def read_table_stream(spark: SparkSession, folder: str, name: str | None = None,
     return reader.parquet(folder)
 
 
-def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a batch read over the cluster's cores when it arrives in fewer partitions.
-
-    A table stored as one large row group is read by a single task; when the
-    rows then go through costly per-row work (such as decoding text lines), a
-    repartition lets every core take part.  A read that already spans enough
-    partitions, as any large table does, is returned unchanged.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def register_tables(spark: SparkSession, base: str, names: list[str] | None = None) -> dict[str, DataFrame]:
     """Register the tables below ``base`` as temporary views under their names, for SQL."""
     frames = {}

@@ -215,11 +215,8 @@ def test_every_batch_job_runs_from_the_command_line(spark, base, scratch, capsys
     assert result and all(v is not None for v in result.values())
 
 
-def test_narrow_reads_are_spread_and_wide_reads_left_alone(spark):
-    from flowcase.sources import spread_if_narrow
-    narrow = spark.range(100).coalesce(1)
-    spread = spread_if_narrow(narrow, min_partitions=4)
-    assert spread.rdd.getNumPartitions() == 4
-    assert spread.count() == 100
-    wide = spark.range(100).repartition(6)
-    assert spread_if_narrow(wide, min_partitions=4) is wide
+def test_decoding_a_feed_moves_no_rows(spark, tmp_path):
+    from flowcase.plans.audit import decode_audit
+    from flowcase.schemas import TABLE_SCHEMAS
+    spark.createDataFrame([], TABLE_SCHEMAS["audit_feed"]).write.parquet(f"{tmp_path}/audit_feed.parquet")
+    assert "Exchange" not in decode_audit(spark, str(tmp_path))._jdf.queryExecution().toString()

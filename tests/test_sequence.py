@@ -139,3 +139,9 @@ def test_rows_without_a_time_come_first(spark):
     assert sorted((r.msg_no, r.prev and r.prev.msg_no) for r in before) == [(1, None), (2, 1), (3, 2)]
     sessions = session_numbers(rows, ["user_name"], ["arrival", "msg_no"], 5_000_000).collect()
     assert sorted(r.msg_no for r in sessions) == [1, 2, 3]
+
+
+def test_totals_and_previous_rows_store_no_copy(spark):
+    rows = spark.range(10).selectExpr("id", "id % 2 as k", "timestamp_seconds(id) as t")
+    for scanned in (running_sums(rows, ["k"], ["t"], {"total": F.col("id")}), previous_row(rows, ["k"], ["t"], ["id"])):
+        assert "ExistingRDD" not in scanned._jdf.queryExecution().toString()
