@@ -29,19 +29,22 @@ DIGITS = "0123456789"
 VOWELS = "aeiou"
 CONSONANTS = "bcdfghjklmnpqrstvwxyz"
 
+#: Titles that announce a name, and the gender that they tell.
+TITLES = {"Mr": "male", "Herr": "male", "Monsieur": "male", "Señor": "male",
+          "Mrs": "female", "Ms": "female", "Miss": "female", "Frau": "female", "Madame": "female", "Señora": "female",
+          "Dr": None, "Prof": None}
+
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3}(?=[ .-]))[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d[\d ]{7,14}\d(?!\d)",
     "number": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\w-]|\.\d)",
-    "person": r"\b(?:Mr|Mrs|Ms|Miss|Dr|Prof|Herr|Frau|Monsieur|Madame|Señora?)\.?(?: [^\W\d_a-z][^\W\d_]+){1,3}",
+    "person": rf"\b(?:{'|'.join(TITLES)})\.?(?: [^\W\d_a-z][^\W\d_]+){{1,3}}",
 }
-#: What a text must hold for a pattern to be tried.
-SIGNS = {"email": re.compile("@"), "person": re.compile(r"\b(?:M[rsia]|Dr|Prof|Herr|Frau|Se)")}
+#: A pattern is tried on texts that hold one of its signs.
+SIGNS = {"email": ["@"], "person": list(TITLES)}
 ENTITY = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
-TITLES = {"Mr": "male", "Herr": "male", "Monsieur": "male", "Señor": "male",
-          "Mrs": "female", "Ms": "female", "Miss": "female", "Frau": "female", "Madame": "female", "Señora": "female"}
 
 
 def permute(value: int, size: int, key: bytes) -> int:
@@ -143,7 +146,7 @@ def replace_entities(text: str, replace: Callable[[str, str], str]) -> tuple[str
     """The text with every entity replaced, and (kind, start, length) of each replacement."""
     found: list[tuple[int, int, str]] = []
     for kind, pattern in ENTITY.items():
-        if kind not in SIGNS or SIGNS[kind].search(text):
+        if kind not in SIGNS or any(sign in text for sign in SIGNS[kind]):
             found += [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
     out, spans, at, length = [], [], 0, 0
     for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1])):
