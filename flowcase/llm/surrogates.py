@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import re
 import unicodedata
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -34,17 +35,22 @@ TITLES = {"Mr": "male", "Herr": "male", "Monsieur": "male", "Señor": "male",
           "Mrs": "female", "Ms": "female", "Miss": "female", "Frau": "female", "Madame": "female", "Señora": "female",
           "Dr": None, "Prof": None}
 
+TITLE = rf"(?:{'|'.join(TITLES)})\b\.?"
+#: A word that can be part of a name: capitalised, or in a script without capitals.
+NAME = rf"(?!{TITLE})[^\W\d_a-zß-öø-ÿœ][^\W\d_]+"
+
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3}(?=[ .-]))[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d[\d ]{7,14}\d(?!\d)",
     "number": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\w-]|\.\d)",
-    "person": rf"\b(?:{'|'.join(TITLES)})\.?(?: [^\W\d_a-z][^\W\d_]+){{1,3}}",
+    "person": rf"\b{TITLE}(?: {TITLE})*(?: {NAME}){{1,3}}",
 }
 #: A pattern is tried on texts that hold one of its signs.
 SIGNS = {"email": ["@"], "person": list(TITLES)}
 ENTITY = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+NAMES = re.compile(rf"(?<![^\W\d_]){NAME}")
 
 
 def permute(value: int, size: int, key: bytes) -> int:
@@ -132,14 +138,49 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         new = _digits(text[:-1], key)
         offset = int(digits[-1]) - _luhn(digits[:-1])  # a valid card number stays valid
         return new + str((_luhn(re.sub(r"\D", "", new)) + offset) % 10)
-    title, *names = text.split(" ")
-    gender = TITLES.get(title.rstrip("."))
+    titles, names = _titles_and_names(text)
+    gender = next(filter(None, (TITLES[title.rstrip(".")] for title in titles)), None)
     for i, name in enumerate(names):
         names[i] = same_format(name, key)
         for group, given in GIVEN.items():
             if i == 0 and len(names) > 1 and name in given and gender in (None, group):
                 names[i] = given[permute(given.index(name), len(given), key)]
-    return " ".join([title, *names])
+    return " ".join([*titles, *names])
+
+
+def _titles_and_names(text: str) -> tuple[list[str], list[str]]:
+    words = text.split(" ")
+    n = sum(word.rstrip(".") in TITLES for word in words)
+    return words[:n], words[n:]
+
+
+def name_parts(people: list[tuple[str, str]]) -> dict[str, str]:
+    """What stands for each name, and each part of one, of people given as (title and name, surrogate).
+
+    A word that is one person's surname and another's given name counts as the surname.
+    """
+    names = [(old, new.split(" ")[-len(old):]) for old, new in ((_titles_and_names(old)[1], new) for old, new in dict.fromkeys(people))]
+    parts: dict[str, str] = {}
+    for form in (str, str.upper, "{}s".format):  # as written, in capitals, and in the genitive
+        for surname in (True, False):
+            for old, new in names:
+                for i, j in itertools.combinations(range(len(old) + 1), 2):
+                    if (j == len(old)) == surname:
+                        parts.setdefault(form(" ".join(old[i:j])), form(" ".join(new[i:j])))
+    return parts
+
+
+def mentions(text: str, start: int, end: int, parts: dict[str, str]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, surrogate) of each mention of the names in ``parts``, the longest possible ones."""
+    words = [m.span() for m in NAMES.finditer(text, start, end)]
+    at = 0
+    while at < len(words):
+        for n in range(min(3, len(words) - at), 0, -1):
+            first, last = words[at][0], words[at + n - 1][1]
+            if new := parts.get(text[first:last]):
+                yield first, last, new
+                break
+        at += n
 
 
 def replace_entities(text: str, replace: Callable[[str, str], str]) -> tuple[str, list[tuple[str, int, int]]]:
@@ -148,14 +189,20 @@ def replace_entities(text: str, replace: Callable[[str, str], str]) -> tuple[str
     for kind, pattern in ENTITY.items():
         if kind not in SIGNS or any(sign in text for sign in SIGNS[kind]):
             found += [(m.start(), m.end(), kind) for m in pattern.finditer(text)]
-    out, spans, at, length = [], [], 0, 0
+    chosen, at = [], 0
     for start, end, kind in sorted(found, key=lambda x: (x[0], -x[1])):
         if start >= at:
-            new = replace(kind, text[start:end])
-            out += [text[at:start], new]
-            spans.append((kind, length + start - at, len(new)))
-            length += start - at + len(new)
+            chosen.append((start, end, kind, replace(kind, text[start:end])))
             at = end
+    if parts := name_parts([(text[start:end], new) for start, end, kind, new in chosen if kind == "person"]):
+        gaps = zip([0, *(end for _, end, _, _ in chosen)], [*(start for start, *_ in chosen), len(text)])
+        chosen += [(start, end, "person", new) for gap in list(gaps) for start, end, new in mentions(text, *gap, parts)]
+    out, spans, at, length = [], [], 0, 0
+    for start, end, kind, new in sorted(chosen):
+        out += [text[at:start], new]
+        spans.append((kind, length + start - at, len(new)))
+        length += start - at + len(new)
+        at = end
     return "".join([*out, text[at:]]), spans
 
 
@@ -163,7 +210,8 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     """``docs`` with personal data in the text replaced, and ``entities``: kind, start and length of each surrogate.
 
     Finds e-mail and IP addresses, phone, card and identity numbers, hexadecimal
-    secrets and names after a title.  Whoever has ``key`` can tell which
+    secrets and names after a title, with all other mentions of those names in
+    the text.  Capitalised words right after a name count as part of it.  Whoever has ``key`` can tell which
     surrogate a value gets, so keep it secret and use one key for texts that
     belong together.  A null text stays null, without entities.  An input column
     named ``entities`` is replaced.
