@@ -39,11 +39,30 @@ TITLE = rf"(?:{'|'.join(TITLES)})\b\.?"
 #: A word that can be part of a name: capitalised, or in a script without capitals.
 NAME = rf"(?!{TITLE})[^\W\d_a-zß-öø-ÿœ][^\W\d_]+"
 
+#: Signs between the groups of a phone number.
+GAP = r"[ \xa0\u202f./()\u2010-\u2013-]"
+#: Layouts of phone numbers, from their second character on.
+PHONES = [
+    # North American, with or without a country code: +1 (212) 555-0100, 212-555-0100
+    r"(?:(?<=\+)\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{3}(?=[ .-]))|(?<=\()\d{2,4}\)|(?<=\d)\d\d(?=[ .-]))[ .-]?\d{3}[ .-]?\d{4}",
+    # International: +49-30-1234567, +33.1.23.45.67.89, +49 (0)30 12345678, 0049 30 1234567
+    rf"(?:(?<=\+)[1-9]|(?<=0)0[1-9]\d{{0,2}}(?={GAP}))(?:{GAP}{{0,3}}\d){{7,14}}",
+    # French: 01 23 45 67 89, 0123456789
+    rf"(?<=0)(?<!\d[.,/-].)[1-9](?P<gap>{GAP}?)\d\d(?:(?P=gap)\d\d){{3}}",
+    # German: 030 12345678, (030) 123 45 67, 0171/1234567
+    rf"(?:(?<=\()0|(?<=0)(?<!\d[.,/-].))[1-9]\d(?:{GAP}{{0,3}}\d){{5,9}}",
+    # Spanish: 612 345 678, 91 234 56 78, 912 34 56 78, 612345678; with further groups it is another number
+    r"(?<=[6-9])(?<!\d[ .,/-].)(?:\d{8}|\d\d[ \xa0\u202f-]\d{3}[ \xa0\u202f-]\d{3}|"
+    rf"\d{GAP}\d{{3}}(?:{GAP}\d\d){{2}}|\d\d(?:{GAP}\d\d){{3}})(?![ .,-]?\d)",
+]
+#: What a number has before its national part: country code and the zero that is dialled within the country.
+PREFIX = re.compile(r"(?:(?:\+|00)(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}))?\D*0?")
+
 PATTERNS = {
     "email": r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+",
     "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]*\d)(?:[0-9a-f]{32,}|[0-9A-F]{32,})(?![0-9A-Za-z])",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)|\d{3}(?=[ .-]))[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\w+])\+\d[\d ]{7,14}\d(?!\d)",
+    "phone": rf"[+(\d](?<![\w+].)(?:{'|'.join(PHONES)})(?!\d)",
     "number": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\w-]|\.\d)",
     "person": rf"\b{TITLE}(?: {TITLE})*(?: {NAME}){{1,3}}",
 }
@@ -131,8 +150,7 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         parts = permute(int.from_bytes(bytes(map(int, text.split("."))), "big"), 2**32, key).to_bytes(4, "big")
         return ".".join(map(str, parts))
     if kind == "phone":
-        country = re.match(r"\+(\d{1,3})[ .(-]", text)
-        return _digits(text, key, len(country[1]) if country else 0)
+        return _digits(text, key, len(re.sub(r"\D", "", PREFIX.match(text)[0])))
     if kind == "number":
         digits = re.sub(r"\D", "", text)
         new = _digits(text[:-1], key)
