@@ -20,6 +20,8 @@ from flowcase.llm.token_table import id_bytes, word_tokenizer
 
 #: Pieces that are packed together; each such group leaves about one sequence part-filled.
 GROUP = 5_000
+#: Groups whose part-filled sequences are packed again together.
+JOINED = 64
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", *,
@@ -88,6 +90,8 @@ def pack(pieces: DataFrame, length_col: str = "length", *, max_tokens: int = 409
     gets a sequence of its own; one longer than ``max_tokens`` is an error.
     Null lengths count as 0.  Pieces are dealt out evenly into groups of about
     ``GROUP``, whatever their documents are; equal rows keep places of their own.
+    The emptiest sequences of ``JOINED`` groups at a time are then packed again
+    as one group, until a single group is left.
     """
     capacities = np.array([max_tokens, max_docs or np.inf, max_attention or np.inf])
     rows = cut(nested(pieces, length=length_col).withColumn("number", F.monotonically_increasing_id()))
@@ -99,9 +103,20 @@ def pack(pieces: DataFrame, length_col: str = "length", *, max_tokens: int = 409
         if lengths.max(initial=0) > max_tokens:
             raise ValueError(f"a piece of {lengths.max()} tokens is longer than a sequence")
         sequence, offset = best_fit(lengths, capacities)
-        return pd.DataFrame({"number": frame["number"], "sequence_id": frame["part"] * 2**32 + sequence, "offset": offset})
-
-    light = rows.select("number", F.coalesce("length", F.lit(0)).cast("long").alias("length"),
-                        F.pmod(F.xxhash64("number"), F.lit(groups)).alias("part"))
-    places = light.groupBy("part").applyInPandas(place, "number long, sequence_id long, offset long")
+        used = [np.bincount(sequence, weights) for weights in (lengths, None, lengths.astype(float) ** 2)]
+        emptiest = np.argmin((np.stack(used, axis=1) / capacities).max(axis=1))
+        return frame.assign(sequence_id=frame["part"] * 2**32 + sequence, offset=offset, emptiest=sequence == emptiest)
+
+    def placed(light: DataFrame) -> DataFrame:
+        return cut(light.groupBy("part").applyInPandas(
+            place, "number long, length long, part long, sequence_id long, offset long, emptiest boolean"))
+
+    last = placed(rows.select("number", F.coalesce("length", F.lit(0)).cast("long").alias("length"),
+                              F.pmod(F.xxhash64("number"), F.lit(groups)).alias("part")))
+    places, first = last, 0
+    while groups > 1:
+        first, groups = first + groups, math.ceil(groups / JOINED)
+        last = placed(last.where("emptiest").select("number", "length", (F.pmod("part", F.lit(groups)) + first).alias("part")))
+        places = places.where("not emptiest").unionByName(last)
+    places = places.select("number", "sequence_id", "offset")
     return unnested(rows.join(places, "number"), pieces.columns, {"sequence_id": F.col("sequence_id"), "offset": F.col("offset")})

@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from flowcase.llm.packing import best_fit, pack, token_pieces
@@ -67,6 +68,14 @@ def test_packing_keeps_every_limit(spark):
         pack(pieces, max_tokens=50).collect()
 
 
+def test_short_pieces_fill_all_sequences_but_the_last(spark):
+    for length, count in ((1, 60_000), (20, 60_000)):
+        packed = pack(spark.range(count).withColumn("length", F.lit(length)), max_tokens=4096, max_docs=4096, max_attention=4096**2)
+        sizes = [r["count"] for r in packed.groupBy("sequence_id").count().collect()]
+        assert sum(sizes) == count and len(sizes) == -(-count // (4096 // length))
+        assert packed.select("sequence_id", "offset").distinct().count() == count
+
+
 def test_best_fit_is_near_the_bound():
     lengths = np.random.default_rng(5).integers(1, 2000, 3000)
     sequence, _ = best_fit(lengths, np.array([4096, np.inf, np.inf]))
