@@ -1,7 +1,8 @@
 """Merkle-tree fingerprints of documents, built from column functions alone.
 
 A text divides into sections at blank lines, into paragraphs at line ends, and
-into runs of up to eight words.  Every run has a short hash, every paragraph a
+into runs of about eight words.  A run ends at a word whose hash has a fixed
+remainder, so runs fall into step again after an inserted or deleted word.  Every run has a short hash, every paragraph a
 hash of its runs' hashes, every section one of its paragraphs', and the root one
 of its sections'.  The fingerprint is the root followed by the runs' hashes in
 their structure, from which all other nodes follow: equal roots mean equal
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 from flowcase.llm.frames import cut
 
-#: Up to eight words with the white space after them, or leading white space.
-RUNS = r"(?:\S++\s*+){1,8}|\s++"
+#: A word with the white space after it, or leading white space.
+WORD = r"\S++\s*+|\s++"
+#: One word in so many ends a run.
+RUN = 8
 #: Ids whose neighbours one task finds.
 NEIGHBOURS = 20_000
 
@@ -30,8 +33,13 @@ def fingerprint(text: Column) -> Column:
     def run(words: Column) -> Column:
         return F.left(F.md5(words.cast("binary")), F.lit(8))
 
+    def marked(word: Column) -> Column:
+        return F.when(F.pmod(F.xxhash64(F.rtrim(word)), F.lit(RUN)) == 0, F.concat(word, F.lit("\n"))).otherwise(word)
+
     def paragraph(line: Column) -> Column:
-        return F.array_join(F.transform(F.regexp_extract_all(line, F.lit(RUNS), F.lit(0)), run), "")
+        # Lines hold no line ends, so these can mark the ends of runs.
+        words = F.array_join(F.transform(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), marked), "")
+        return F.array_join(F.transform(F.filter(F.split(words, "\n"), lambda r: r != ""), run), "")
 
     def section(block: Column) -> Column:
         return F.array_join(F.transform(F.split(block, "\n"), paragraph), ",")
