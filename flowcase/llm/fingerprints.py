@@ -2,11 +2,13 @@
 
 A text divides into sections at blank lines, into paragraphs at line ends, and
 into runs of about eight words.  A run ends at a word whose hash has a fixed
-remainder, so runs fall into step again after an inserted or deleted word.  Every run has a short hash, every paragraph a
-hash of its runs' hashes, every section one of its paragraphs', and the root one
-of its sections'.  The fingerprint is the root followed by the runs' hashes in
-their structure, from which all other nodes follow: equal roots mean equal
-texts, and where two trees differ, their branches name the edited places.
+remainder, so runs fall into step again after an inserted or deleted word.  Every
+paragraph has a full hash of its text, every section a hash of its paragraphs'
+hashes, and the root one of its sections'.  The fingerprint is the root followed
+by the paragraphs' hashes in their structure, from which all other nodes follow:
+equal roots mean equal texts, and where two trees differ, their branches name the
+edited places.  Short hashes of the runs stand beside their paragraph's hash and
+serve to tell how alike two texts are.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ NEIGHBOURS = 20_000
 def fingerprint(text: Column) -> Column:
     """``root:tree`` for a text; null counts as empty.
 
-    In the tree, sections are joined by ``;``, paragraphs by ``,`` and runs are
-    eight hexadecimal digits each.
+    In the tree, sections are joined by ``;`` and paragraphs by ``,``.  A paragraph
+    is ``=``, its hash of 32 hexadecimal digits, and eight digits for each run.
     """
     def run(words: Column) -> Column:
         return F.left(F.md5(words.cast("binary")), F.lit(8))
@@ -39,7 +41,8 @@ def fingerprint(text: Column) -> Column:
     def paragraph(line: Column) -> Column:
         # Lines hold no line ends, so these can mark the ends of runs.
         words = F.array_join(F.transform(F.regexp_extract_all(line, F.lit(WORD), F.lit(0)), marked), "")
-        return F.array_join(F.transform(F.filter(F.split(words, "\n"), lambda r: r != ""), run), "")
+        runs = F.transform(F.filter(F.split(words, "\n"), lambda r: r != ""), run)
+        return F.concat(F.lit("="), F.md5(line.cast("binary")), F.array_join(runs, ""))
 
     def section(block: Column) -> Column:
         return F.array_join(F.transform(F.split(block, "\n"), paragraph), ",")
@@ -50,13 +53,15 @@ def fingerprint(text: Column) -> Column:
 
 def _rooted(tree: Column) -> Column:
     node = lambda children: F.md5(F.array_join(children, "").cast("binary"))
-    sections = F.transform(F.split(tree, ";"), lambda s: node(F.transform(F.split(s, ","), lambda p: F.md5(p.cast("binary")))))
+    sections = F.transform(F.split(tree, ";"), lambda s: node(F.transform(F.split(s, ","), lambda p: F.substring(p, 2, 32))))
     return F.concat(node(sections), F.lit(":"), tree)
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Share of distinct runs that two fingerprints have in common, of the larger set; 1 for equal roots."""
-    runs = lambda tree: F.array_distinct(F.regexp_extract_all(F.substring_index(tree, ":", -1), F.lit("[0-9a-f]{8}"), F.lit(0)))
+    # Paragraphs' hashes match without the group, which gives empty strings.
+    found = lambda tree: F.regexp_extract_all(F.substring_index(tree, ":", -1), F.lit("=[0-9a-f]{32}|([0-9a-f]{8})"), F.lit(1))
+    runs = lambda tree: F.array_remove(F.array_distinct(found(tree)), "")
     common, most = F.size(F.array_intersect(runs(a), runs(b))), F.greatest(F.size(runs(a)), F.size(runs(b)))
     return F.when(F.substring_index(a, ":", 1) == F.substring_index(b, ":", 1), 1.0).otherwise(
         F.coalesce(F.try_divide(common, most), F.lit(0.0)))
