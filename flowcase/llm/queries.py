@@ -73,9 +73,9 @@ def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: probability that it is of good quality; a fifth is held out of the fit."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    machine = fit_quality(docs, _table(spark, folder, "labels").where(_part("doc_id", 5) != 0))
-    return score_quality(docs, machine).select(
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "n_chars")
+    machine = fit_quality(docs, _table(spark, folder, "labels").where(_part("doc_id", 5) != 0), metadata_cols=["n_chars"])
+    return score_quality(docs, machine, metadata_cols=["n_chars"]).select(
         "doc_id", (_part("doc_id", 5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))
 

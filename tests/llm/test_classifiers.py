@@ -4,6 +4,7 @@ import random
 
 from flowcase.llm.language import codewords, fit_languages, identify_languages
 from flowcase.llm.quality import FactorisationMachine, fit_quality, score_quality
+from flowcase.llm.queries import document_quality
 from flowcase.llm.url_filter import Rule, fit_urls, judge_urls, matching_rule, host_and_path
 import numpy as np
 from pyspark.sql import functions as F
@@ -87,3 +88,12 @@ def test_rules_and_trees(spark):
     held = spark.createDataFrame([(f"http://v{i}.{'net' if i % 3 else 'info'}/q?a={i}",) for i in range(60)], "url string")
     assert judge_urls(held, [], fit_urls(labelled)).where("(verdict = 'block') != contains(url, '.net')").count() == 0
     assert {r.verdict for r in judge_urls(held, [], fit_urls(labelled.where("false"))).collect()} == {"allow"}
+
+
+def test_document_quality_uses_the_stated_length(spark, tmp_path):
+    # Made-up lengths: the texts are equal, so nothing else tells good from bad.
+    docs = spark.range(200).selectExpr("id AS doc_id", "'the same text' AS text", "IF(id % 2 = 0, 5L, 100000L) AS n_chars")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    scores = {r.doc_id: r.score for r in document_quality(spark, str(tmp_path)).collect()}
+    assert max(scores[i] for i in range(0, 200, 2)) < min(scores[i] for i in range(1, 200, 2))
