@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcase.llm.frames import cut
+from flowcase.llm.frames import ROW, cut, nested, unnested
 from flowcase.llm.language import UNKNOWN, fit_languages, identify_languages
 from flowcase.llm.line_dedup import dedup_lines
 from flowcase.llm.near_duplicates import near_duplicates
@@ -35,9 +35,12 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates; documents without an id stay."""
-    repeated = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates, whatever the rows' ids are."""
+    # Stored, so that every row has the same number each time it is read.
+    rows = cut(nested(docs).withColumn("number", F.monotonically_increasing_id()))
+    texts = rows.select("number", F.col(ROW).getField("text").alias("text"))
+    repeated = near_duplicates(texts, "number").where("not kept").select("number")
+    return unnested(rows.join(repeated, "number", "left_anti"), docs.columns, {})
 
 
 def personal_data_replaced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -25,3 +25,11 @@ def test_stages_take_effect(spark, tmp_path):
     assert sum(line in r.text for r in left) <= 1 and not any(f"a{i}@example.org" in r.text for i in range(8) for r in left)
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert len(packed) == 9 and len({r.sequence_id for r in packed}) == -(-sum(r.length for r in packed) // 4096)
+
+
+def test_one_copy_stays_whatever_the_ids_are(spark):
+    texts = [" ".join(f"word{i}x{k}" for k in range(30)) for i in range(3)]
+    rows = [(1, texts[0]), (1, texts[0]), (2, texts[1]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(r.text or "" for r in left) == ["", "", *texts]
