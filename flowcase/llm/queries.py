@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowcase.llm.fingerprints import compare_with_edits
+from flowcase.llm.hard_negatives import hard_negatives
+from flowcase.llm.importance import draw, feature_gains, weigh
 from flowcase.llm.language import fit_languages, identify_languages
 from flowcase.llm.line_dedup import dedup_lines
 from flowcase.llm.near_duplicates import near_duplicates
 from flowcase.llm.packing import pack, token_pieces
 from flowcase.llm.piece_codec import decode_pieces, encode_pieces
 from flowcase.llm.quality import fit_quality, score_quality
+from flowcase.llm.quality_rules import apply_rules
 from flowcase.llm.surrogates import with_surrogates
 from flowcase.llm.top_k import top_k
 from flowcase.llm.url_filter import ALLOW, BLOCK, Rule, fit_urls, host_and_path, judge_urls, matching_rule
@@ -115,3 +118,26 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: size of its set of three-word shingles and its group at a similarity of 0.85."""
     return near_duplicates(_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def training_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector and each of its five positives; a seventh of the labels is shifted."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding", "label")
+    shifted = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    found = hard_negatives(vectors.withColumn("label", shifted), F.col("vec_id") % 100 == 0)
+    return found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
+
+
+def ruled_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the counts that quality rules compare, and whether it is kept."""
+    judged = apply_rules(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.arrays_overlap("broken_rules", F.array(F.lit("few words"), F.lit("repeated words")))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         base.alias("base_failed"), "kept", "broken_rules")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its weight towards the benchmark's texts, and its rank in a draw of a tenth of the corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    gains = feature_gains(docs, _table(spark, folder, "benchmark").select("text"))
+    return draw(weigh(docs, gains).drop("text")).select("doc_id", "n_features", "weight", "score", "rank")

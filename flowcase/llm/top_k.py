@@ -67,11 +67,11 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, np.nda
             yield part["id"].to_numpy(np.int64), np.stack(part["vector"].to_list()).astype(np.int64)
 
 
-def integer_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int) -> DataFrame:
-    """(id, vector) with components floor(scale * x), of the rows whose id and vector are whole and finite."""
+def integer_vectors(rows: DataFrame, id_col: str, vector_col: str, scale: int, *more: Column) -> DataFrame:
+    """(id, vector, more...) with components floor(scale * x), of the rows whose id and vector are whole and finite."""
     wide = F.col(f"`{vector_col}`").cast("array<double>")
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
-    return rows.select(F.col(f"`{id_col}`").cast("long").alias("id"), wide.alias("vector")).where(
+    return rows.select(F.col(f"`{id_col}`").cast("long").alias("id"), wide.alias("vector"), *more).where(
         F.col("id").isNotNull() & F.col("vector").isNotNull() & ~F.exists("vector", bad)).withColumn(
         "vector", F.transform("vector", lambda x: F.floor(x * scale)))
 
