@@ -10,6 +10,8 @@ _INTEGER_TEXT = r"^-?[0-9]+\z"
 _BAD = "_bad_record"
 # A field wrapped in double quotes with no quote or comma inside.
 _WRAPPED_FIELD = r'(^|,)"([^",]*)"(?=,|\z)'
+# More fields than any record has, yet fewer than make the CSV parser fail the job.
+_MOST_FIELDS = 20_000
 
 
 def csv_fields(line: Column, stripped: Column, n: int) -> Column:
@@ -26,7 +28,7 @@ def csv_fields(line: Column, stripped: Column, n: int) -> Column:
     fast = F.struct(*[F.try_element_at(parts, F.lit(i + 1)).alias(names[i]) for i in range(n)],
                     F.when(F.size(parts) != n, line).alias(_BAD))
     ddl = ", ".join(f"`{name}` string" for name in names) + f", `{_BAD}` string"
-    parsed = F.from_csv(line, ddl, {
+    parsed = F.from_csv(_parseable(line), ddl, {
         "mode": "PERMISSIVE",
         "columnNameOfCorruptRecord": _BAD,
         "ignoreLeadingWhiteSpace": "false",
@@ -37,6 +39,18 @@ def csv_fields(line: Column, stripped: Column, n: int) -> Column:
     return F.when(~F.coalesce(stripped.contains('"'), F.lit(False)), fast).otherwise(parsed)
 
 
+def _parseable(line: Column) -> Column:
+    """The line, cut short if it has so many fields that the parser would give up.
+
+    What is left of such a line still has too many fields to be a record.
+    Commas inside quoted fields don't count, so a long text field stays whole.
+    """
+    unquoted = F.regexp_replace(F.replace(line, F.lit('""'), F.lit("")), r'(^|,)"[^"]*"(?=,|\z)', "$1")
+    fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit("")))
+    many = (F.length(line) > _MOST_FIELDS) & (fields > _MOST_FIELDS)
+    return F.when(many, F.substring_index(line, ",", _MOST_FIELDS)).otherwise(line)
+
+
 def strip_wrapping_quotes(line: Column) -> Column:
     """The line with the quotes around whole fields removed."""
     return F.regexp_replace(line, _WRAPPED_FIELD, "$1$2")

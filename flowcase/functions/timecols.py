@@ -4,8 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-# The first and last millisecond of the years 1 to 9999.
-FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+# From the first millisecond of year 1 to an hour before the end of year 9999,
+# so that windows of up to an hour end within the years that Python can hold.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_297_199_999
 
 
 def _col(c: Column | str) -> Column:
@@ -13,7 +14,7 @@ def _col(c: Column | str) -> Column:
 
 
 def epoch_ms_to_ts(ms: Column | str) -> Column:
-    """Epoch milliseconds to a timestamp; null outside the years 1 to 9999."""
+    """Epoch milliseconds to a timestamp; null before year 1 and from the last hour of year 9999 on."""
     return F.when(_col(ms).between(FIRST_MS, LAST_MS), F.timestamp_millis(_col(ms)))
 
 
