@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pyarrow as pa
@@ -25,6 +26,18 @@ def cut(frame: DataFrame) -> DataFrame:
     return frame.checkpoint(eager=True)
 
 
+def stored(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` once as compressed Parquet below the shared checkpoint folder and go on from there.
+
+    Takes less room than ``cut`` for whole texts.  The order of rows isn't kept,
+    and the table stays in the folder until that is cleared.
+    """
+    spark = frame.sparkSession
+    path = f"{checkpoint_root(spark)}/{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
+    frame.write.option("compression", "zstd").parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 def nested(frame: DataFrame, **named: str) -> DataFrame:
     """The whole input row as one struct column, beside the named key columns.
 

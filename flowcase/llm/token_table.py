@@ -42,13 +42,15 @@ class ChunkTable(dict):
         return b"".join(map(self.__getitem__, chunks))
 
 
-@functools.cache
+load_tokenizer = functools.cache(Tokenizer.from_file)
+
+
 def word_tokenizer(path: str) -> Callable[[str | None], bytes]:
     """Encoder for a tokenizer file whose tokens never span white space and which drops it.
 
-    The same function, with the chunks it knows, serves all tasks of a worker.
+    The chunks it knows go with it, so a task that makes its own leaves no memory behind.
     """
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = load_tokenizer(path)
     pieces = ChunkTable(lambda piece: id_bytes([token.id for token in tokenizer.model.tokenize(piece)]))
     special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
 
