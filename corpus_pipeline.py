@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowcase.llm.frames import ROW, cut, nested, unnested
+from flowcase.llm.frames import ROW, nested, stored, unnested
 from flowcase.llm.language import UNKNOWN, fit_languages, identify_languages
 from flowcase.llm.line_dedup import dedup_lines
 from flowcase.llm.near_duplicates import near_duplicates
@@ -37,7 +37,7 @@ def own_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of near-duplicates, whatever the rows' ids are."""
     # Stored, so that every row has the same number each time it is read.
-    rows = cut(nested(docs).withColumn("number", F.monotonically_increasing_id()))
+    rows = stored(nested(docs).withColumn("number", F.monotonically_increasing_id()))
     texts = rows.select("number", F.col(ROW).getField("text").alias("text"))
     repeated = near_duplicates(texts, "number").where("not kept").select("number")
     return unnested(rows.join(repeated, "number", "left_anti"), docs.columns, {})
@@ -66,5 +66,5 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the documents of a folder, each stored before the next one reads it."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES[:-1]:
-        docs = cut(stage(spark, docs, folder))
+        docs = stored(stage(spark, docs, folder))
     return STAGES[-1][1](spark, docs, folder)
