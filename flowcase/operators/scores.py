@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcase.functions import double_mean, total_score
@@ -47,3 +47,21 @@ def subject_score_stats(scores: DataFrame) -> DataFrame:
     t = total_score()
     return scores.groupBy("subject").agg(
         double_mean(t).alias("avg_total"), F.min(t).alias("min_total"), F.max(t).alias("max_total"))
+
+
+def subject_ranks(scores: DataFrame) -> DataFrame:
+    """Per student and subject: total score, its rank in the subject and the number of students ranked.
+
+    Equal totals share a rank, and the ranks after them are skipped.  Copies of a
+    row count once; rows without one of the scores don't count.  Ranks come from
+    the counts of the distinct totals, so no task holds all students of a subject.
+    """
+    total = F.round(F.col("class_score") + F.col("test_score"), 2)
+    ranked = scores.where("class_score is not null and test_score is not null").groupBy("student", "subject").agg(
+        F.max(total).alias("total_score"))
+    counts = ranked.groupBy("subject", "total_score").agg(F.count(F.lit(1)).alias("n"))
+    subject = Window.partitionBy("subject")
+    better = subject.orderBy(F.desc("total_score")).rowsBetween(Window.unboundedPreceding, -1)
+    places = counts.select("subject", "total_score", (F.coalesce(F.sum("n").over(better), F.lit(0)) + 1).alias("subject_rank"),
+                           F.sum("n").over(subject).alias("student_count"))
+    return ranked.join(places, ["subject", "total_score"]).select("student", "subject", "total_score", "subject_rank", "student_count")

@@ -7,10 +7,11 @@ the records' ``ts_ms``.  Each job's operators also run on a streaming feed; see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowcase.functions import epoch_ms_to_ts, ts_to_epoch_ms
+from flowcase.functions.timecols import FIRST_MS, floor_ts_us
 from flowcase.operators import feeds, stateful
 from flowcase.operators.sequence import DEFAULT_CHUNK_US, session_numbers
 from flowcase.operators.relational import split_by, tagged_union
@@ -24,6 +25,9 @@ SESSION_GAP_US = 5_000_000
 LATE_WINDOW_MS, LATE_STEP_MS, LATE_BUFFER_MS = 1_000, 10_000, 2_000
 USER_EVENT_WINDOW_MS, USER_EVENT_STEP_MS = 5_000, 5_000
 DELETE_REPEAT_MS = 10_000
+TICK_US = 5_000_000
+# Event times of the years 1 to 9998, whose windows can close within the years that Python can hold.
+EVENT_YEARS_MS = (FIRST_MS, 253_370_764_799_999)
 COUNT_LABEL = "audit"
 
 
@@ -297,6 +301,34 @@ def event_count_messages(counts: DataFrame) -> DataFrame:
                                      F.col("event_count").cast("string")).alias("value"))
 
 
+def publishing_ticks(rows: DataFrame) -> DataFrame:
+    """Per user, 5 s event-time window and tick: how many records are published at that tick.
+
+    Ticks are the multiples of 5 s.  A window closes at the first tick at least
+    two seconds after its end.  A record is published at the first tick after its
+    arrival, but not before its window closes.  Copies (same msg_no) count once.
+    """
+    step = F.lit(TICK_US)
+    timed = rows.where(F.col("ts_ms").between(*EVENT_YEARS_MS)).withColumn("w", F.window(epoch_ms_to_ts("ts_ms"), TUMBLE))
+    closes = F.ceil((F.unix_micros("w.end") + LATE_BUFFER_MS * 1000) / step) * step
+    tick = F.greatest(closes, floor_ts_us("arrival", TICK_US) + step)
+    return timed.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_name",
+                         F.timestamp_micros(tick).alias("published_at")).agg(F.count_distinct("msg_no").alias("added_count"))
+
+
+def numbered_revisions(ticks: DataFrame) -> DataFrame:
+    """Each tick of a window as a revision, from 0, with the window's records published so far."""
+    order = Window.partitionBy("window_start", "user_name").orderBy("published_at")
+    return ticks.select("window_start", "window_end", "user_name", (F.row_number().over(order) - 1).cast("bigint").alias("revision"),
+                        "published_at", "added_count", F.sum("added_count").over(order).alias("event_count"))
+
+
+def audit_window_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Topic records per user and 5 s event-time window: the count when the window closes, then a revision
+    for every tick at which late records change it."""
+    return numbered_revisions(publishing_ticks(topic_rows(spark, base)))
+
+
 def on_time_user_counts(rows: DataFrame) -> DataFrame:
     on_time = with_late_flag(rows, USER_EVENT_WINDOW_MS, USER_EVENT_STEP_MS).where(~F.col("is_late"))
     on_time = on_time.withColumn("event_time", epoch_ms_to_ts("ts_ms"))
@@ -362,6 +394,18 @@ def audit_user_activity_summary(spark: SparkSession, base: str) -> DataFrame:
         F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"))
 
 
+def trail_records(rows: DataFrame) -> DataFrame:
+    """Each record once, with its first and last arrival and how many messages brought it."""
+    return rows.groupBy(*feeds.AUDIT_COLUMNS).agg(
+        F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"),
+        F.count_distinct("msg_no").alias("receipt_count"))
+
+
+def audit_trail_table(spark: SparkSession, base: str) -> DataFrame:
+    """The audit trail of both channels, each record once however often it was sent or received."""
+    return trail_records(audit_rows(spark, base))
+
+
 # --- added reports ---------------------------------------------------------------------------
 
 def hourly_active_users(spark: SparkSession, base: str) -> DataFrame:

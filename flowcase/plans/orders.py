@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowcase.operators import baskets
 from flowcase.operators import orders as ops
 from flowcase.operators.relational import first_n, rename_columns, run_sql_over_views
 from flowcase.sources import read_table
@@ -202,6 +203,11 @@ def vendor_net_value(spark: SparkSession, base: str) -> DataFrame:
     return ops.vendor_net_value(_orders(spark, base), _vendors(spark, base), _discounts(spark, base))
 
 
+def products_bought_together(spark: SparkSession, base: str) -> DataFrame:
+    """Pairs of products that the same customers bought, and how far that exceeds chance."""
+    return baskets.products_bought_together(_orders(spark, base))
+
+
 # A user's query over the registered tables: orders and quantity per vendor,
 # with the number of distinct customers served.
 VENDOR_ACTIVITY_SPARK_SQL = """

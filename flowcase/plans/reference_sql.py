@@ -206,6 +206,20 @@ SELECT v.vendor, COUNT(*)::BIGINT AS order_count,
        {_sum_exact('o.quantity * o.rate * (1 - d.discount)')} AS net_value
 FROM sales_orders o JOIN product_discounts d ON o.product = d.product
 JOIN product_vendor v ON o.product = v.product GROUP BY v.vendor""",
+    "products_bought_together": """
+WITH bought AS (SELECT DISTINCT lower(trim(customer, ' ')) AS customer, product FROM sales_orders
+                WHERE customer IS NOT NULL AND product IS NOT NULL AND quantity > 0),
+buyers AS (SELECT product, COUNT(*) AS n FROM bought GROUP BY product),
+pairs AS (SELECT a.product AS pa, b.product AS pb, COUNT(*) AS both_n FROM bought a
+          JOIN bought b ON a.customer = b.customer AND a.product < b.product GROUP BY ALL)
+SELECT pa AS product_a, pb AS product_b, x.n::BIGINT AS customers_a, y.n::BIGINT AS customers_b, both_n::BIGINT AS customers_both,
+       both_n * (SELECT COUNT(DISTINCT customer) FROM bought) / (x.n * y.n)::DOUBLE AS lift
+FROM pairs JOIN buyers x ON x.product = pa JOIN buyers y ON y.product = pb""",
+    "student_subject_ranks": """
+WITH totals AS (SELECT DISTINCT student, subject, round(class_score + test_score, 2) AS total_score FROM student_scores
+                WHERE class_score IS NOT NULL AND test_score IS NOT NULL)
+SELECT *, RANK() OVER (PARTITION BY subject ORDER BY total_score DESC)::BIGINT AS subject_rank,
+       COUNT(*) OVER (PARTITION BY subject)::BIGINT AS student_count FROM totals""",
     "vendor_daily_value": f"""
 SELECT v.vendor, {_ORDER_DAY.replace('order_date', 'o.order_date')} AS order_day, COUNT(*)::BIGINT AS order_count,
        {_sum_exact('o.quantity * o.rate')} AS total_value
@@ -320,6 +334,22 @@ SELECT make_timestamp((ts_ms - (ts_ms % 5000)) * 1000) AS window_start,
        make_timestamp((ts_ms - (ts_ms % 5000) + 5000) * 1000) AS window_end,
        user_name, COUNT(*)::BIGINT AS event_count
 FROM topic_rows WHERE NOT {_late(5000, 5)} GROUP BY 1, 2, 3""",
+    "audit_trail_table": _AUDIT_WITH + """
+SELECT id, user_name, entity, operation, ts_ms, duration, change_count, MIN(arrival) AS first_arrival,
+       MAX(arrival) AS last_arrival, COUNT(DISTINCT msg_no)::BIGINT AS receipt_count
+FROM audit GROUP BY ALL""",
+    # A window [w, w + 5 s) closes at w + 10 s, the first multiple of 5 s at least 2 s after its end.
+    "audit_window_revisions": _with(_AUDIT_ROWS, """
+records AS (
+  SELECT DISTINCT msg_no, arrival, user_name, ts_ms - ((ts_ms % 5000) + 5000) % 5000 AS w
+  FROM topic_rows WHERE ts_ms BETWEEN -62135596800000 AND 253370764799999)""", """
+ticks AS (
+  SELECT w, user_name, greatest(w + 10000, (epoch_us(arrival) // 5000000 + 1) * 5000) AS tick, COUNT(*) AS added
+  FROM records GROUP BY ALL)""") + """
+SELECT make_timestamp(w * 1000) AS window_start, make_timestamp((w + 5000) * 1000) AS window_end, user_name,
+       (ROW_NUMBER() OVER win - 1)::BIGINT AS revision, make_timestamp(tick * 1000) AS published_at,
+       added::BIGINT AS added_count, (SUM(added) OVER win)::BIGINT AS event_count
+FROM ticks WINDOW win AS (PARTITION BY w, user_name ORDER BY tick)""",
     "audit_running_duration": _AUDIT_WITH + """
 SELECT msg_no, user_name, duration,
        SUM(duration) OVER (PARTITION BY user_name ORDER BY arrival, msg_no

@@ -49,6 +49,11 @@ def student_score_report(spark: SparkSession, base: str) -> DataFrame:
     return ops.top_student_by_subject(_scores(spark, base))
 
 
+def student_subject_ranks(spark: SparkSession, base: str) -> DataFrame:
+    """Every student's rank within each subject by total score."""
+    return ops.subject_ranks(_scores(spark, base))
+
+
 # Per-subject statistics as Spark SQL over the registered score table.
 SUBJECT_STATS_SPARK_SQL = """
 SELECT subject,
