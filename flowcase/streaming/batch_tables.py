@@ -5,7 +5,8 @@ running ahead closes windows early, and the last windows wait for later rows.
 Here each micro-batch is aggregated by itself and stored under its batch id, and
 the counts, sums, least and greatest values of all batches are merged on reading.
 Every row counts as soon as its batch is stored, the engine keeps no state, and a
-replayed batch replaces its own folder.
+replayed batch replaces its own folder.  Windowed rows are stored by hour, and
+small folders are merged (see ``window_store``).
 """
 
 from __future__ import annotations
@@ -17,10 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flowcase.streaming.window_store import LAST_BATCH, WindowStore, folders, hour_of
+
 #: How each value column is merged across batches; all other columns of a table are its keys.
 MERGES = {
     "event_count": F.sum, "change_sum": F.sum, "total_duration": F.sum,
     "min_ts_ms": F.min, "max_ts_ms": F.max, "first_arrival_ms": F.min, "first_arrived": F.min,
+    "revision": F.max, "published_count": F.max, LAST_BATCH: F.max,
 }
 
 
@@ -35,20 +39,20 @@ def for_each_batch(rows: DataFrame, write: Callable[[DataFrame, int], None], che
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def merged(parts: DataFrame, *more: Column) -> DataFrame:
+def merged(parts: DataFrame) -> DataFrame:
     """One row per key from the rows that batches stored for it."""
     keys = [c for c in parts.columns if c not in MERGES and c != "batch"]
-    values = [MERGES[c](c).alias(c) for c in parts.columns if c in MERGES]
-    return parts.groupBy(*keys).agg(*values, *more)
+    return parts.groupBy(*keys).agg(*(MERGES[c](c).alias(c) for c in parts.columns if c in MERGES))
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
     """The rows of a table written by ``start_table``, over all batches so far."""
-    return merged(spark.read.parquet(table))
+    return WindowStore(table, merged).read(spark).drop(LAST_BATCH)
 
 
 def start_table(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], table: str, checkpoint: str, *,
                 publish: Callable[[DataFrame, int], None] | None = None,
+                merge: Callable[[DataFrame], DataFrame] = merged, merge_every: int = 50,
                 trigger: dict | None = None) -> StreamingQuery:
     """Keep ``aggregate`` of a stream's rows, windowed by ``window_start``, in a table for ``read_merged``.
 
@@ -56,44 +60,51 @@ def start_table(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame], ta
     that the batch added to.  A window that later batches add to is published
     again, so its last message holds its total.
     """
+    store = WindowStore(table, merge, merge_every)
+    store.create(rows.sparkSession, aggregate(rows).schema)
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, folder = batch.sparkSession, batch_folder(table, batch_id)
-        aggregate(batch).write.mode("overwrite").parquet(folder)
+        touched = store.add(aggregate(batch), batch_id)
         if publish:
-            start = F.unix_micros("window_start")
-            low, high = spark.read.parquet(folder).agg(F.min(start), F.max(start)).first()
-            # Bounds on the window let the scan skip the batches of other times.
-            stored = spark.read.parquet(table).where((F.col("batch") <= batch_id) & F.col("window_start").between(
-                F.timestamp_micros(F.lit(low).cast("long")), F.timestamp_micros(F.lit(high).cast("long"))))
-            totals = merged(stored, F.max("batch").alias("last_batch"))
-            publish(totals.where(F.col("last_batch") == batch_id).drop("last_batch"), batch_id)
+            totals = store.read(batch.sparkSession, touched, batch_id)
+            publish(totals.where(F.col(LAST_BATCH) == batch_id).drop(LAST_BATCH), batch_id)
 
     return for_each_batch(rows, write_batch, checkpoint, trigger)
 
 
-def read_sessions(spark: SparkSession, table: str) -> DataFrame:
-    """Sessions of a table that stores each batch's own sessions, joined where batches meet.
+def joined_sessions(parts: DataFrame, *within: Column) -> DataFrame:
+    """Sessions of several batches, joined where they meet (and agree on ``within``).
 
     ``window_end`` is a session's last row plus the gap, so a session that starts
     no later than an earlier one ends goes on with it.
     """
-    parts = spark.read.parquet(table)
-    order = Window.partitionBy("user_name").orderBy("window_start", "window_end", "batch")
+    parts = parts.withColumn("within", F.struct(F.lit(0), *within))
+    order = Window.partitionBy("user_name", "within").orderBy("window_start", "window_end", LAST_BATCH)
     reach = F.max("window_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     opens = parts.withColumn("opens", F.when(F.col("window_start") <= reach, 0).otherwise(1))
     numbered = opens.withColumn("session", F.sum("opens").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("user_name", "session").agg(
+    return numbered.groupBy("user_name", "within", "session").agg(
         F.min("window_start").alias("window_start"), F.max("window_end").alias("window_end"),
-        *[MERGES[c](c).alias(c) for c in ("event_count", "min_ts_ms", "max_ts_ms")]).drop("session")
+        *[MERGES[c](c).alias(c) for c in ("event_count", "min_ts_ms", "max_ts_ms", LAST_BATCH)]).select(
+        [c for c in parts.columns if c != "within"])
+
+
+def hourly_sessions(parts: DataFrame) -> DataFrame:
+    """Sessions joined only with those that start in the same hour, so that each stays in its part of a store."""
+    return joined_sessions(parts, hour_of("window_start"))
+
+
+def read_sessions(spark: SparkSession, table: str) -> DataFrame:
+    """Sessions of a table that stores each batch's own sessions, joined where batches and hours meet."""
+    return joined_sessions(WindowStore(table, hourly_sessions).read(spark)).drop(LAST_BATCH)
 
 
 # --- totals by key, with snapshots ------------------------------------------------------
 
 def _last_snapshot(spark: SparkSession, table: str, before: int | None = None) -> int | None:
     """Number of the newest complete snapshot, older than batch ``before`` if given."""
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(table, "snapshots", "upto=*", "_SUCCESS"))
-    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-    numbers = [int(status.getPath().getParent().getName().split("=")[1]) for status in found]
+    found = folders(spark, os.path.join(table, "snapshots", "upto=*", "_SUCCESS"))
+    numbers = [int(path.split("/")[-2].split("=")[1]) for path in found]
     return max((n for n in numbers if before is None or n < before), default=None)
 
 

@@ -26,7 +26,8 @@ from flowcase.plans import audit as audit_plans
 from flowcase.plans import browser as browser_plans
 from flowcase.sinks.messages import to_messages
 from flowcase.streaming import stateful
-from flowcase.streaming.batch_tables import batch_folder, for_each_batch, start_table, start_totals
+from flowcase.streaming.batch_tables import batch_folder, for_each_batch, hourly_sessions, merged, start_table, start_totals
+from flowcase.streaming.window_store import LAST_BATCH, WindowStore, hour_of
 
 
 def _write(df: DataFrame, out: str, checkpoint: str, *, fmt: str = "parquet", mode: str = "append",
@@ -141,7 +142,7 @@ def start_sliding_summary(feed: DataFrame, out: str, checkpoint: str,
         "sliding": start_table(rows, audit_plans.sliding_summary, _out(out, "sliding"),
                                _ckpt(checkpoint, "sliding"), trigger=trigger),
         "sessions": start_table(rows, audit_plans.user_sessions, _out(out, "sessions"),
-                                _ckpt(checkpoint, "sessions"), trigger=trigger),
+                                _ckpt(checkpoint, "sessions"), merge=hourly_sessions, trigger=trigger),
     }
 
 
@@ -177,6 +178,65 @@ def start_event_time_counts(feed: DataFrame, out: str, checkpoint: str, *, topic
     }
 
 
+def start_window_revisions(feed: DataFrame, out: str, checkpoint: str, *, topic: str | None = None,
+                           bootstrap_servers: str | None = None, message_format: str = "kafka",
+                           trigger: dict | None = None) -> StreamingQuery:
+    """Correcting event-time job: each user's 5 s window count once when the window closes, then a numbered
+    revision for every tick at which late records change it (see ``audit_window_revisions``).
+
+    The clock is the latest arrival received, so an event time that is ahead
+    closes no window early, and the last windows are published when the feed goes
+    on.  Records that land after their tick was published go to the next one.
+    Rows go to ``out/revisions`` and, keyed by window, user and revision, to the
+    topic (or ``out/messages``); a replayed batch gives the same rows again.
+    """
+    rows = _topic_rows(feed).select("msg_no", "arrival", "user_name", "ts_ms").dropDuplicates(["msg_no"])
+    store = WindowStore(_out(out, "published"), merged)
+    last = ["window_start", "user_name", "revision", F.col("event_count").alias("published_count")]
+    ticks = audit_plans.publishing_ticks(rows).schema
+    store.create(rows.sparkSession, audit_plans.numbered_revisions(rows.sparkSession.createDataFrame([], ticks)).select(last).schema)
+    write = _publisher(_out(out, "messages"), message_format, topic, bootstrap_servers)
+    step, folder = F.lit(audit_plans.TICK_US), lambda part, batch_id: batch_folder(_out(out, part), batch_id)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # read twice, and each read would remove copies anew
+        try:
+            publish_due(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def publish_due(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        landed, before, waiting = audit_plans.publishing_ticks(batch), 0, spark.createDataFrame([], ticks)
+        if batch_id:
+            before = spark.read.parquet(folder("clock", batch_id - 1)).first()[0]
+            waiting = spark.read.parquet(folder("waiting", batch_id - 1))
+        clock = max(before, batch.agg(F.max(F.unix_micros("arrival"))).first()[0] or 0)
+        spark.createDataFrame([(clock,)], "clock_us long").write.mode("overwrite").parquet(folder("clock", batch_id))
+        next_tick = F.timestamp_micros(F.floor(F.lit(before) / step) * step + step)
+        landed = landed.withColumn("published_at", F.greatest("published_at", next_tick))
+        keys = [c for c in landed.columns if c != "added_count"]
+        waiting = waiting.unionByName(landed).groupBy(keys).agg(F.sum("added_count").alias("added_count"))
+        due = F.unix_micros("published_at") <= clock
+        waiting.where(~due).write.mode("overwrite").parquet(folder("waiting", batch_id))
+
+        ready = waiting.where(due)
+        hours = [row[0] for row in ready.select(hour_of("window_start")).distinct().collect()]
+        known = store.read(spark, hours, batch_id - 1).select(
+            F.col("window_start").alias("w"), F.col("user_name").alias("u"), (F.col("revision") + 1).alias("r"),
+            F.col("published_count").alias("n"))
+        new = audit_plans.numbered_revisions(ready)
+        same = (F.col("window_start") == F.col("w")) & F.col("user_name").eqNullSafe(F.col("u"))
+        revised = new.join(known, same, "left").withColumn("revision", F.col("revision") + F.coalesce("r", F.lit(0))).withColumn(
+            "event_count", F.col("event_count") + F.coalesce("n", F.lit(0))).select(new.columns)
+        revised.write.mode("overwrite").parquet(folder("revisions", batch_id))
+        revised = spark.read.schema(revised.schema).parquet(folder("revisions", batch_id))
+        store.add(merged(revised.select(*last)), batch_id)
+        write(to_messages(revised, F.to_json(F.struct(*new.columns)), F.to_json(F.struct("window_start", "user_name", "revision"))), batch_id)
+
+    return for_each_batch(rows, write_batch, checkpoint, trigger)
+
+
 def start_event_time_user_counts(feed: DataFrame, out: str, checkpoint: str,
                                  trigger: dict | None = None, view: str = "audit_topic_events") -> StreamingQuery:
     """Topic event-time job: on-time records per user and 5 s event-time window; late records drop."""
@@ -206,21 +266,19 @@ def start_window_join(file_feed: DataFrame, topic_feed: DataFrame, out: str, che
                       trigger: dict | None = None) -> StreamingQuery:
     """Window join job: pairs of file and topic records of one user in one 5 s arrival window.
 
-    The records of each batch are kept in ``out/records`` and joined with those
-    kept before, whenever they landed; the new pairs go to ``out/pairs``.
+    The records are kept in ``out/records`` by the hour of their window.  Those of
+    a batch are joined with the ones of the same hours, whenever they landed; the
+    new pairs go to ``out/pairs``.
     """
     columns = ["channel", "arrival", "user_name", "msg_no"]
     rows = _file_rows(file_feed).select(columns).unionByName(_topic_rows(topic_feed).select(columns))
-    records = _out(out, "records")
+    rows = rows.withColumn("window_start", F.window("arrival", audit_plans.TUMBLE).start)
+    store = WindowStore(_out(out, "records"), merge=lambda records: records)
+    store.create(rows.sparkSession, rows.schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, folder = batch.sparkSession, batch_folder(records, batch_id)
-        batch.write.mode("overwrite").parquet(folder)
-        low, high = spark.read.parquet(folder).agg(F.min(F.unix_micros("arrival")), F.max(F.unix_micros("arrival"))).first()
-        near = [F.timestamp_micros(F.lit(t).cast("long")) + F.expr(f"INTERVAL {audit_plans.TUMBLE}") * side
-                for t, side in ((low, -1), (high, 1))]
-        kept = spark.read.parquet(records).where((F.col("batch") <= batch_id) & F.col("arrival").between(*near))
-        new, old = kept.where(F.col("batch") == batch_id), kept.where(F.col("batch") < batch_id)
+        kept = store.read(batch.sparkSession, store.add(batch, batch_id), batch_id)
+        new, old = kept.where(F.col(LAST_BATCH) == batch_id), kept.where(F.col(LAST_BATCH) < batch_id)
         pairs = audit_plans.window_join(feeds.channel(new, "file"), feeds.channel(kept, "topic")).unionByName(
             audit_plans.window_join(feeds.channel(old, "file"), feeds.channel(new, "topic")))
         pairs.write.mode("overwrite").parquet(batch_folder(_out(out, "pairs"), batch_id))
@@ -229,17 +287,19 @@ def start_window_join(file_feed: DataFrame, topic_feed: DataFrame, out: str, che
 
 
 def start_running_duration(feed: DataFrame, out: str, checkpoint: str,
-                           trigger: dict | None = None) -> StreamingQuery:
+                           trigger: dict | None = None,
+                           forget_after: str | None = None) -> StreamingQuery:
     """Keyed job: running duration per user, one row per file record, across batches."""
     rows = _file_rows(feed).where(F.col("user_name").isNotNull())
-    return _write(stateful.running_total_stream(rows), out, checkpoint, trigger=trigger)
+    return _write(stateful.running_total_stream(rows, forget_after=forget_after), out, checkpoint, trigger=trigger)
 
 
 def start_customer_changelog(feed: DataFrame, out: str, checkpoint: str,
-                             trigger: dict | None = None) -> StreamingQuery:
+                             trigger: dict | None = None,
+                           forget_after: str | None = None) -> StreamingQuery:
     """Continuous-aggregate job: per-user Customer count and duration as retract and add rows."""
     rows = audit_plans.customer_rows(_topic_rows(feed))
-    return _write(stateful.retract_changelog_stream(rows), out, checkpoint, trigger=trigger)
+    return _write(stateful.retract_changelog_stream(rows, forget_after=forget_after), out, checkpoint, trigger=trigger)
 
 
 def start_customer_totals(feed: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -250,20 +310,22 @@ def start_customer_totals(feed: DataFrame, out: str, checkpoint: str, trigger: d
 
 
 def start_delete_alerts(feed: DataFrame, out: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+                        trigger: dict | None = None,
+                        forget_after: str | None = None) -> StreamingQuery:
     """Alert job: a user's Delete less than 10 s after their previous Delete."""
     deletes = audit_plans.delete_rows(_file_rows(feed))
-    return _write(stateful.repeat_alerts_stream(deletes, audit_plans.DELETE_REPEAT_MS), out, checkpoint,
+    return _write(stateful.repeat_alerts_stream(deletes, audit_plans.DELETE_REPEAT_MS, forget_after=forget_after), out, checkpoint,
                   trigger=trigger)
 
 
 def start_browser_jobs(feed: DataFrame, out: str, checkpoint: str,
-                       trigger: dict | None = None) -> dict[str, StreamingQuery]:
+                       trigger: dict | None = None,
+                       forget_after: str | None = None) -> dict[str, StreamingQuery]:
     """Clickstream job: action durations per event (``out/durations``) and per-user action counts
     in 10 s windows (``out/counts``)."""
     rows = feeds.decode_browser(feed)
     durations = stateful.action_durations_stream(
-        rows.where(F.col("user_name").isNotNull() & F.col("action").isNotNull()))
+        rows.where(F.col("user_name").isNotNull() & F.col("action").isNotNull()), forget_after=forget_after)
     return {
         "durations": _write(durations, _out(out, "durations"), _ckpt(checkpoint, "durations"), trigger=trigger),
         "counts": start_table(rows, browser_plans.user_action_counts, _out(out, "counts"),

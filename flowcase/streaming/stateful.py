@@ -5,14 +5,19 @@ update-mode aggregation emits once per key per micro-batch rather than once per
 record.  These operators keep a small state per key with
 ``applyInPandasWithState``: each micro-batch's rows of a key are sorted by
 arrival, scanned with the state as the starting point, and the state is saved
-for the next batch.  Across batches, order is arrival order.  A key's rows of
+for the next batch.  Across batches, order is that of landing; where files can
+land out of order, put ``landing.start_in_order`` before these.  A key's rows of
 one micro-batch are handled in one task, so the batch size (files or offsets
 per trigger) bounds that task.
+
+With ``forget_after`` (such as "30 days"), the state of a key is dropped once the
+feed has gone on for that long without it, and its next row finds none.  Rows
+that land later than that are dropped too, since their state may be gone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -28,8 +33,28 @@ def _batch(pdfs: Iterator[pd.DataFrame]) -> pd.DataFrame:
     return pdf.sort_values(ORDER, kind="mergesort", na_position="first").reset_index(drop=True)
 
 
+def _keyed(rows: DataFrame, key: str, step: Callable, schema: T.StructType, state_schema: T.StructType,
+           forget_after: str | None) -> DataFrame:
+    """Run ``step`` over each key's rows and state."""
+    if not forget_after:
+        return rows.groupBy(key).applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+
+    def forgetful(k: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        pdfs = list(pdfs)
+        yield from step(k, iter(pdfs), state)
+        if state.exists:
+            last = max(int(pdf["arrival"].max().timestamp() * 1000) for pdf in pdfs)
+            state.setTimeoutTimestamp(max(last, state.getCurrentWatermarkMs()) + 1)
+
+    return rows.withWatermark("arrival", forget_after).groupBy(key).applyInPandasWithState(
+        forgetful, schema, state_schema, "append", GroupStateTimeout.EventTimeTimeout)
+
+
 def running_total_stream(rows: DataFrame, value: str = "duration", key: str = "user_name",
-                         out: str = "running_duration") -> DataFrame:
+                         out: str = "running_duration", forget_after: str | None = None) -> DataFrame:
     """Stream form of ``operators.stateful.running_total``."""
     schema = T.StructType([T.StructField("msg_no", T.LongType()), T.StructField(key, T.StringType()),
                            T.StructField(value, T.IntegerType()), T.StructField(out, T.LongType())])
@@ -42,11 +67,11 @@ def running_total_stream(rows: DataFrame, value: str = "duration", key: str = "u
         state.update((int(run.iloc[-1]),))
         yield pd.DataFrame({"msg_no": pdf["msg_no"], key: pdf[key], value: pdf[value], out: run})
 
-    return (rows.select(*ORDER, key, value).groupBy(key)
-            .applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout))
+    return _keyed(rows.select(*ORDER, key, value), key, step, schema, state_schema, forget_after)
 
 
-def retract_changelog_stream(rows: DataFrame, value: str = "duration", key: str = "user_name") -> DataFrame:
+def retract_changelog_stream(rows: DataFrame, value: str = "duration", key: str = "user_name",
+                             forget_after: str | None = None) -> DataFrame:
     """Stream form of ``operators.stateful.retract_changelog``."""
     schema = T.StructType([
         T.StructField("seq", T.LongType()), T.StructField("step", T.IntegerType()),
@@ -69,11 +94,11 @@ def retract_changelog_stream(rows: DataFrame, value: str = "duration", key: str
         out["step"] = out["step"].astype("int32")
         yield out
 
-    return (rows.select(*ORDER, key, value).groupBy(key)
-            .applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout))
+    return _keyed(rows.select(*ORDER, key, value), key, step, schema, state_schema, forget_after)
 
 
-def repeat_alerts_stream(events: DataFrame, threshold_ms: int = 10_000, key: str = "user_name") -> DataFrame:
+def repeat_alerts_stream(events: DataFrame, threshold_ms: int = 10_000, key: str = "user_name",
+                         forget_after: str | None = None) -> DataFrame:
     """Stream form of ``operators.stateful.repeat_alerts``."""
     schema = T.StructType([T.StructField("msg_no", T.LongType()), T.StructField(key, T.StringType()),
                            T.StructField("gap_ms", T.LongType())])
@@ -91,12 +116,12 @@ def repeat_alerts_stream(events: DataFrame, threshold_ms: int = 10_000, key: str
         yield pd.DataFrame({"msg_no": pdf["msg_no"][hit], key: pdf[key][hit],
                             "gap_ms": gap[hit].astype("int64")})
 
-    return (events.select(*ORDER, key, "ts_ms").groupBy(key)
-            .applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout))
+    return _keyed(events.select(*ORDER, key, "ts_ms"), key, step, schema, state_schema, forget_after)
 
 
 def action_durations_stream(events: DataFrame, key: str = "user_name", start_action: str = "Login",
-                            end_action: str = "Logout", no_action: str = "None") -> DataFrame:
+                            end_action: str = "Logout", no_action: str = "None",
+                            forget_after: str | None = None) -> DataFrame:
     """Stream form of ``operators.stateful.action_durations``; an end action removes the state."""
     schema = T.StructType([T.StructField("msg_no", T.LongType()), T.StructField(key, T.StringType()),
                            T.StructField("prev_action", T.StringType()), T.StructField("duration_ms", T.LongType())])
@@ -118,5 +143,4 @@ def action_durations_stream(events: DataFrame, key: str = "user_name", start_act
         yield pd.DataFrame({"msg_no": pdf["msg_no"], key: pdf[key],
                             "prev_action": prev_action.where(~reset, no_action), "duration_ms": duration})
 
-    return (events.select(*ORDER, key, "action", "ts_ms").groupBy(key)
-            .applyInPandasWithState(step, schema, state_schema, "append", GroupStateTimeout.NoTimeout))
+    return _keyed(events.select(*ORDER, key, "action", "ts_ms"), key, step, schema, state_schema, forget_after)
