@@ -5,12 +5,11 @@ its least and its greatest hash, so half the hash evaluations fill a signature.
 Bands of signature values put similar documents into common buckets.
 
 1. Documents with the same shingle set collapse into one class.
-2. In every bucket, each class is compared with the bucket's least one.  That
-   needs one pair per member, not all pairs, and joins nearly every group.
-3. Buckets whose members are still in several components get further centres,
-   each the least member outside the first component.  That joins large families
-   of loosely alike texts, again with one pair per member.
-4. In the buckets that are left, a prefix filter over the shingles, rarest first, names the few pairs
+2. In every bucket, each class is compared with a few central ones: the least by
+   id and by several hashes of it.  That needs a few pairs per member, not all
+   pairs, and joins nearly every group, also large families of loosely alike texts.
+3. What is left are buckets whose members are still in several components.
+   There, a prefix filter over the shingles, rarest first, names the few pairs
    that can still be similar, and those are compared too.
 
 Every link is confirmed on the full shingle sets.
@@ -32,7 +31,7 @@ from flowcase.llm.words import GOLDEN, WordHashes, mix, shingles
 
 #: Chance that a pair at the similarity limit meets in no bucket.
 MISSED = 1e-7
-#: Further centres that a mixed bucket gets, one after the other.
+#: Classes of a bucket that all its others are compared with.
 CENTRES = 4
 #: Slots that ids are hashed to, to leave out most texts that no other resembles; bounds a broadcast table.
 SLOTS = 1 << 20
@@ -112,23 +111,6 @@ def _placed(met: DataFrame, found: DataFrame) -> DataFrame:
     return met.select("bucket", "id", "n").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
-def _next_stars(met: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of a mixed bucket's next centre and the members in other components."""
-    placed = _placed(met, found)
-    first = placed.groupBy("bucket").agg(F.min("component").alias("first"), F.max("component").alias("last"))
-    mixed = join_summary(placed, first.where("first != last").drop("last"), "bucket")
-    centre = mixed.where("component != first").groupBy("bucket").agg(F.min(F.struct("id", "n", "component")).alias("centre"))
-    size = F.least("n", "centre.n")
-    return join_summary(mixed, centre, "bucket").where(
-        (F.col("component") != F.col("centre.component")) & _reaches(size, F.col("n"), F.col("centre.n"), percent)).select(
-        F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")).distinct()
-
-
-def _with_links(found: DataFrame, links: DataFrame) -> DataFrame:
-    """Components after more links between their members."""
-    return components(links.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
-
-
 def _rest(met: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of mixed buckets that are in different components and may still be similar.
 
@@ -178,24 +160,22 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .agg(F.min(F.struct("id", "n", "buckets")).alias("first")).select("digest", "first.*"))
 
     members = classes.select("id", "n", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.min(F.struct("id", "n")).alias("least"), F.count("*").alias("size"))
+    # The orders are the same in all buckets, so a family that shares many buckets has the same centres in each.
+    orders = ["id", *(F.xxhash64("id", F.lit(k)) for k in range(1, CENTRES))]
+    centres = F.array_distinct(F.array(*(F.min_by(F.struct("id", "n"), order) for order in orders)))
+    buckets = members.groupBy("bucket").agg(centres.alias("centres"), F.count("*").alias("size"))
     met = cut(join_summary(members, buckets.where("size > 1"), "bucket"))
     wanted, slot = met.select("id").distinct(), F.pmod(F.xxhash64("id"), F.lit(SLOTS)).alias("slot")
     likely = docs.select("*", slot).join(F.broadcast(wanted.select(slot).distinct()), "slot", "left_semi").drop("slot")
     sets = cut(_shingle_sets(likely.join(wanted, "id", "left_semi"), shingle_words))
 
-    size = F.least("n", "least.n")
-    stars = met.where((F.col("id") != F.col("least.id")) & _reaches(size, F.col("n"), F.col("least.n"), percent))
-    links = _confirmed(stars.select(F.col("id").alias("a"), F.col("least.id").alias("b")).distinct(), sets, percent)
+    stars = met.select("id", "n", F.explode("centres").alias("centre")).where(
+        (F.col("id") != F.col("centre.id")) & _reaches(F.least("n", "centre.n"), F.col("n"), F.col("centre.n"), percent))
+    links = _confirmed(stars.select(F.greatest("id", "centre.id").alias("a"), F.least("id", "centre.id").alias("b")).distinct(), sets, percent)
     found = components(links)
-    for _ in range(CENTRES):
-        more = cut(_confirmed(_next_stars(met, found, percent), sets, percent))
-        if more.isEmpty():
-            break
-        found = _with_links(found, more)
     more = cut(_confirmed(_rest(met, found, sets, percent), sets, percent))
     if not more.isEmpty():
-        found = _with_links(found, more)
+        found = components(more.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
     named = classes.select("digest", "id").join(found, "id", "left").select(
         "digest", F.coalesce("component", "id").alias("component_id"))
