@@ -32,7 +32,7 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 def gram_counts(text: str | None) -> np.ndarray | None:
     """Counts of the hashed three-byte runs of the text's words; None if it has no letters."""
     words = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not words:
+    if not any(map(str.isalpha, words)):
         return None
     data = np.frombuffer(f" {words} ".encode(), np.uint8).astype(np.uint32)
     grams = (data[:-2] << np.uint32(16)) | (data[1:-1] << np.uint32(8)) | data[2:]

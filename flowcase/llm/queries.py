@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,8 +66,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_key() -> str:
-    """The secret in SURROGATE_KEY; set it wherever surrogates must not be guessed."""
-    return os.environ.get("SURROGATE_KEY", "corpus")
+    """The secret in SURROGATE_KEY, or a new one that nobody knows.
+
+    Set it where several runs must give a value the same surrogate.
+    """
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(32)
 
 
 def without_personal_data(spark: SparkSession, folder: str) -> DataFrame:

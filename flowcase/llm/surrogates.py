@@ -30,14 +30,16 @@ DIGITS = "0123456789"
 VOWELS = "aeiou"
 CONSONANTS = "bcdfghjklmnpqrstvwxyz"
 
-#: Titles that announce a name, and the gender that they tell.
-TITLES = {"Mr": "male", "Herr": "male", "Monsieur": "male", "Señor": "male",
-          "Mrs": "female", "Ms": "female", "Miss": "female", "Frau": "female", "Madame": "female", "Señora": "female",
-          "Dr": None, "Prof": None}
+#: Titles that announce a name.
+TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "M.", "Monsieur", "Mme", "Madame", "Mlle",
+          "Sr", "Señor", "Sra", "Señora", "Srta"]
+#: Small words within a name.
+PARTICLES = "da de del den der di du la las le los van von y".split()
 
-TITLE = rf"(?:{'|'.join(TITLES)})\b\.?"
-#: A word that can be part of a name: capitalised, or in a script without capitals.
-NAME = rf"(?!{TITLE})[^\W\d_a-zß-öø-ÿœ][^\W\d_]+"
+TITLE = rf"(?:(?:{'|'.join(t for t in TITLES if t != 'M.')})\b\.?|M\.)"
+CAPITALISED = r"[^\W\d_a-zß-öø-ÿœ][^\W\d_]+"
+#: A word that can be part of a name: capitalised, or in a script without capitals; also O'Brien and Jean-Pierre.
+NAME = rf"(?!{TITLE})(?:[DO]['’])?{CAPITALISED}(?:-{CAPITALISED})*"
 
 #: Signs between the groups of a phone number.
 GAP = r"[ \xa0\u202f./()\u2010-\u2013-]"
@@ -64,10 +66,14 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
     "phone": rf"[+(\d](?<![\w+].)(?:{'|'.join(PHONES)})(?!\d)",
     "number": r"(?<![\w.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{3}-\d{2}-\d{4})(?![\w-]|\.\d)",
-    "person": rf"\b{TITLE}(?: {TITLE})*(?: {NAME}){{1,3}}",
+    "iban": r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?(?!\w)",
+    "ipv6": r"(?<![\w:.])(?=[a-fA-F:]*\d)(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}|(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6})(?![\w:])",
+    # Keys with a known start: AKIA..., sk_live_..., ghp_..., xoxb-...
+    "api key": r"(?<![\w-])(?:AKIA[\dA-Z]{16}|(?:[sp]k|gh[oprsu]|xox[abprs])[_-][\w-]{16,})(?![\w-])",
+    "person": rf"\b{TITLE}(?: {TITLE})*(?:(?: (?:{'|'.join(PARTICLES)})\b){{0,3}} {NAME}){{1,3}}",
 }
 #: A pattern is tried on texts that hold one of its signs.
-SIGNS = {"email": ["@"], "person": list(TITLES)}
+SIGNS = {"email": ["@"], "ipv6": [":"], "api key": ["AKIA", "k_", "k-", "gh", "xox"], "person": TITLES}
 ENTITY = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 NAMES = re.compile(rf"(?<![^\W\d_]){NAME}")
 
@@ -156,19 +162,33 @@ def surrogate(kind: str, text: str, key: bytes) -> str:
         new = _digits(text[:-1], key)
         offset = int(digits[-1]) - _luhn(digits[:-1])  # a valid card number stays valid
         return new + str((_luhn(re.sub(r"\D", "", new)) + offset) % 10)
+    if kind == "iban":  # the country stays
+        return text[:2] + same_format(text[2:], key)
+    if kind == "ipv6":
+        return same_format(text, key, lambda c: "0123456789abcdef" if c != ":" else c)
+    if kind == "api key":
+        start = re.match(r"AKIA|\w+?[_-](?:live_|test_)?", text)[0]
+        return start + same_format(text[len(start):], key)
     titles, names = _titles_and_names(text)
-    gender = next(filter(None, (TITLES[title.rstrip(".")] for title in titles)), None)
-    for i, name in enumerate(names):
-        names[i] = same_format(name, key)
-        for group, given in GIVEN.items():
-            if i == 0 and len(names) > 1 and name in given and gender in (None, group):
-                names[i] = given[permute(given.index(name), len(given), key)]
-    return " ".join([*titles, *names])
+    return " ".join([*titles, *(_other_name(name, key) for name in names)])
+
+
+def _other_name(name: str, key: bytes) -> str:
+    """Another name: listed given names trade places within their list, all others among themselves."""
+    if name in PARTICLES:
+        return name
+    for given in GIVEN.values():
+        if name in given:
+            return given[permute(given.index(name), len(given), key)]
+    name = same_format(name, key)
+    while any(name in given for given in GIVEN.values()):  # taken by the listed names
+        name = same_format(name, key)
+    return name
 
 
 def _titles_and_names(text: str) -> tuple[list[str], list[str]]:
     words = text.split(" ")
-    n = sum(word.rstrip(".") in TITLES for word in words)
+    n = sum(word in TITLES or word.rstrip(".") in TITLES for word in words)
     return words[:n], words[n:]
 
 
@@ -227,11 +247,12 @@ def replace_entities(text: str, replace: Callable[[str, str], str]) -> tuple[str
 def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with personal data in the text replaced, and ``entities``: kind, start and length of each surrogate.
 
-    Finds e-mail and IP addresses, phone, card and identity numbers, hexadecimal
-    secrets and names after a title, with all other mentions of those names in
-    the text.  Capitalised words right after a name count as part of it.  Whoever has ``key`` can tell which
-    surrogate a value gets, so keep it secret and use one key for texts that
-    belong together.  A null text stays null, without entities.  An input column
+    Finds e-mail and IP addresses, phone, card, account and identity numbers,
+    hexadecimal secrets, keys with a known start, and names after a title, with
+    all other mentions of those names in the text.  Names that no title announces
+    stay.  Capitalised words right after a name count as part of it.  Whoever has
+    ``key`` can tell which surrogate a value gets, so keep it secret and use one
+    key for texts that belong together.  A null text stays null, without entities.  An input column
     named ``entities`` is replaced.
     """
     secret = hashlib.blake2b(key.encode()).digest()

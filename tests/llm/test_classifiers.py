@@ -97,3 +97,9 @@ def test_document_quality_uses_the_stated_length(spark, tmp_path):
     docs.selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
     scores = {r.doc_id: r.score for r in document_quality(spark, str(tmp_path)).collect()}
     assert max(scores[i] for i in range(0, 200, 2)) < min(scores[i] for i in range(1, 200, 2))
+
+
+def test_digits_and_signs_are_not_letters():
+    from flowcase.llm.language import gram_counts
+    assert all(gram_counts(text) is None for text in (None, "", "12 ...", "½ ² ①", "_"))
+    assert gram_counts("½ a") is not None
