@@ -11,6 +11,7 @@ stopped.
 
 Jobs: decode-audit, decode-browser, window-counts-to-files, user-window-counts,
 sliding-summary, window-sums, event-time-counts, event-time-user-counts,
+window-revisions,
 split-merge, window-join, running-duration, customer-changelog,
 customer-totals, delete-alerts, browser.
 """
@@ -41,6 +42,7 @@ AUDIT_JOBS = {
 MESSAGE_JOBS = {
     "window-sums": jobs.start_window_sums_to_topic,
     "event-time-counts": jobs.start_event_time_counts,
+    "window-revisions": jobs.start_window_revisions,
 }
 BROWSER_JOBS = {
     "decode-browser": jobs.start_decode_browser,
@@ -48,7 +50,7 @@ BROWSER_JOBS = {
 }
 # Jobs over the records received on the topic channel; the other audit jobs take the file channel.
 TOPIC_JOBS = {"user-window-counts", "sliding-summary", "event-time-user-counts", "customer-changelog",
-              "customer-totals", "window-sums"}
+              "customer-totals", "window-sums", "window-revisions"}
 
 
 def start(spark, args) -> list:
@@ -64,7 +66,7 @@ def start(spark, args) -> list:
         return read_table_stream(spark, args.landing, table, max_files_per_trigger=args.max_files)
 
     def received(as_channel: str):
-        messages = read_topic_stream(spark, args.bootstrap_servers, args.from_topic, starting_offsets="earliest")
+        messages = read_topic_stream(spark, args.bootstrap_servers, args.from_topic, starting_offsets=args.from_offset)
         return messages.withColumn("channel", F.lit(as_channel))
 
     def feed():
@@ -90,6 +92,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--landing", help="folder the feed's files land in")
     parser.add_argument("--text", action="store_true", help="the landing folder holds text files of record lines")
     parser.add_argument("--from-topic", help="read record lines from this topic")
+    parser.add_argument("--from-offset", default="latest",
+                        help="where a new job starts in the topic: latest, earliest or JSON offsets by partition")
     parser.add_argument("--out", required=True)
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--max-files", type=int, default=100, help="files per micro-batch")
