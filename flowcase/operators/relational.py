@@ -60,12 +60,12 @@ def tagged_union(parts: Sequence[tuple[str, DataFrame]], tag_column: str = "sour
 
 
 def run_sql_over_views(spark: SparkSession, tables: Mapping[str, DataFrame], sql: str,
-                       result_name: str | None = None) -> DataFrame:
-    """Register ``tables`` as views under their names, run ``sql`` over them, and
+                       result_name: str | None = None, args: dict | None = None) -> DataFrame:
+    """Register ``tables`` as views under their names, run ``sql`` with its named ``args`` over them, and
     register the result as ``result_name`` when given."""
     for name, frame in tables.items():
         frame.createOrReplaceTempView(name)
-    result = spark.sql(sql)
+    result = spark.sql(sql, args=args)
     if result_name:
         result.createOrReplaceTempView(result_name)
     return result

@@ -129,7 +129,7 @@ def daily_order_value(spark: SparkSession, base: str) -> DataFrame:
 MOUSE_ORDERS_SPARK_SQL = """
 SELECT customer, product, quantity, rate
 FROM sales_orders
-WHERE instr(product, '{word}') > 0 AND quantity > {bound}
+WHERE instr(product, :word) > 0 AND quantity > :bound
 """
 
 
@@ -137,7 +137,7 @@ def mouse_orders(spark: SparkSession, orders: DataFrame, use_sql: bool = True) -
     """Mouse orders with quantity above three, through the named table (SQL) or columns."""
     if use_sql:
         return run_sql_over_views(spark, {"sales_orders": orders},
-                                  MOUSE_ORDERS_SPARK_SQL.format(word=MOUSE_WORD, bound=MOUSE_MIN_QUANTITY))
+                                  MOUSE_ORDERS_SPARK_SQL, args={"word": MOUSE_WORD, "bound": MOUSE_MIN_QUANTITY})
     return ops.product_orders(orders, MOUSE_WORD, MOUSE_MIN_QUANTITY)
 
 
@@ -234,31 +234,24 @@ def customer_value(spark: SparkSession, base: str) -> DataFrame:
     return ops.customer_value(_orders(spark, base))
 
 
-# The order read of the database job: the columns it needs, as stored.
-CUSTOMER_VALUE_SOURCE_QUERY = "SELECT customer, quantity, rate FROM sales_orders"
-
-
 def customer_value_to_db(spark: SparkSession, base: str) -> DataFrame:
     """Total order value per customer (the rows the database job appends).
 
-    ``run_customer_value_to_db`` reads the orders from a database through a
-    query and appends these rows to a table; here the orders come from the
-    table folder.
+    ``run_customer_value_to_db`` reads the orders from a database and appends
+    these rows to a table; here the orders come from the table folder.
     """
     return customer_value(spark, base)
 
 
-def run_customer_value_to_db(spark: SparkSession, url: str, target_table: str,
-                             properties: dict[str, str] | None = None,
-                             source_query: str = CUSTOMER_VALUE_SOURCE_QUERY) -> DataFrame:
-    """Read orders from a database, total the value per customer, append the
-    totals to ``target_table`` and return them."""
-    from flowcase.sinks import write_jdbc
-    from flowcase.sources import read_jdbc_query
-    rows = read_jdbc_query(spark, url, source_query, properties=properties)
-    totals = ops.customer_value(rows.toDF("customer", "quantity", "rate"))
-    write_jdbc(totals.select("customer", "total_value"), url, target_table, properties=properties)
-    return totals
+def run_customer_value_to_db(spark: SparkSession, url: str, source_table: str, target_table: str, run_id: str, *,
+                             staging_table: str | None = None, parts: int = 8,
+                             properties: dict[str, str] | None = None) -> None:
+    """Read orders from a database in parallel, total the value per customer, and append the totals once per ``run_id``."""
+    from flowcase.sinks import append_run
+    from flowcase.sources import read_jdbc_ranges
+    orders = read_jdbc_ranges(spark, url, source_table, "id", parts=parts, properties=properties)
+    totals = ops.customer_value(orders.select("customer", "quantity", "rate")).select("customer", "total_value")
+    append_run(totals, url, target_table, staging_table or f"{target_table}_staging", ["customer"], run_id, properties=properties)
 
 
 def vendor_daily_value(spark: SparkSession, base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "append",
@@ -23,3 +24,38 @@ def write_jdbc(df: DataFrame, url: str, table: str, *, mode: str = "append",
     for key, value in (properties or {}).items():
         writer = writer.option(key, value)
     writer.save()
+
+
+def append_run_statement(table: str, staging: str, keys: list[str], values: list[str]) -> str:
+    """SQL that appends a run's rows from ``staging`` unless the run is in ``table`` already.
+
+    Both parameters are the run's id.  A task that ran twice has staged its rows
+    twice; each key is taken once.
+    """
+    columns = ", ".join([*keys, *values])
+    taken = ", ".join([*keys, *(f"MAX({value})" for value in values)])
+    return (f"INSERT INTO {table} ({columns}, run_id) SELECT {taken}, run_id FROM {staging} "
+            f"WHERE run_id = ? AND NOT EXISTS (SELECT 1 FROM {table} earlier WHERE earlier.run_id = ?) "
+            f"GROUP BY {', '.join([*keys, 'run_id'])}")
+
+
+def append_run(df: DataFrame, url: str, table: str, staging: str, keys: list[str], run_id: str, *,
+               properties: dict[str, str] | None = None) -> None:
+    """Append the rows of ``df`` to ``table`` under ``run_id``, once however often the run is repeated.
+
+    Tasks write to ``staging`` in parallel; one statement, and so one transaction,
+    moves the run's rows on.  Both tables have a text column ``run_id``.
+    """
+    write_jdbc(df.withColumn("run_id", F.lit(run_id)), url, staging, properties=properties)
+    jvm = df.sparkSession._jvm
+    settings = jvm.java.util.Properties()
+    for name, value in (properties or {}).items():
+        settings.setProperty(name, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        statement = connection.prepareStatement(append_run_statement(table, staging, keys, [c for c in df.columns if c not in keys]))
+        statement.setString(1, run_id)
+        statement.setString(2, run_id)
+        statement.executeUpdate()
+    finally:
+        connection.close()

@@ -1,10 +1,9 @@
-"""Message outputs: rows encoded as message values, written to a topic or any stream sink."""
+"""Message outputs: rows encoded as message keys and values."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 
 def to_messages(df: DataFrame, value: Column | str = "value", key: Column | str | None = None) -> DataFrame:
@@ -15,21 +14,3 @@ def to_messages(df: DataFrame, value: Column | str = "value", key: Column | str
         k = F.col(key) if isinstance(key, str) else key
         cols.insert(0, F.encode(k.cast("string"), "UTF-8").alias("key"))
     return df.select(*cols)
-
-
-def write_messages_stream(messages: DataFrame, checkpoint: str, *, topic: str | None = None,
-                          bootstrap_servers: str | None = None, sink_format: str = "kafka",
-                          output_mode: str = "append", options: dict[str, str] | None = None,
-                          trigger: dict | None = None, path: str | None = None) -> StreamingQuery:
-    """Start a stream writing messages to a topic (or another sink format, for
-    example Parquet for an audit copy).  The topic sink delivers at least once;
-    a file sink is exactly once."""
-    writer = messages.writeStream.format(sink_format).outputMode(output_mode).option(
-        "checkpointLocation", checkpoint)
-    if sink_format == "kafka":
-        writer = writer.option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic)
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start(path) if path else writer.start()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +32,29 @@ def read_jdbc_query(spark: SparkSession, url: str, query: str | None = None, *,
                   .option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions or 8)))
     return reader.load()
+
+
+def range_starts_query(table: str, column: str, parts: int) -> str:
+    """SQL for the first value of each of ``parts`` equally large ranges of ``column``."""
+    return (f"SELECT MIN({column}) AS start_value FROM (SELECT {column}, NTILE({parts}) OVER (ORDER BY {column}) AS part "
+            f"FROM {table} WHERE {column} IS NOT NULL) ranges GROUP BY part")
+
+
+def range_conditions(column: str, starts: Iterable[int]) -> list[str]:
+    """One WHERE condition per range; every row, also one without a value, fits exactly one of them."""
+    cuts = sorted(set(starts))[1:]
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{column} >= {low} AND {column} < {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+
+
+def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, *, parts: int = 8,
+                     properties: dict[str, str] | None = None) -> DataFrame:
+    """Read a table in parallel, by ranges of a whole-number column that hold about as many rows each.
+
+    The database names the ranges, so gaps and clusters of ids don't leave one
+    connection with most of the rows.
+    """
+    starts = read_jdbc_query(spark, url, range_starts_query(table, column, parts), properties=properties).collect()
+    return spark.read.jdbc(url, table, predicates=range_conditions(column, [int(row[0]) for row in starts]), properties=properties)
