@@ -1,7 +1,6 @@
 """Tumbling, sliding and session windows with flat window bounds.
 
-Each builder takes a batch or a streaming frame; on a stream the caller puts a
-watermark on the time column first.
+Each builder takes a batch, or a micro-batch of a stream.
 """
 
 from __future__ import annotations
