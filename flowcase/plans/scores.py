@@ -36,7 +36,7 @@ def default_student(scores: DataFrame) -> str | None:
 def scores_for_student(spark: SparkSession, base: str, student: str | None = None) -> DataFrame:
     """Subject and total for each row of one student (the least name when none is given)."""
     scores = _scores(spark, base)
-    return ops.scores_for_student(scores, student if student is not None else default_student(scores))
+    return ops.scores_for_student(scores, student if student is not None else scores.agg(F.min("student")).scalar())
 
 
 def student_avg_score(spark: SparkSession, base: str) -> DataFrame:
