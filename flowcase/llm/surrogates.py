@@ -33,6 +33,8 @@ CONSONANTS = "bcdfghjklmnpqrstvwxyz"
 #: Titles that announce a name.
 TITLES = ["Mr", "Mrs", "Ms", "Miss", "Dr", "Prof", "Herr", "Frau", "M.", "Monsieur", "Mme", "Madame", "Mlle",
           "Sr", "Señor", "Sra", "Señora", "Srta"]
+#: Words before a given name that make it a place or a saint.
+PLACES = ["San", "Saint", "Sainte", "St.", "Santa"]
 #: Small words within a name.
 PARTICLES = "da de del den der di du la las le los van von y".split()
 
@@ -40,6 +42,10 @@ TITLE = rf"(?:(?:{'|'.join(t for t in TITLES if t != 'M.')})\b\.?|M\.)"
 CAPITALISED = r"[^\W\d_a-zß-öø-ÿœ][^\W\d_]+"
 #: A word that can be part of a name: capitalised, or in a script without capitals; also O'Brien and Jean-Pierre.
 NAME = rf"(?!{TITLE})(?:[DO]['’])?{CAPITALISED}(?:-{CAPITALISED})*"
+#: A further name, with the small words before it.
+FURTHER = rf"(?: (?:{'|'.join(PARTICLES)})\b){{0,3}} {NAME}"
+#: A listed given name that needs no title when another name follows.
+KNOWN = rf"{''.join(f'(?<!{re.escape(place)}[ -])' for place in PLACES)}(?<![\w-])(?:{'|'.join(itertools.chain(*GIVEN.values()))})(?:-{CAPITALISED})*"
 
 #: Signs between the groups of a phone number.
 GAP = r"[ \xa0\u202f./()\u2010-\u2013-]"
@@ -70,10 +76,10 @@ PATTERNS = {
     "ipv6": r"(?<![\w:.])(?=[a-fA-F:]*\d)(?:(?:[\da-fA-F]{1,4}:){7}[\da-fA-F]{1,4}|(?:[\da-fA-F]{1,4}:){1,6}(?::[\da-fA-F]{1,4}){1,6})(?![\w:])",
     # Keys with a known start: AKIA..., sk_live_..., ghp_..., xoxb-...
     "api key": r"(?<![\w-])(?:AKIA[\dA-Z]{16}|(?:[sp]k|gh[oprsu]|xox[abprs])[_-][\w-]{16,})(?![\w-])",
-    "person": rf"\b{TITLE}(?: {TITLE})*(?:(?: (?:{'|'.join(PARTICLES)})\b){{0,3}} {NAME}){{1,3}}",
+    "person": rf"\b{TITLE}(?: {TITLE})*(?:{FURTHER}){{1,3}}|{KNOWN}(?:{FURTHER}){{1,2}}",
 }
 #: A pattern is tried on texts that hold one of its signs.
-SIGNS = {"email": ["@"], "ipv6": [":"], "api key": ["AKIA", "k_", "k-", "gh", "xox"], "person": TITLES}
+SIGNS = {"email": ["@"], "ipv6": [":"], "api key": ["AKIA", "k_", "k-", "gh", "xox"], "person": [*TITLES, *itertools.chain(*GIVEN.values())]}
 ENTITY = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
 NAMES = re.compile(rf"(?<![^\W\d_]){NAME}")
 
@@ -248,9 +254,9 @@ def with_surrogates(docs: DataFrame, key: str, text_col: str = "text") -> DataFr
     """``docs`` with personal data in the text replaced, and ``entities``: kind, start and length of each surrogate.
 
     Finds e-mail and IP addresses, phone, card, account and identity numbers,
-    hexadecimal secrets, keys with a known start, and names after a title, with
-    all other mentions of those names in the text.  Names that no title announces
-    stay.  Capitalised words right after a name count as part of it.  Whoever has
+    hexadecimal secrets, keys with a known start, names after a title, and listed
+    given names with a surname, with all other mentions of those names in the
+    text.  Other names that no title announces stay.  Capitalised words right after a name count as part of it.  Whoever has
     ``key`` can tell which surrogate a value gets, so keep it secret and use one
     key for texts that belong together.  A null text stays null, without entities.  An input column
     named ``entities`` is replaced.
