@@ -40,15 +40,18 @@ def partial_scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
 
 
 def local_cutoffs(partial: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
-    """Per query, the k-th best full score among the best k entries of each list; NONE if there are fewer."""
-    total = np.where(own, NONE, partial.sum(axis=0))
-    if total.shape[1] < k:
-        return np.full(len(total), NONE)
-    best = [np.argpartition(-np.where(own, NONE, part), k - 1, axis=1)[:, :k] for part in partial]
-    taken = np.full(total.shape, NONE)
-    for entries in best:
-        np.put_along_axis(taken, entries, np.take_along_axis(total, entries, 1), 1)
-    return np.partition(taken, -k, axis=1)[:, -k]
+    """Per query, the k-th best full score among the best k entries of each list; NONE if there are fewer.
+
+    Only these entries' partial scores are added up.
+    """
+    if partial.shape[2] < k:
+        return np.full(partial.shape[1], NONE)
+    lists = [np.argpartition(-np.where(own, NONE, part), k - 1, axis=1)[:, :k] for part in partial]
+    entries = np.sort(np.concatenate(lists, axis=1), axis=1)
+    scores = sum(np.take_along_axis(part, entries, 1) for part in partial)
+    again = np.diff(entries, axis=1, prepend=-1) == 0  # an entry may stand in several lists
+    scores[again | np.take_along_axis(own, entries, 1)] = NONE
+    return np.partition(scores, -k, axis=1)[:, -k]
 
 
 def sufficient(partial: np.ndarray, own: np.ndarray, cutoffs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
