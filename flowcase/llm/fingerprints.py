@@ -13,6 +13,8 @@ serve to tell how alike two texts are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +24,14 @@ from flowcase.llm.frames import cut
 WORD = r"\S++\s*+|\s++"
 #: One word in so many ends a run.
 RUN = 8
-#: Ids whose neighbours one task finds.
-NEIGHBOURS = 20_000
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` names it.
+
+    Spark doesn't look for common parts inside functions on arrays.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def fingerprint(text: Column) -> Column:
@@ -53,8 +61,8 @@ def fingerprint(text: Column) -> Column:
 
 def _rooted(tree: Column) -> Column:
     node = lambda children: F.md5(F.array_join(children, "").cast("binary"))
-    sections = F.transform(F.split(tree, ";"), lambda s: node(F.transform(F.split(s, ","), lambda p: F.substring(p, 2, 32))))
-    return F.concat(node(sections), F.lit(":"), tree)
+    sections = lambda t: F.transform(F.split(t, ";"), lambda s: node(F.transform(F.split(s, ","), lambda p: F.substring(p, 2, 32))))
+    return _once(tree, lambda t: F.concat(node(sections(t)), F.lit(":"), t))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -62,9 +70,9 @@ def likeness(a: Column, b: Column) -> Column:
     # Paragraphs' hashes match without the group, which gives empty strings.
     found = lambda tree: F.regexp_extract_all(F.substring_index(tree, ":", -1), F.lit("=[0-9a-f]{32}|([0-9a-f]{8})"), F.lit(1))
     runs = lambda tree: F.array_remove(F.array_distinct(found(tree)), "")
-    common, most = F.size(F.array_intersect(runs(a), runs(b))), F.greatest(F.size(runs(a)), F.size(runs(b)))
-    return F.when(F.substring_index(a, ":", 1) == F.substring_index(b, ":", 1), 1.0).otherwise(
-        F.coalesce(F.try_divide(common, most), F.lit(0.0)))
+    share = _once(F.struct(runs(a).alias("a"), runs(b).alias("b")), lambda both: F.try_divide(
+        F.size(F.array_intersect(both["a"], both["b"])), F.greatest(F.size(both["a"]), F.size(both["b"]))))
+    return F.when(F.substring_index(a, ":", 1) == F.substring_index(b, ":", 1), 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
 def edited_places(a: Column, b: Column) -> Column:
@@ -83,14 +91,11 @@ def edited_places(a: Column, b: Column) -> Column:
 def next_ids(sizes: DataFrame) -> DataFrame:
     """(id, n, next_id) of distinct ids with any n: the next smaller id; the least one is followed by the greatest.
 
-    Ids are dealt out by range, so that no task gets more than about
-    ``NEIGHBOURS`` of them, and the ranges' ends are joined up.
+    Ids of any type that sorts are dealt out by range, and the ranges' ends are
+    joined up.
     """
-    sizes = cut(sizes)
-    parts = sizes.count() // NEIGHBOURS + 1
-    borders = sorted(set(sizes.approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts))) if parts > 1 else []
-    part = F.aggregate(F.array(*map(F.lit, borders)), F.lit(0), lambda n, x: n + (F.col("id") > x).cast("int")) if borders else F.lit(0)
-    placed = sizes.withColumn("part", part)
+    # Written once, as the numbers of the ranges must not change afterwards.
+    placed = cut(sizes.repartitionByRange("id").withColumn("part", F.spark_partition_id()))
     before = F.lag("id").over(Window.partitionBy("part").orderBy("id"))
     ends = placed.groupBy("part").agg(F.max("id").alias("last"))
     every = Window.partitionBy(F.lit(0)).orderBy("part")
@@ -114,21 +119,22 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     null id is followed by an empty text.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    known = rows.where("id is not null")
+    # Texts and their fingerprints are dealt out once, by id; both joins below read that.
+    known = rows.where("id is not null").withColumn("print", fingerprint(F.col("text")))
     half = lambda n: F.floor(n / 2).cast("int")
-    order = next_ids(known.groupBy("id").agg(F.max(F.length("text")).alias("n")))
+    order = next_ids(rows.where("id is not null").groupBy("id").agg(F.max(F.length("text")).alias("n")))
 
-    # Whole texts are dealt out once, by id.  From there, only the start that the document before needs moves on.
+    # Only the start that the document before needs moves on.
     before = order.select(F.col("next_id").alias("id"), F.col("id").alias("before"), half(F.col("n")).alias("n_start"))
     starts = (known.join(before, "id")
-              .select(F.col("before").alias("id"), F.struct(F.left("text", "n_start").alias("start"), fingerprint(F.col("text")).alias("print")).alias("next"))
+              .select(F.col("before").alias("id"), F.struct(F.left("text", "n_start").alias("start"), "print").alias("next"))
               .groupBy("id").agg(F.min("next").alias("next")))
     empty = F.struct(F.lit("").alias("start"), fingerprint(F.lit("")).alias("print"))
-    joined = known.join(starts, "id").unionByName(rows.where("id is null").withColumn("next", empty))
+    joined = known.join(starts, "id").unionByName(rows.where("id is null").select("*", fingerprint(F.col("text")).alias("print"), empty.alias("next")))
 
     length = F.length("text")
     edited = F.concat(F.left("text", length - half(length)), F.left("next.start", half(length)))
-    trees = joined.select("id", length.cast("long").alias("n_chars"), edited.alias("edited_text"), fingerprint(F.col("text")).alias("fingerprint"),
+    trees = joined.select("id", length.cast("long").alias("n_chars"), edited.alias("edited_text"), F.col("print").alias("fingerprint"),
                           fingerprint(edited).alias("edited_fingerprint"), F.col("next.print").alias("next_fingerprint"))
     return trees.select(F.col("id").alias(id_col), "n_chars", "edited_text", "fingerprint", "edited_fingerprint",
                         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
