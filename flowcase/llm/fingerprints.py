@@ -119,22 +119,22 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     null id is followed by an empty text.
     """
     rows = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    # Texts and their fingerprints are dealt out once, by id; both joins below read that.
-    known = rows.where("id is not null").withColumn("print", fingerprint(F.col("text")))
+    known = rows.where("id is not null")
     half = lambda n: F.floor(n / 2).cast("int")
-    order = next_ids(rows.where("id is not null").groupBy("id").agg(F.max(F.length("text")).alias("n")))
+    order = next_ids(known.groupBy("id").agg(F.max(F.length("text")).alias("n")))
 
-    # Only the start that the document before needs moves on.
+    # Whole texts are dealt out once, by id; both joins below read that.  From there, only the start that the
+    # document before needs moves on.  Fingerprints are made on both sides, as moving them costs more than that.
     before = order.select(F.col("next_id").alias("id"), F.col("id").alias("before"), half(F.col("n")).alias("n_start"))
     starts = (known.join(before, "id")
-              .select(F.col("before").alias("id"), F.struct(F.left("text", "n_start").alias("start"), "print").alias("next"))
+              .select(F.col("before").alias("id"), F.struct(F.left("text", "n_start").alias("start"), fingerprint(F.col("text")).alias("print")).alias("next"))
               .groupBy("id").agg(F.min("next").alias("next")))
     empty = F.struct(F.lit("").alias("start"), fingerprint(F.lit("")).alias("print"))
-    joined = known.join(starts, "id").unionByName(rows.where("id is null").select("*", fingerprint(F.col("text")).alias("print"), empty.alias("next")))
+    joined = known.join(starts, "id").unionByName(rows.where("id is null").withColumn("next", empty))
 
     length = F.length("text")
     edited = F.concat(F.left("text", length - half(length)), F.left("next.start", half(length)))
-    trees = joined.select("id", length.cast("long").alias("n_chars"), edited.alias("edited_text"), F.col("print").alias("fingerprint"),
+    trees = joined.select("id", length.cast("long").alias("n_chars"), edited.alias("edited_text"), fingerprint(F.col("text")).alias("fingerprint"),
                           fingerprint(edited).alias("edited_fingerprint"), F.col("next.print").alias("next_fingerprint"))
     return trees.select(F.col("id").alias(id_col), "n_chars", "edited_text", "fingerprint", "edited_fingerprint",
                         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
