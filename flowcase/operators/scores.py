@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowcase.functions import double_mean, total_score
@@ -18,7 +18,7 @@ def scores_for_subject(scores: DataFrame, subject: str) -> DataFrame:
     return scores.where(F.col("subject") == subject).select("student", total_score().alias("total_score"))
 
 
-def scores_for_student(scores: DataFrame, student: str) -> DataFrame:
+def scores_for_student(scores: DataFrame, student: str | Column) -> DataFrame:
     """(subject, total_score) for rows of exactly ``student``."""
     return scores.where(F.col("student") == student).select("subject", total_score().alias("total_score"))
 
